@@ -26,16 +26,18 @@ def _rounds(n: int) -> int:
     return max(1, math.ceil(math.log2(max(n, 2)))) + 1
 
 
-def _double(state: DataFrame, rounds: int, carry_path: bool, stop_early: bool = True) -> DataFrame:
+def _double(state: DataFrame, rounds: int, carry_path: bool, cap: int | None = None) -> DataFrame:
     """Pointer doubling: each unfinished node jumps to the pointer of its pointer.
 
     ``state`` has ``id, ptr, steps, done, broken`` (and ``seg`` when ``carry_path``).
     ``seg`` lists the labels strictly below ``ptr`` down to the node, or the whole
-    chain once ``done``.
+    chain once ``done``. With ``cap``, a segment longer than ``cap`` labels (only
+    possible on a walk that revisits a node) is dropped, which bounds its size by
+    that of the deepest legitimate chain.
     """
     for _ in range(rounds):
         active = state.where(~F.col("done"))
-        if stop_early and active.isEmpty():
+        if active.isEmpty():
             break
         look_cols = [F.col("id").alias("l_id"), F.col("ptr").alias("l_ptr"),
                      F.col("steps").alias("l_steps"), F.col("done").alias("l_done"),
@@ -48,7 +50,10 @@ def _double(state: DataFrame, rounds: int, carry_path: bool, stop_early: bool =
                 (F.col("steps") + F.col("l_steps")).alias("steps"),
                 F.col("l_done").alias("done"), F.col("l_broken").alias("broken")]
         if carry_path:
-            cols.append(F.concat(F.col("l_seg"), F.col("seg")).alias("seg"))
+            seg = F.concat(F.col("l_seg"), F.col("seg"))
+            if cap is not None:
+                seg = F.when(F.col("steps") + F.col("l_steps") <= cap, seg)
+            cols.append(seg.alias("seg"))
         extra = [c for c in state.columns if c not in {"id", "ptr", "steps", "done", "broken", "seg"}]
         moved = moved.select(*cols, *extra)
         state = _cut(state.where(F.col("done")).unionByName(moved))
@@ -85,11 +90,20 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
     n = first.count()
     rounds = _rounds(n)
 
-    # Phase 1: scalar doubling finds every node whose walk never ends.
-    phase1 = _double(first.select("id", "ptr", "steps", "done", "broken"), rounds, False)
-    unresolved = phase1.where(~F.col("done"))
+    # Optimistic pass: doubling with paths. Without cycles it resolves every node.
+    seeded = first.select("id", "ptr", "steps", "done", "broken", F.array(F.col("label")).alias("seg"))
+    optimistic = _double(seeded, rounds, True, cap=n)
+    if optimistic.where(~F.col("done")).isEmpty():
+        return optimistic.select(
+            "id", F.col("ptr").alias("top"), F.col("steps").cast("int").alias("depth"), "broken",
+            F.col("seg").alias("path"), F.lit("acyclic").alias("kind"),
+            F.lit(None).cast("bigint").alias("entry"), F.lit(None).cast("bigint").alias("cycle_id"),
+            F.lit(None).cast("bigint").alias("cycle_len"))
+
+    # Some walks never end: after more than n steps a pointer sits on a cycle, and
+    # every cycle node is the pointer of some unfinished node.
+    unresolved = optimistic.where(~F.col("done"))
     members = _cut(unresolved.select(F.col("ptr").alias("id")).distinct())
-    has_cycles = not members.isEmpty()
 
     # Phase 2: chains with paths; cycle nodes are left out and act as chain ends.
     mem_ids = members.select(F.col("id").alias("mid"))
@@ -104,7 +118,7 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
         F.col("broken"),
         F.array(F.col("label")).alias("seg"),
         F.when(enters, F.col("parent")).alias("entry_at_top"))
-    phase2 = _double(start.select("id", "ptr", "steps", "done", "broken", "seg"), rounds, True)
+    phase2 = _double(start.select("id", "ptr", "steps", "done", "broken", "seg"), rounds, True, cap=n)
     tops = start.select(F.col("id").alias("t_id"), F.col("entry_at_top"))
     resolved = phase2.join(tops, phase2["ptr"] == tops["t_id"], "left")
     chains = resolved.select(
@@ -112,11 +126,6 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
         F.col("seg").alias("path"), F.col("entry_at_top").alias("entry"),
         F.when(F.col("entry_at_top").isNotNull(), F.lit("tail")).otherwise(F.lit("acyclic")).alias("kind"))
 
-    if not has_cycles:
-        return chains.select("id", "top", F.col("depth").cast("int").alias("depth"), "broken", "path",
-                             "kind", "entry", F.lit(None).cast("bigint").alias("cycle_id"),
-                             F.lit(None).cast("bigint").alias("cycle_len"))
-
     # Phase 3: on each cycle, doubling with a running minimum names the cycle.
     cyc = members.join(first.select("id", "parent"), "id").select(
         "id", F.col("parent").alias("ptr"), F.col("id").alias("minv"))

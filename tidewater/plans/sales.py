@@ -253,7 +253,7 @@ def replace_warehouse_months(fact: DataFrame, customer: DataFrame, target: str,
     else:
         rows = fact.where(month_key("OrderDateKey").isin(months))
     out = customer_attribute_sales(rows, customer)
-    replace_partitions(out, target, "month_key", files_per_key=1)
+    replace_partitions(out, target, "month_key")
 
 
 def read_month_partitioned(spark: SparkSession, target: str) -> DataFrame:
