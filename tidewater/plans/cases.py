@@ -25,6 +25,7 @@ from tidewater.operators.approx import approx_distinct, approx_quantiles
 from tidewater.operators.dedup import latest_per_key
 from tidewater.session import fresh_dir
 from tidewater.sinks.files import write_csv_single, write_parquet_partitioned
+from tidewater.sources.http import fetch_pages, recorded_attempts
 from tidewater.sources.files import read_table, scan_json_multiline
 
 DOCS = "case_documents"
@@ -263,3 +264,16 @@ def api_fetch_summary(spark: SparkSession, root: str) -> DataFrame:
     n = F.when(_is_envelope(body), F.json_array_length(F.get_json_object(body, "$.raw_data")))
     return g.select("url", "attempts", "failures", "first_requested_at",
                     F.col("final.status").alias("final_status"), n.cast("int").alias("final_records"))
+
+
+def fetch_api_pages(spark: SparkSession, root: str, live: bool = False) -> DataFrame:
+    """Fetch every feed URL of the fetch log on the executors: status, body and attempts.
+
+    By default the transport replays each URL's recorded responses from the log, in
+    request order and with the same retry rule, so the job runs without network
+    access; ``live`` fetches the URLs over HTTP instead.
+    """
+    log = read_table(spark, root, RESPONSES)
+    if live:
+        return fetch_pages(log.select("url").distinct())
+    return fetch_pages(recorded_attempts(log), recorded_col="recorded")
