@@ -266,7 +266,8 @@ def employee_department_headcount(spark: SparkSession, root: str) -> DataFrame:
         F.countDistinct("EmployeeNationalIDAlternateKey").alias("headcount"),
         F.count_if(F.col("SalariedFlag") == "True").alias("salaried"),
         F.count_if(F.col("SalesPersonFlag") == "True").alias("sales_people"),
-        F.avg("BaseRate").cast("double").alias("avg_base_rate"))
+        # Exact decimal sum over the count, in double: avg() of a decimal rounds at scale 8.
+        F.try_divide(F.sum("BaseRate").cast("double"), F.count("BaseRate")).alias("avg_base_rate"))
 
 
 def product_current_version(spark: SparkSession, root: str) -> DataFrame:
