@@ -1,0 +1,30 @@
+"""The hot-key split of lookup joins gives the same rows as a plain join."""
+
+from pyspark.sql import functions as F
+
+from tests.compare import normalized
+from tidewater.operators.joins import hot_keys, lookup_join
+
+
+def test_hot_key_split_matches_plain_join(spark):
+    # A third of the rows share key 7; NULL keys and keys missing from the lookup included.
+    big = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 101 == 0, F.lit(None))
+         .otherwise(F.col("id") % 500).alias("k"), F.col("id"))
+    lookup = spark.range(0, 400).select(F.col("id").alias("lk"), (F.col("id") * 10).alias("v"))
+    assert hot_keys(big, ["k"], max_hot_keys=1000, min_rows=1000) == [(7,)]
+    for how in ("inner", "left"):
+        split = lookup_join(big, lookup, ["k"], ["lk"], how, min_rows=1000)
+        plain = big.join(lookup, big["k"] == lookup["lk"], how)
+        assert normalized(split.select("k", "id", "v").collect()) == normalized(
+            plain.select("k", "id", "v").collect())
+    plan = lookup_join(big, lookup, ["k"], ["lk"], min_rows=1000)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+
+
+def test_two_column_keys(spark):
+    big = spark.createDataFrame([("e", "a", 1)] * 50 + [("p", "b", 2), ("e", "c", 3)],
+                                "kind string, value string, n int")
+    lookup = spark.createDataFrame([("e", "a", 10), ("p", "b", 20)], "lk string, lv string, hub int")
+    got = lookup_join(big, lookup, ["kind", "value"], ["lk", "lv"], min_rows=10, max_hot_keys=4)
+    assert sorted((r.value, r.hub) for r in got.collect()) == [("a", 10)] * 50 + [("b", 20)]

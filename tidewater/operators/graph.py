@@ -14,6 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import lookup_join
 from tidewater.session import checkpoint_root
 
 
@@ -45,7 +46,8 @@ def _double(state: DataFrame, rounds: int, carry_path: bool, cap: int | None = N
         if carry_path:
             look_cols.append(F.col("seg").alias("l_seg"))
         look = state.select(*look_cols)
-        moved = active.join(look, active["ptr"] == look["l_id"], "inner")
+        # Late rounds point most nodes at a few tops: the join splits such hot pointers.
+        moved = lookup_join(active, look, ["ptr"], ["l_id"])
         cols = [F.col("id"), F.col("l_ptr").alias("ptr"),
                 (F.col("steps") + F.col("l_steps")).alias("steps"),
                 F.col("l_done").alias("done"), F.col("l_broken").alias("broken")]
@@ -79,7 +81,7 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
     base = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"),
                         lab.alias("label"))
     ids = base.select(F.col("id").alias("pid"))
-    linked = base.join(ids, base["parent"] == ids["pid"], "left")
+    linked = lookup_join(base, ids, ["parent"], ["pid"], "left")
     terminal = F.col("parent").isNull() | F.col("pid").isNull()
     first = _cut(linked.select(
         "id", "parent", "label",
@@ -108,7 +110,7 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
     # Phase 2: chains with paths; cycle nodes are left out and act as chain ends.
     mem_ids = members.select(F.col("id").alias("mid"))
     nonmem = first.join(mem_ids, first["id"] == mem_ids["mid"], "left_anti")
-    parent_is_member = nonmem.join(mem_ids, nonmem["parent"] == mem_ids["mid"], "left")
+    parent_is_member = lookup_join(nonmem, mem_ids, ["parent"], ["mid"], "left")
     enters = F.col("mid").isNotNull()
     start = parent_is_member.select(
         "id",
@@ -120,7 +122,7 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
         F.when(enters, F.col("parent")).alias("entry_at_top"))
     phase2 = _double(start.select("id", "ptr", "steps", "done", "broken", "seg"), rounds, True, cap=n)
     tops = start.select(F.col("id").alias("t_id"), F.col("entry_at_top"))
-    resolved = phase2.join(tops, phase2["ptr"] == tops["t_id"], "left")
+    resolved = lookup_join(phase2, tops, ["ptr"], ["t_id"], "left")
     chains = resolved.select(
         "id", F.col("ptr").alias("top"), F.col("steps").alias("depth"), "broken",
         F.col("seg").alias("path"), F.col("entry_at_top").alias("entry"),
@@ -142,7 +144,7 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
         F.col("minv").alias("cycle_id"), "cycle_len")
     cyc_of = member_rows.select(F.col("id").alias("e_id"), F.col("cycle_id").alias("e_cycle"),
                                 F.col("cycle_len").alias("e_len"))
-    with_cycle = chains.join(cyc_of, chains["entry"] == cyc_of["e_id"], "left").select(
+    with_cycle = lookup_join(chains, cyc_of, ["entry"], ["e_id"], "left").select(
         "id", "top", "depth", "broken", "path", "kind", "entry",
         F.col("e_cycle").alias("cycle_id"), F.col("e_len").alias("cycle_len"))
     out = with_cycle.unionByName(member_rows)
@@ -208,16 +210,17 @@ def _both(e: DataFrame) -> DataFrame:
 
 def _large_star(e: DataFrame) -> DataFrame:
     both = _both(e)
-    m = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    out = both.where(F.col("b") > F.col("a")).join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    m = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")).withColumnRenamed("a", "m_a")
+    out = lookup_join(both.where(F.col("b") > F.col("a")), m, ["a"], ["m_a"]).select(
+        F.col("b").alias("a"), F.col("m").alias("b"))
     return out.where(F.col("a") != F.col("b")).distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     both = _both(e)
     le = both.where(F.col("b") <= F.col("a"))
-    m = le.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    nbrs = le.join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    selves = m.select(F.col("a"), F.col("m").alias("b"))
+    m = le.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")).withColumnRenamed("a", "m_a")
+    nbrs = lookup_join(le, m, ["a"], ["m_a"]).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    selves = m.select(F.col("m_a").alias("a"), F.col("m").alias("b"))
     out = nbrs.unionByName(selves)
     return out.where(F.col("a") != F.col("b")).distinct()

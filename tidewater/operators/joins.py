@@ -1,0 +1,71 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _on(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
+        right_keys: Sequence[str]) -> Column:
+    cond = None
+    for a, b in zip(left_keys, right_keys):
+        e = left[a] == right[b]
+        cond = e if cond is None else cond & e
+    return cond
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], max_hot_keys: int = 1000,
+             min_rows: int = 10_000) -> list[tuple]:
+    """Key values holding more than ``1 / max_hot_keys`` of the rows and at least ``min_rows``.
+
+    There are at most ``max_hot_keys`` of them. One aggregate job, partially
+    combined per task; only the hot values, a bounded list, reach the driver. NULL
+    keys are never hot, and a key with fewer than ``min_rows`` rows cannot overload
+    a task, so small inputs have none.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows")).scalar()
+    not_null = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        not_null = c if not_null is None else not_null & c
+    hot = not_null & (F.col("_rows") * max_hot_keys > total) & (F.col("_rows") >= min_rows)
+    rows = counts.where(hot).select(*keys).collect()
+    return [tuple(r) for r in rows]
+
+
+def _is_one_of(keys: Sequence[str], values: list[tuple]) -> Column:
+    if len(keys) == 1:
+        return F.coalesce(F.col(keys[0]).isin([v[0] for v in values]), F.lit(False))
+    packed = F.struct(*[F.col(k) for k in keys])
+    options = [F.struct(*[F.lit(x) for x in v]) for v in values]
+    return F.coalesce(packed.isin(options), F.lit(False))
+
+
+def lookup_join(big: DataFrame, lookup: DataFrame, big_keys: Sequence[str],
+                lookup_keys: Sequence[str], how: str = "inner", max_hot_keys: int = 1000,
+                min_rows: int = 10_000) -> DataFrame:
+    """Join ``big`` to ``lookup``, which holds at most one row per key, splitting hot keys.
+
+    A key is hot when it holds more than ``1 / max_hot_keys`` of ``big``'s rows
+    (:func:`hot_keys`). Rows with a hot key are joined to a broadcast of the hot
+    keys' lookup rows, at most ``max_hot_keys`` of them, wherever those rows sit, so
+    no task receives a hot key's rows through a shuffle; all other rows take the
+    ordinary shuffle join. Without hot keys this is a plain join. ``how`` is
+    'inner' or 'left'.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("lookup_join supports inner and left joins")
+    hot = hot_keys(big, big_keys, max_hot_keys, min_rows)
+    if not hot:
+        return big.join(lookup, _on(big, lookup, big_keys, lookup_keys), how)
+    big_hot = big.where(_is_one_of(big_keys, hot))
+    big_cold = big.where(~_is_one_of(big_keys, hot))
+    # One lookup row per key and at most max_hot_keys keys: a bounded broadcast.
+    hot_lookup = F.broadcast(lookup.where(_is_one_of(lookup_keys, hot)))
+    joined_hot = big_hot.join(hot_lookup, _on(big_hot, hot_lookup, big_keys, lookup_keys), how)
+    joined_cold = big_cold.join(lookup, _on(big_cold, lookup, big_keys, lookup_keys), how)
+    return joined_hot.unionByName(joined_cold)

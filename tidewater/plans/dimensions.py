@@ -22,6 +22,7 @@ from tidewater.functions import (
     salary_bucket,
 )
 from tidewater.operators.graph import connected_components
+from tidewater.operators.joins import lookup_join
 from tidewater.session import fresh_dir
 from tidewater.sinks.files import replace_table
 from tidewater.sinks.jdbc import length_violations, write_jdbc_overwrite
@@ -235,8 +236,11 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     hubs = (pairs.groupBy("kind", "value").agg(F.min("CustomerKey").alias("hub"),
                                                F.count(F.lit(1)).alias("keys"))
                  .where(F.col("keys") > 1))
-    edges = (pairs.join(hubs, ["kind", "value"]).where(F.col("CustomerKey") != F.col("hub"))
-                  .select(F.col("CustomerKey").alias("src"), F.col("hub").alias("dst")))
+    hubs = hubs.select(F.col("kind").alias("h_kind"), F.col("value").alias("h_value"), "hub")
+    # A value shared by very many keys (a placeholder e-mail) is a hot join key.
+    edges = (lookup_join(pairs, hubs, ["kind", "value"], ["h_kind", "h_value"])
+             .where(F.col("CustomerKey") != F.col("hub"))
+             .select(F.col("CustomerKey").alias("src"), F.col("hub").alias("dst")))
     comp = connected_components(edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "component").select(
@@ -251,9 +255,11 @@ def employee_current_roster(spark: SparkSession, root: str) -> DataFrame:
     """Open employee versions with department, title and the manager's name."""
     emp = read_table(spark, root, "employee_staging")
     current = emp.where(F.col("EndDate").isNull())
-    names = emp.select(F.col("EmployeeKey").alias("manager_key"),
+    names = emp.select(F.col("EmployeeKey").alias("m_key"),
                        F.concat(F.col("FirstName"), F.lit(" "), F.col("LastName")).alias("manager_name"))
-    j = current.withColumn("manager_key", F.col("ParentEmployeeKey")).join(names, "manager_key", "left")
+    # One manager may have very many direct reports: hot keys are split off.
+    j = lookup_join(current.withColumn("manager_key", F.col("ParentEmployeeKey")), names,
+                    ["manager_key"], ["m_key"], "left")
     return j.select("EmployeeKey", "EmployeeNationalIDAlternateKey",
                     full_name("FirstName", "MiddleName", "LastName").alias("FullName"),
                     "DepartmentName", "Title", "manager_key", "manager_name")
