@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     IntegerType,
-    LongType,
     StringType,
     StructField,
     StructType,
-    TimestampNTZType,
 )
 
 from tidewater.functions import lenient_int, strict_date, strict_date_key
@@ -40,11 +38,6 @@ RECORD_FIELDS = (
 )
 RECORD_SCHEMA = StructType([StructField(f, StringType()) for f in RECORD_FIELDS])
 ENVELOPE_SCHEMA = StructType([StructField("raw_data", ArrayType(RECORD_SCHEMA))])
-DOCUMENT_SCHEMA = StructType([
-    StructField("doc_id", LongType()), StructField("file_name", StringType()),
-    StructField("fetched_at", TimestampNTZType()),
-    StructField("raw_data", ArrayType(RECORD_SCHEMA)),
-])
 NORMALIZED_COLUMNS = (
     "agebracket", "patientsuspected", "currentstatus", "timekey", "detectedcity",
     "detecteddistrict", "detectedstate", "gender", "nationality", "notes", "numcases",

@@ -20,10 +20,10 @@ from tidewater.functions import (
     full_name,
     month_key,
 )
-from tidewater.plans.cases import accepted, final_responses, parse_envelopes, RECORD_FIELDS
+from tidewater.plans.cases import RECORD_FIELDS, accepted, final_responses, parse_envelopes
 from tidewater.plans.trips import clean
-from tidewater.sinks.files import complete_folders
-from tidewater.streaming.merge import replace_groups, upsert_latest
+from tidewater.sinks.files import complete_folders, replace_partitions
+from tidewater.streaming.merge import read_partitions, replace_groups, upsert_latest
 
 ORDER_LINE = ["SalesOrderNumber", "SalesOrderLineNumber"]
 LATENESS_DAYS = 35
@@ -162,9 +162,6 @@ def land_case_stream(spark: SparkSession, source: str, target: str, skipped: str
 
 def upsert_response(rows: DataFrame, target: str) -> None:
     """Keep, per URL, only the rows of its newest response (by requested_at, response_id)."""
-    from tidewater.streaming.merge import read_partitions
-    from tidewater.sinks.files import replace_partitions
-
     parts = [r[0] for r in rows.select("bucket").distinct().collect()]
     existing = read_partitions(rows, target, rows.schema, "bucket", parts)
     combined = rows if existing is None else existing.unionByName(rows)
