@@ -198,3 +198,11 @@ def test_dim_product_defaults(spark, ansi):
     r = dimensions.dim_product(staged).collect()[0]
     assert (r.StandardCost, r.DealerPrice, r.Class, r.StartDate, r.EndDate) == (
         Decimal("0.0000"), Decimal("0.0000"), "H ", dt.date(2020, 1, 2), None)
+
+
+def test_positive_filter_with_whole_unit_truncation(spark, ansi):
+    from tidewater.operators.filters import keep_positive
+
+    df = one_col(spark, ["0", "0.5", "1.5", "x", "-2", None])
+    assert sorted(r.v for r in keep_positive(df, ["v"]).collect()) == ["0.5", "1.5"]
+    assert [r.v for r in keep_positive(df, ["v"], truncate=True).collect()] == ["1.5"]

@@ -22,6 +22,7 @@ from tidewater.functions import (
     salary_bucket,
 )
 from tidewater.operators.graph import connected_components
+from tidewater.operators.filters import keep_not_null, limit_rows
 from tidewater.operators.joins import lookup_join
 from tidewater.session import fresh_dir
 from tidewater.sinks.files import replace_table
@@ -173,8 +174,8 @@ def customer_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     whole table; the rows then come from a semi-join with that short list.
     """
     staged = read_table(spark, root, "customer_staging")
-    keys = (staged.select("CustomerKey").where(F.col("CustomerKey").isNotNull()).distinct()
-                  .orderBy("CustomerKey").limit(n))
+    keys = limit_rows(keep_not_null(staged.select("CustomerKey"), "CustomerKey").distinct(), n,
+                      ["CustomerKey"])
     # The key list holds at most n rows, so broadcasting it is bounded.
     return staged.join(F.broadcast(keys), "CustomerKey", "left_semi").select(*CUSTOMER_STAGED)
 

@@ -32,6 +32,7 @@ from tidewater.functions import (
 )
 from tidewater.operators.approx import approx_distinct, approx_quantiles
 from tidewater.operators.dedup import latest_per_key
+from tidewater.operators.filters import keep_at_least_rounded, keep_codes, keep_order_month
 from tidewater.session import fresh_dir
 from tidewater.sinks.files import complete_folders, replace_partitions, write_month, write_parquet
 from tidewater.sinks.jdbc import conform_schema, write_jdbc_append
@@ -101,9 +102,9 @@ def customer_attribute_sales(fact: DataFrame, customer: DataFrame, *,
     cust = customer.select("CustomerKey", "FirstName", "MiddleName", "LastName", "EmailAddress",
                            "Gender", "MaritalStatus", "YearlyIncome")
     if income_min is not None:
-        cust = cust.where(F.round("YearlyIncome", 0) >= income_min)
+        cust = keep_at_least_rounded(cust, "YearlyIncome", income_min)
     if genders is not None:
-        cust = cust.where(F.col("Gender").isin(list(genders)))
+        cust = keep_codes(cust, "Gender", genders)
     joined = partial.join(cust, "CustomerKey", "inner")
     grouped = joined.groupBy(
         *keys, "month_key", "FirstName", "LastName",
@@ -136,8 +137,7 @@ def order_month_sales(fact: DataFrame, customer: DataFrame, month: str) -> DataF
     Every fact row whose OrderDateKey text starts with ``month`` counts, whatever
     file it came in; the test is written as integer ranges so it is pushed to the scan.
     """
-    rows = fact.where(month_key_prefix_filter("OrderDateKey", month))
-    return customer_attribute_sales(rows, customer)
+    return customer_attribute_sales(keep_order_month(fact, "OrderDateKey", month), customer)
 
 
 # ---------------------------------------------------------------------------

@@ -15,6 +15,7 @@ from tidewater.functions import finite_number, parse_local_timestamp
 from tidewater.operators.aggregates import cleaning_funnel, profile_columns
 from tidewater.operators.approx import approx_quantiles, heavy_hitters
 from tidewater.operators.dedup import copies_of_rows
+from tidewater.operators.filters import positive_numbers, rename_ignoring_case
 from tidewater.operators.fit import linear_fit
 from tidewater.session import fresh_dir
 from tidewater.sinks.files import write_csv, write_parquet
@@ -31,7 +32,7 @@ def has_vendor() -> Column:
 
 
 def positive_counts() -> Column:
-    return (finite_number("passenger_count") > 0) & (finite_number("trip_distance") > 0)
+    return positive_numbers(["passenger_count", "trip_distance"])
 
 
 def located() -> Column:
@@ -41,15 +42,6 @@ def located() -> Column:
 CLEANING_RULES = (("vendor", has_vendor), ("positive", positive_counts), ("located", located))
 
 
-def rename_ignoring_case(df: DataFrame, renames: dict[str, str]) -> DataFrame:
-    """Rename columns whose name matches a key of ``renames`` in any letter case.
-
-    A key that matches no column is ignored, as Spark's own rename does.
-    """
-    wanted = {k.lower(): v for k, v in renames.items()}
-    return df.select(*[F.col(f"`{c}`").alias(wanted.get(c.lower(), c)) for c in df.columns])
-
-
 def keep_clean(raw: DataFrame) -> DataFrame:
     """Rows with a vendor, positive passengers and distance, and both zones; text unchanged."""
     cond = None
