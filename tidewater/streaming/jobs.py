@@ -48,19 +48,23 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def ingest_fact_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                       schema: StructType, files_per_batch: int = 1) -> None:
+                       schema: StructType, files_per_batch: int = 1,
+                       stable_months: bool = False) -> None:
     """Merge arriving fact files into ``target``, one row per order line, newest load wins.
 
     The target is partitioned by ``order_month`` (first six characters of
     OrderDateKey). Because the merge keeps the row with the greatest LoadedAt, a
     late-arriving older version can never overwrite a newer one, and replaying a
-    batch changes nothing.
+    batch changes nothing. ``stable_months`` declares that a revision never moves an
+    order line to another order month; the merge then skips the scan of the
+    target's keys that finds lines stored under another month.
     """
     stream = read_arrivals(spark, source, schema, files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("order_month", month_key("OrderDateKey"))
-        upsert_latest(rows, target, ORDER_LINE, [F.col("LoadedAt").desc()], "order_month")
+        upsert_latest(rows, target, ORDER_LINE, [F.col("LoadedAt").desc()], "order_month",
+                      find_moved=not stable_months)
 
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
 
@@ -202,10 +206,7 @@ def daily_sales_with_lateness(spark: SparkSession, source: str, out: str, checkp
     stream = read_arrivals(spark, source, schema, files_per_batch)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        done = [int(b) for b in complete_folders(spark, f"{out}/state", "batch") if int(b) < batch_id]
-        prev = None
-        if done:
-            prev = spark.read.parquet(f"{out}/state/batch={max(done)}").first()["max_order_date"]
+        prev = _previous_max(spark, f"{out}/state", batch_id)
         # One row per arrival time in this batch; the running maximum needs them in order.
         arrivals = batch.groupBy("LoadedAt").agg(F.max("OrderDate").alias("m"))
         w = Window.orderBy("LoadedAt").rowsBetween(Window.unboundedPreceding, -1)
@@ -228,6 +229,20 @@ def daily_sales_with_lateness(spark: SparkSession, source: str, out: str, checkp
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
 
 
+def _previous_max(spark: SparkSession, state: str, batch_id: int):
+    """Greatest OrderDate seen before ``batch_id``: the previous batch's state, else the latest one."""
+    try:
+        row = spark.read.parquet(f"{state}/batch={batch_id - 1}").first()
+        return row["max_order_date"] if row is not None else None
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+    done = [int(b) for b in complete_folders(spark, state, "batch") if int(b) < batch_id]
+    if not done:
+        return None
+    return spark.read.parquet(f"{state}/batch={max(done)}").first()["max_order_date"]
+
+
 def read_daily_sales(spark: SparkSession, out: str) -> DataFrame:
     """Daily kept lines, dropped lines and kept sales over all batches."""
     kept = spark.read.parquet(f"{out}/daily").select("order_date", "kept_lines", "sales")

@@ -46,19 +46,20 @@ def _touched(df: DataFrame, partition_col: str) -> list[object]:
 
 
 def upsert_latest(batch: DataFrame, target: str, keys: Sequence[str], order: Sequence[Column],
-                  partition_col: str) -> None:
+                  partition_col: str, find_moved: bool = True) -> None:
     """Merge ``batch`` into ``target`` keeping, per ``keys``, the first row by ``order``.
 
-    A key whose stored row sits in a partition the batch does not touch is still
-    found: the key columns of the whole table are semi-joined with the batch's
-    keys, a scan of a few columns only.
+    With ``find_moved`` a key whose stored row sits in a partition the batch does
+    not touch is still found: the key columns of the whole table are semi-joined
+    with the batch's keys (a scan of a few columns, whose cost grows with the
+    table). Turn it off when a key never changes partition.
     """
     spark = batch.sparkSession
     checkpoint_root(spark)
     newest = latest_per_key(batch, keys, order)
     schema = newest.schema
     parts = set(_touched(newest, partition_col))
-    if _exists(spark.read, target):
+    if find_moved and _exists(spark.read, target):
         stored_keys = spark.read.schema(schema).parquet(target).select(*keys, partition_col)
         moved = stored_keys.join(newest.select(*keys), list(keys), "left_semi")
         parts |= set(_touched(moved, partition_col))
