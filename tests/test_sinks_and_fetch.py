@@ -138,3 +138,26 @@ def test_fetch_replays_recorded_log(spark, root):
     got = fetch_pages(recorded_attempts(log), recorded_col="recorded").collect()
     finals = {r.url: (r.status, r.body) for r in cases.final_responses(log).collect()}
     assert {r.url: (r.status, r.body) for r in got} == finals
+
+
+def test_month_append_doubles_on_rerun(spark, root):
+    fact = spark.read.parquet(f"{root}/fact_internet_sales.parquet")
+    cust = spark.read.parquet(f"{root}/customer_staging.parquet")
+    spark.sql("DROP TABLE IF EXISTS agg_append_check")
+    once = sales.append_month_to_table(spark, fact, cust, "202007", "agg_append_check").count()
+    twice = sales.append_month_to_table(spark, fact, cust, "202007", "agg_append_check")
+    assert twice.count() == 2 * once
+    assert dict(twice.dtypes)["TotalSales"] == "decimal(29,4)"
+    assert twice.columns[0] == "MonthKey"
+
+
+def test_employee_flags_must_fit(spark):
+    from tidewater.plans.dimensions import EMPLOYEE_FLAG_LIMITS, require_lengths
+
+    ok = spark.createDataFrame([(1, "True", "False", None)],
+                               "EmployeeKey bigint, SalariedFlag string, CurrentFlag string, SalesPersonFlag string")
+    require_lengths(ok, "EmployeeKey", EMPLOYEE_FLAG_LIMITS)
+    bad = spark.createDataFrame([(2, "Unknown", "True", "True")],
+                                "EmployeeKey bigint, SalariedFlag string, CurrentFlag string, SalesPersonFlag string")
+    with pytest.raises(ValueError, match="SalariedFlag"):
+        require_lengths(bad, "EmployeeKey", EMPLOYEE_FLAG_LIMITS)

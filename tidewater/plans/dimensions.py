@@ -53,6 +53,8 @@ PRODUCT_COLUMNS = (
     "StandardCost", "FinishedGoodsFlag", "SafetyStockLevel", "ReorderPoint", "DaysToManufacture",
     "DealerPrice", "Class", "EnglishDescription", "StartDate", "EndDate", "Status",
 )
+# The employee flags are five-character text columns in the warehouse ('False' fits).
+EMPLOYEE_FLAG_LIMITS: Mapping[str, int] = {"SalariedFlag": 5, "CurrentFlag": 5, "SalesPersonFlag": 5}
 # Longest text, in characters, that each warehouse column of the customer dimension holds.
 CUSTOMER_TEXT_LIMITS: Mapping[str, int] = {
     "CustomerAlternateKey": 50, "Title": 500, "FirstName": 500, "MiddleName": 500,
@@ -128,11 +130,21 @@ def dim_customer_load(spark: SparkSession, root: str, table: str = "dim_customer
                           table, jdbc_url, "DimCustomer", location=fresh_dir(spark, table))
 
 
+def require_lengths(df: DataFrame, key: str, limits: Mapping[str, int]) -> DataFrame:
+    """Fail before loading when any value is longer than its target column allows."""
+    found = length_violations(df, key, limits).limit(5).collect()
+    if found:
+        listed = ", ".join(f"{r[key]}.{r.column_name} ({r.text_length} > {r.max_length})" for r in found)
+        raise ValueError(f"values too long for the target columns: {listed}")
+    return df
+
+
 def dim_employee_load(spark: SparkSession, root: str, table: str = "dim_employee_tgt",
                       jdbc_url: str | None = None) -> DataFrame:
-    """Employee dimension load: derive, replace the catalog table, reload DimEmployee."""
-    return load_dimension(spark, dim_employee(read_table(spark, root, "employee_staging")),
-                          table, jdbc_url, "DimEmployee", location=fresh_dir(spark, table))
+    """Employee dimension load: derive, check the flags fit, replace the catalog table, reload."""
+    dim = require_lengths(dim_employee(read_table(spark, root, "employee_staging")), "EmployeeKey",
+                          EMPLOYEE_FLAG_LIMITS)
+    return load_dimension(spark, dim, table, jdbc_url, "DimEmployee", location=fresh_dir(spark, table))
 
 
 def dim_account_load(spark: SparkSession, root: str, jdbc_url: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ Conventions shared by every job here:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +39,7 @@ from tidewater.sinks.files import complete_folders, replace_partitions, write_mo
 from tidewater.sinks.jdbc import conform_schema, write_jdbc_append
 from tidewater.sources.files import read_table
 
+_TABLE_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?")
 FACT = "fact_internet_sales"
 CUSTOMER = "customer_staging"
 MONEY = DecimalType(29, 4)
@@ -229,6 +231,15 @@ def append_warehouse_month(fact: DataFrame, customer: DataFrame, month: str, url
     write_jdbc_append(warehouse_month_rows(fact, customer, month), url, table, properties)
 
 
+def append_month_to_table(spark: SparkSession, fact: DataFrame, customer: DataFrame, month: str,
+                          table: str) -> DataFrame:
+    """Append one order month to a catalog table in the warehouse columns; reruns append again."""
+    if not _TABLE_NAME.fullmatch(table):
+        raise ValueError(f"not a table identifier: {table!r}")
+    warehouse_month_rows(fact, customer, month).write.mode("append").saveAsTable(table)
+    return spark.table(table)
+
+
 def warehouse_customer_sales(spark: SparkSession, root: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Order-month aggregate with no customer filter, as appended to the warehouse."""
     return order_month_sales(read_table(spark, root, FACT), read_table(spark, root, CUSTOMER),
