@@ -77,6 +77,8 @@ PAIRS = {
     "case_date_quality": (cases.case_date_quality, cases_sql.CASE_DATE_QUALITY),
     "land_api_records": (cases.land_api_records, cases_sql.LAND_API_RECORDS),
     "api_fetch_summary": (cases.api_fetch_summary, cases_sql.API_FETCH_SUMMARY),
+    "case_reporting_lag": (cases.case_reporting_lag, cases_sql.CASE_REPORTING_LAG),
+    "trip_payment_mix": (trips.trip_payment_mix, trips_sql.TRIP_PAYMENT_MIX),
 }
 
 

@@ -20,6 +20,7 @@ from tidewater.functions.dates import (
     parse_local_timestamp,
     strict_date,
     strict_date_key,
+    strict_day_first_date,
     valid_month,
 )
 from tidewater.functions.numbers import finite_number, lenient_int
@@ -42,5 +43,6 @@ __all__ = [
     "salary_bucket",
     "strict_date",
     "strict_date_key",
+    "strict_day_first_date",
     "valid_month",
 ]

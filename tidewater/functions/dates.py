@@ -70,6 +70,16 @@ def strict_date(col: Column | str) -> Column:
                   F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date"))
 
 
+def strict_day_first_date(col: Column | str) -> Column:
+    """Date read strictly as ``dd/MM/yyyy`` (two-digit day and month, four-digit year), else NULL."""
+    c = _c(col)
+    day, month, year = (F.regexp_extract(c, r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", i).try_cast("int")
+                        for i in (1, 2, 3))
+    zero = F.lit(0)
+    return F.when(c.rlike(STRICT_MDY_PATTERN),
+                  F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date"))
+
+
 def strict_date_key(col: Column | str) -> Column:
     """Strict ``MM/dd/yyyy`` text turned into a ``yyyyMMdd`` day key, NULL if unreadable."""
     return F.date_format(strict_date(col), "yyyyMMdd")

@@ -18,7 +18,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from tidewater.functions import lenient_int, strict_date, strict_date_key
+from tidewater.functions import lenient_int, strict_date, strict_date_key, strict_day_first_date
 from tidewater.operators.approx import approx_distinct, approx_quantiles
 from tidewater.operators.dedup import latest_per_key
 from tidewater.session import fresh_dir
@@ -270,3 +270,21 @@ def fetch_api_pages(spark: SparkSession, root: str, live: bool = False) -> DataF
     if live:
         return fetch_pages(log.select("url").distinct())
     return fetch_pages(recorded_attempts(log), recorded_col="recorded")
+
+
+def case_reporting_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Days from announcement to the latest status change, per state and announcement month.
+
+    Over the latest version of each case record, keeping those whose announcement
+    date (month first) and status-change date (day first) both read strictly. A
+    negative lag means the status changed before the case was announced.
+    """
+    latest = latest_records(read_table(spark, root, DOCS))
+    dated = latest.select("detectedstate", strict_date("dateannounced").alias("announced"),
+                          strict_day_first_date("statuschangedate").alias("changed"))
+    dated = dated.where(F.col("announced").isNotNull() & F.col("changed").isNotNull())
+    lag = F.datediff("changed", "announced")
+    return dated.groupBy("detectedstate", F.date_format("announced", "yyyyMM").alias("announce_month")).agg(
+        F.count(F.lit(1)).alias("records"), F.avg(lag).alias("avg_lag_days"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+        F.count_if(lag < 0).alias("changed_before_announce"))

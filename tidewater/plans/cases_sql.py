@@ -8,6 +8,11 @@ def _lenient_int(col: str) -> str:
             f"THEN TRY_CAST(regexp_extract(trim({col}), '^([+-]?[0-9]+)', 1) AS INTEGER) END)")
 
 
+def _strict_day_first(col: str) -> str:
+    return (f"(CASE WHEN regexp_matches({col}, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$') "
+            f"THEN CAST(try_strptime({col}, '%d/%m/%Y') AS DATE) END)")
+
+
 def _strict_date(col: str) -> str:
     return (f"(CASE WHEN regexp_matches({col}, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$') "
             f"THEN CAST(try_strptime({col}, '%m/%d/%Y') AS DATE) END)")
@@ -102,3 +107,11 @@ newest AS (
     SELECT *, row_number() OVER (PARTITION BY url ORDER BY requested_at DESC, response_id DESC) AS rn
     FROM ok) WHERE rn = 1)
 """ + _records_of("newest", "url")
+
+CASE_REPORTING_LAG = f"""WITH {LATEST_CTE},
+d AS (SELECT detectedstate, {_strict_date('dateannounced')} AS announced,
+             {_strict_day_first('statuschangedate')} AS changed FROM latest)
+SELECT detectedstate, strftime(announced, '%Y%m') AS announce_month, count(*) AS records,
+       avg(changed - announced) AS avg_lag_days, CAST(max(changed - announced) AS INTEGER) AS max_lag_days,
+       count(*) FILTER (WHERE changed - announced < 0) AS changed_before_announce
+FROM d WHERE announced IS NOT NULL AND changed IS NOT NULL GROUP BY 1, 2"""

@@ -193,3 +193,20 @@ def trip_fare_linear_fit(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares line of fare against distance over cleaned trips with a readable fare."""
     t = _clean(spark, root)
     return linear_fit(t, finite_number("trip_distance"), finite_number("fare_amount"))
+
+
+def trip_payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned trips, fares, tips and tip share per payment type and pickup month.
+
+    Trips whose pickup time does not parse are left out; amounts that are not
+    numbers are left out of the sums; the tip share is NULL when fares sum to 0.
+    """
+    t = _clean(spark, root).withColumn("ts", parse_local_timestamp("tpep_pickup_datetime"))
+    g = t.where(F.col("ts").isNotNull()).groupBy(
+        "payment_type", F.date_format("ts", "yyyyMM").alias("pickup_month")
+    ).agg(F.count(F.lit(1)).alias("trips"),
+          F.sum(finite_number("fare_amount")).alias("fare_total"),
+          F.sum(finite_number("tip_amount")).alias("tip_total"))
+    share = F.when(F.col("fare_total") != 0, F.col("tip_total") / F.col("fare_total"))
+    return g.select("payment_type", "pickup_month", "trips", "fare_total", "tip_total",
+                    share.alias("tip_share"))

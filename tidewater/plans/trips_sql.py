@@ -94,3 +94,10 @@ SELECT count(*) AS n,
        CASE WHEN count(*) >= 2 AND var_samp(x) > 0 THEN regr_slope(y, x) END AS slope,
        CASE WHEN count(*) >= 2 AND var_samp(x) > 0 AND var_samp(y) > 0 THEN regr_r2(y, x) END AS r2
 FROM q"""
+
+TRIP_PAYMENT_MIX = f"""
+SELECT payment_type, strftime(ts, '%Y%m') AS pickup_month, count(*) AS trips, sum(fare) AS fare_total,
+       sum(tip) AS tip_total, CASE WHEN sum(fare) <> 0 THEN sum(tip) / sum(fare) END AS tip_share
+FROM (SELECT payment_type, {_ts('tpep_pickup_datetime')} AS ts, {_num('fare_amount')} AS fare,
+             {_num('tip_amount')} AS tip FROM {CLEANED})
+WHERE ts IS NOT NULL GROUP BY 1, 2"""

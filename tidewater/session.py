@@ -17,7 +17,15 @@ from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the session, setting one only in local mode."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("spark.checkpoint.dir is not set for this session")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
