@@ -93,3 +93,16 @@ def test_matches_reference_sql(spark, dataset, name):
     folder, con = dataset
     job, sql = PAIRS[name]
     compare(job(spark, folder), con, sql)
+
+
+@pytest.mark.parametrize("name", ["trip_hourly_volume", "trip_out_of_range_times", "case_reporting_lag",
+                                  "customer_lifetime_sales", "dim_product_load", "normalize_cases"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, name):
+    folder = os.path.join(data_root, "odd")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        job, sql = PAIRS[name]
+        compare(job(spark, folder), duckdb_over(folder), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

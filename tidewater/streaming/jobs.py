@@ -211,7 +211,8 @@ def daily_sales_with_lateness(spark: SparkSession, source: str, out: str, checkp
         arrivals = batch.groupBy("LoadedAt").agg(F.max("OrderDate").alias("m"))
         w = Window.orderBy("LoadedAt").rowsBetween(Window.unboundedPreceding, -1)
         seen = arrivals.select("LoadedAt", F.max("m").over(w).alias("earlier"))
-        prev_lit = F.lit(prev).cast("timestamp_ntz") if prev is not None else F.lit(None).cast("timestamp_ntz")
+        # Text to timestamp_ntz is zone-free, unlike a literal built from a Python datetime.
+        prev_lit = F.lit(prev.isoformat(sep=" ") if prev is not None else None).cast("timestamp_ntz")
         high = F.greatest(F.col("earlier"), prev_lit)
         marks = seen.select("LoadedAt", (high - F.expr(f"INTERVAL {lateness_days} DAYS")).alias("watermark"))
         rows = batch.join(marks, "LoadedAt")
