@@ -122,6 +122,7 @@ def test_case_defaults_replace_null_not_empty(spark, ansi):
     def record(**kw):
         return tuple(kw.get(f) for f in fields)
 
+    # Made-up case records, with the dirty values the normalizer has to handle.
     docs = spark.createDataFrame(
         [(1, [record(agebracket="34", detecteddistrict=None, gender=None, numcases="2",
                      dateannounced="05/07/2020"),
@@ -138,6 +139,7 @@ def test_case_defaults_replace_null_not_empty(spark, ansi):
 
 
 def _customers(spark, rows):
+    # Customer rows in these tests are made up; names and e-mails are placeholders.
     schema = ("CustomerKey bigint, FirstName string, MiddleName string, LastName string, "
               "EmailAddress string, Gender string, MaritalStatus string, YearlyIncome decimal(19,4)")
     return spark.createDataFrame(rows, schema)
