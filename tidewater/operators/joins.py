@@ -47,7 +47,7 @@ def _is_one_of(keys: Sequence[str], values: list[tuple]) -> Column:
 
 def lookup_join(big: DataFrame, lookup: DataFrame, big_keys: Sequence[str],
                 lookup_keys: Sequence[str], how: str = "inner", max_hot_keys: int = 1000,
-                min_rows: int = 10_000) -> DataFrame:
+                min_rows: int = 10_000, rows: int | None = None) -> DataFrame:
     """Join ``big`` to ``lookup``, which holds at most one row per key, splitting hot keys.
 
     A key is hot when it holds more than ``1 / max_hot_keys`` of ``big``'s rows
@@ -55,11 +55,13 @@ def lookup_join(big: DataFrame, lookup: DataFrame, big_keys: Sequence[str],
     keys' lookup rows, at most ``max_hot_keys`` of them, wherever those rows sit, so
     no task receives a hot key's rows through a shuffle; all other rows take the
     ordinary shuffle join. Without hot keys this is a plain join. ``how`` is
-    'inner' or 'left'.
+    'inner' or 'left'. ``rows``, when the caller knows ``big``'s row count, skips the
+    search for inputs too small to hold a hot key.
     """
     if how not in ("inner", "left"):
         raise ValueError("lookup_join supports inner and left joins")
-    hot = hot_keys(big, big_keys, max_hot_keys, min_rows)
+    small = rows is not None and rows < min_rows
+    hot = [] if small else hot_keys(big, big_keys, max_hot_keys, min_rows)
     if not hot:
         return big.join(lookup, _on(big, lookup, big_keys, lookup_keys), how)
     big_hot = big.where(_is_one_of(big_keys, hot))

@@ -264,7 +264,8 @@ def replace_warehouse_months(fact: DataFrame, customer: DataFrame, target: str,
     else:
         rows = fact.where(month_key("OrderDateKey").isin(months))
     out = customer_attribute_sales(rows, customer)
-    replace_partitions(out, target, "month_key")
+    # Aggregated rows per month are bounded by its customer groups: hash on the month alone.
+    replace_partitions(out, target, "month_key", files_per_key=1)
 
 
 def read_month_partitioned(spark: SparkSession, target: str) -> DataFrame:
