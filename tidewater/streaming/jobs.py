@@ -10,7 +10,7 @@ idempotent under such a replay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -196,52 +196,75 @@ def daily_sales_with_lateness(spark: SparkSession, source: str, out: str, checkp
     """Daily sales from a fact stream; rows older than the watermark go to a side output.
 
     A row's watermark is the greatest OrderDate among rows that arrived strictly
-    earlier (smaller LoadedAt), minus ``lateness_days``. The greatest OrderDate seen
-    so far is kept per batch under ``out/state``; inside a batch the running
-    maximum over its LoadedAt values extends it, so the result is exact however the
-    stream is cut into batches, as long as files arrive in LoadedAt order. Each
-    batch writes its own daily partial sums and dropped rows, keyed by batch id, so
-    a replay overwrites the same folders.
+    earlier (smaller LoadedAt), minus ``lateness_days``. After each batch a one-row
+    state under ``out/state`` keeps the last LoadedAt seen, the greatest OrderDate of
+    rows loaded before it and the greatest loaded at it; inside a batch a running
+    maximum over its LoadedAt values extends that. The result is therefore exact
+    however the stream is cut into batches, rows of one LoadedAt split over batches
+    included, as long as LoadedAt never decreases from one batch to the next. Each
+    batch writes its daily partial sums and dropped rows keyed by batch id, so a
+    replay overwrites the same folders.
     """
     stream = read_arrivals(spark, source, schema, files_per_batch)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prev = _previous_max(spark, f"{out}/state", batch_id)
+        last_at, before_last, at_last = _previous_state(spark, f"{out}/state", batch_id)
         # One row per arrival time in this batch; the running maximum needs them in order.
         arrivals = batch.groupBy("LoadedAt").agg(F.max("OrderDate").alias("m"))
         w = Window.orderBy("LoadedAt").rowsBetween(Window.unboundedPreceding, -1)
         seen = arrivals.select("LoadedAt", F.max("m").over(w).alias("earlier"))
-        # Text to timestamp_ntz is zone-free, unlike a literal built from a Python datetime.
-        prev_lit = F.lit(prev.isoformat(sep=" ") if prev is not None else None).cast("timestamp_ntz")
-        high = F.greatest(F.col("earlier"), prev_lit)
-        marks = seen.select("LoadedAt", (high - F.expr(f"INTERVAL {lateness_days} DAYS")).alias("watermark"))
+        prior = F.lit(None).cast("timestamp_ntz")
+        if last_at is not None:
+            prior = (F.when(F.col("LoadedAt") > _ntz(last_at), F.greatest(_ntz(before_last), _ntz(at_last)))
+                      .otherwise(_ntz(before_last)))
+        marks = seen.select("LoadedAt", (F.greatest(F.col("earlier"), prior)
+                                         - F.expr(f"INTERVAL {lateness_days} DAYS")).alias("watermark"))
         rows = batch.join(marks, "LoadedAt")
         late = F.coalesce(F.col("OrderDate") < F.col("watermark"), F.lit(False))
         kept = rows.where(~late).groupBy(F.to_date("OrderDate").alias("order_date")).agg(
             F.count(F.lit(1)).alias("kept_lines"), F.sum("SalesAmount").alias("sales"))
         kept.write.mode("overwrite").parquet(f"{out}/daily/batch={batch_id}")
         rows.where(late).drop("watermark").write.mode("overwrite").parquet(f"{out}/dropped/batch={batch_id}")
-        high_now = batch.agg(F.max("OrderDate").alias("m")).first()["m"]
-        seen_dates = [v for v in (prev, high_now) if v is not None]
-        new_max = max(seen_dates) if seen_dates else None
-        (spark.createDataFrame([(new_max,)], "max_order_date timestamp_ntz")
+        # The batch's arrival times: one row per LoadedAt value, a short list.
+        groups = [(r.LoadedAt, r.m) for r in arrivals.collect()]
+        if last_at is not None:
+            groups += [(last_at, at_last)]
+        state = _next_state(groups, last_at, before_last)
+        (spark.createDataFrame([state], "last_at timestamp_ntz, before_last timestamp_ntz, "
+                                        "at_last timestamp_ntz")
               .write.mode("overwrite").parquet(f"{out}/state/batch={batch_id}"))
 
     _run(stream.writeStream.foreachBatch(apply), checkpoint)
 
 
-def _previous_max(spark: SparkSession, state: str, batch_id: int):
-    """Greatest OrderDate seen before ``batch_id``: the previous batch's state, else the latest one."""
+def _ntz(value) -> Column:
+    # Text to timestamp_ntz is zone-free, unlike a literal built from a Python datetime.
+    return F.lit(value.isoformat(sep=" ") if value is not None else None).cast("timestamp_ntz")
+
+
+def _next_state(groups, last_at, before_last):
+    """New (last LoadedAt, max OrderDate before it, max OrderDate at it) from arrival groups."""
+    new_last = max(g[0] for g in groups)
+    at_values = [m for at, m in groups if at == new_last and m is not None]
+    before_values = [m for at, m in groups if at < new_last and m is not None]
+    if before_last is not None and last_at is not None and last_at <= new_last:
+        before_values.append(before_last)
+    return (new_last, max(before_values) if before_values else None,
+            max(at_values) if at_values else None)
+
+
+def _previous_state(spark: SparkSession, state: str, batch_id: int):
+    """State left by the batch before ``batch_id``: the previous id's folder, else the latest."""
     try:
         row = spark.read.parquet(f"{state}/batch={batch_id - 1}").first()
-        return row["max_order_date"] if row is not None else None
     except Exception as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-    done = [int(b) for b in complete_folders(spark, state, "batch") if int(b) < batch_id]
-    if not done:
-        return None
-    return spark.read.parquet(f"{state}/batch={max(done)}").first()["max_order_date"]
+        done = [int(b) for b in complete_folders(spark, state, "batch") if int(b) < batch_id]
+        row = spark.read.parquet(f"{state}/batch={max(done)}").first() if done else None
+    if row is None:
+        return None, None, None
+    return row["last_at"], row["before_last"], row["at_last"]
 
 
 def read_daily_sales(spark: SparkSession, out: str) -> DataFrame:
