@@ -161,3 +161,19 @@ def test_employee_flags_must_fit(spark):
                                 "EmployeeKey bigint, SalariedFlag string, CurrentFlag string, SalesPersonFlag string")
     with pytest.raises(ValueError, match="SalariedFlag"):
         require_lengths(bad, "EmployeeKey", EMPLOYEE_FLAG_LIMITS)
+
+
+def test_empty_months_still_replace_their_output(spark, root):
+    fact = spark.read.parquet(f"{root}/fact_internet_sales.parquet")
+    cust = spark.read.parquet(f"{root}/customer_staging.parquet")
+    nobody = cust.where("CustomerKey < 0")
+    target = scratch()
+    sales.replace_warehouse_months(fact, cust, target, ["202001", "202002"])
+    sales.replace_warehouse_months(fact, nobody, target, ["202002"])
+    months = {r.month_key for r in sales.read_month_partitioned(spark, target).collect()}
+    assert months == {"202001"}
+    out = scratch()
+    sales.write_monthly_customer_sales(spark, fact, cust, out, "202007")
+    sales.write_monthly_customer_sales(spark, fact, nobody, out, "202007")
+    assert spark.read.parquet(f"{out}/load_month=202007").count() == 0
+    assert len(glob.glob(f"{out}/load_month=202007/*.parquet")) == 1

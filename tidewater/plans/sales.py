@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -155,7 +155,13 @@ def write_monthly_customer_sales(spark: SparkSession, fact: DataFrame, customer:
     completion message.
     """
     month = valid_month(month)
-    write_month(monthly_file_sales(fact, customer, month), out_root, month)
+    rows = monthly_file_sales(fact, customer, month)
+    written = Observation(f"monthly_rows_{month}")
+    write_month(rows.observe(written, F.count(F.lit(1)).alias("rows")), out_root, month)
+    if written.get["rows"] == 0:
+        # No rows: dynamic overwrite wrote nothing, so replace the folder with one empty file.
+        empty = spark.createDataFrame([], rows.schema)
+        empty.coalesce(1).write.mode("overwrite").parquet(f"{out_root}/load_month={month}")
     return f"Sales monthly aggregate completed for month key: {month}"
 
 
@@ -252,7 +258,9 @@ def replace_warehouse_months(fact: DataFrame, customer: DataFrame, target: str,
 
     All months go through one Spark job; each month's partition is swapped in at
     commit (dynamic partition overwrite), so rows of other months stay, reruns and
-    reordering give the same table, and a failed load keeps the previous rows.
+    reordering give the same table, and a failed load keeps the previous rows. Every
+    loaded month also gets one marker row (``loaded_marker`` true), so its partition
+    is rewritten even when its aggregate has no rows; readers drop the markers.
     """
     months = sorted({valid_month(m) for m in months})
     if len(months) <= 12:
@@ -263,16 +271,22 @@ def replace_warehouse_months(fact: DataFrame, customer: DataFrame, target: str,
         rows = fact.where(cond)
     else:
         rows = fact.where(month_key("OrderDateKey").isin(months))
-    out = customer_attribute_sales(rows, customer)
+    out = customer_attribute_sales(rows, customer).withColumn("loaded_marker", F.lit(False))
+    spark = fact.sparkSession
+    markers = spark.createDataFrame([(m,) for m in months], "month_key string").select(
+        *[F.lit(None).cast(out.schema[c].dataType).alias(c) if c != "month_key" else F.col(c)
+          for c in out.columns if c != "loaded_marker"], F.lit(True).alias("loaded_marker"))
     # Aggregated rows per month are bounded by its customer groups: hash on the month alone.
-    replace_partitions(out, target, "month_key", files_per_key=1)
+    replace_partitions(out.unionByName(markers), target, "month_key", files_per_key=1)
 
 
 def read_month_partitioned(spark: SparkSession, target: str) -> DataFrame:
-    """Read a month-partitioned aggregate, month_key kept as text."""
+    """Read a month-partitioned aggregate, month_key kept as text, markers left out."""
     schema = ("first_name string, last_name string, full_name string, email_address string, "
-              "gender string, marital_status string, total_sales decimal(29,4), month_key string")
-    return spark.read.schema(schema).parquet(target).select(*AGG_COLUMNS)
+              "gender string, marital_status string, total_sales decimal(29,4), "
+              "loaded_marker boolean, month_key string")
+    t = spark.read.schema(schema).parquet(target)
+    return t.where(~F.col("loaded_marker")).select(*AGG_COLUMNS)
 
 
 def warehouse_sales_month_replace(spark: SparkSession, root: str,
