@@ -177,3 +177,26 @@ def test_empty_months_still_replace_their_output(spark, root):
     sales.write_monthly_customer_sales(spark, fact, nobody, out, "202007")
     assert spark.read.parquet(f"{out}/load_month=202007").count() == 0
     assert len(glob.glob(f"{out}/load_month=202007/*.parquet")) == 1
+
+
+def test_backfill_writes_empty_months_as_empty_files(spark, root):
+    fact = spark.read.parquet(f"{root}/fact_internet_sales.parquet")
+    cust = spark.read.parquet(f"{root}/customer_staging.parquet")
+    out = scratch()
+    sales.backfill_monthly_customer_sales(spark, fact, cust, out, months=["202001"])
+    done = sales.backfill_monthly_customer_sales(spark, fact, cust.where("CustomerKey < 0"), out,
+                                                 months=["202001", "202002"], restart=False)
+    assert done == ["202001", "202002"]
+    assert complete_folders(spark, out, "load_month") == ["202001", "202002"]
+    assert sales.read_monthly_folders(spark, out).count() == 0
+
+
+def test_trip_export_reports_the_funnel(spark, root):
+    from tidewater.plans import trips
+
+    raw = spark.read.parquet(f"{root}/taxi_trips_raw.parquet")
+    got = trips.export_clean_trips(raw, scratch())
+    want = {r.step: r.rows for r in trips.funnel(raw).collect()}
+    assert got == want
+    empty = trips.export_clean_trips(raw.limit(0), scratch())
+    assert empty == {"raw": 0, "vendor": 0, "positive": 0, "located": 0}

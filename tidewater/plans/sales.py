@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -34,7 +34,7 @@ from tidewater.functions import (
 from tidewater.operators.approx import approx_distinct, approx_quantiles
 from tidewater.operators.dedup import latest_per_key
 from tidewater.operators.filters import keep_at_least_rounded, keep_codes, keep_order_month
-from tidewater.session import fresh_dir
+from tidewater.session import checkpoint_root, fresh_dir
 from tidewater.sinks.files import complete_folders, replace_partitions, write_month, write_parquet
 from tidewater.sinks.jdbc import conform_schema, write_jdbc_append
 from tidewater.sources.files import read_table
@@ -155,13 +155,14 @@ def write_monthly_customer_sales(spark: SparkSession, fact: DataFrame, customer:
     completion message.
     """
     month = valid_month(month)
-    rows = monthly_file_sales(fact, customer, month)
-    written = Observation(f"monthly_rows_{month}")
-    write_month(rows.observe(written, F.count(F.lit(1)).alias("rows")), out_root, month)
-    if written.get["rows"] == 0:
-        # No rows: dynamic overwrite wrote nothing, so replace the folder with one empty file.
-        empty = spark.createDataFrame([], rows.schema)
-        empty.coalesce(1).write.mode("overwrite").parquet(f"{out_root}/load_month={month}")
+    # The aggregate is small next to the fact: materialise it once, then test and write it.
+    checkpoint_root(spark)
+    rows = monthly_file_sales(fact, customer, month).checkpoint(eager=True)
+    if rows.isEmpty():
+        # No rows: the month's folder is still replaced, by one empty file.
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{out_root}/load_month={month}")
+    else:
+        write_month(rows, out_root, month)
     return f"Sales monthly aggregate completed for month key: {month}"
 
 
@@ -196,8 +197,16 @@ def backfill_monthly_customer_sales(spark: SparkSession, fact: DataFrame, custom
     out = customer_attribute_sales(rows, customer, income_min=MIN_INCOME, genders=FILTER_GENDERS,
                                    extra_keys=["LoadMonth"])
     out = out.withColumn("load_month", F.col("LoadMonth").cast("string")).drop("LoadMonth")
+    # The aggregate is small next to the fact: materialise it once, then list and write it.
+    checkpoint_root(spark)
+    out = out.checkpoint(eager=True)
+    with_rows = {r.load_month for r in out.select("load_month").distinct().collect()}
     (out.repartition("load_month").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("load_month").parquet(out_root))
+    empty = out.drop("load_month").limit(0)
+    for m in sorted(set(todo) - with_rows):
+        # No rows for this month: its folder is still replaced, by one empty file.
+        empty.coalesce(1).write.mode("overwrite").parquet(f"{out_root}/load_month={m}")
     return todo
 
 

@@ -78,7 +78,11 @@ def export_clean_trips(raw: DataFrame, out_root: str) -> dict[str, int]:
     write_parquet(clean(observed), parquet_path)
     spark = raw.sparkSession
     write_csv(spark.read.parquet(parquet_path), f"{out_root.rstrip('/')}/trips.csv")
-    return {k: int(v) for k, v in obs.get.items()}
+    try:
+        return {k: int(v) for k, v in obs.get.items()}
+    except Exception:
+        # The optimizer can remove the observed node from a plan it proves empty.
+        return {r.step: int(r.rows) for r in funnel(raw).collect()}
 
 
 def clean_trips(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
