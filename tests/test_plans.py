@@ -50,3 +50,17 @@ def test_no_python_on_the_row_path(spark, root, job):
     plan = plan_of(job(spark, root))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDF"):
         assert marker not in plan
+
+
+def test_month_read_prunes_partitions(spark, root):
+    import tempfile
+
+    from tidewater.sources.files import scan_month
+
+    folder = tempfile.mkdtemp(prefix="tidewater-pruning-")
+    fact = spark.read.parquet(f"{root}/fact_internet_sales.parquet").select("LoadMonth", "SalesAmount")
+    fact.write.partitionBy("LoadMonth").parquet(folder, mode="overwrite")
+    one = scan_month(spark, folder, "202007")
+    plan = plan_of(one)
+    assert "PartitionFilters: [isnotnull(LoadMonth" in plan and "202007" in plan
+    assert one.count() == fact.where("LoadMonth = 202007").count()
