@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 
 def _writer(df: DataFrame, num_partitions: int | None, batch_size: int):
-    out = df.coalesce(num_partitions) if num_partitions else df
+    # A shuffle to the connection count keeps every upstream stage at full
+    # parallelism; coalesce would shrink the upstream scan to that many tasks.
+    out = df.repartition(num_partitions) if num_partitions else df
     return out.write.option("batchsize", str(batch_size))
 
 
