@@ -200,3 +200,11 @@ def test_trip_export_reports_the_funnel(spark, root):
     assert got == want
     empty = trips.export_clean_trips(raw.limit(0), scratch())
     assert empty == {"raw": 0, "vendor": 0, "positive": 0, "located": 0}
+
+
+def test_fetched_pages_land_like_the_log(spark, root):
+    log = spark.read.parquet(f"{root}/api_responses.parquet")
+    fetched = fetch_pages(recorded_attempts(log), recorded_col="recorded")
+    a = normalized(cases.land_bodies(fetched).collect())
+    b = normalized(cases.landed_records(log).collect())
+    assert a == b and len(a) > 0

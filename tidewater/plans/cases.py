@@ -221,13 +221,13 @@ def parse_envelopes(bodies: DataFrame, *carry: str) -> DataFrame:
     return ex.select(*carry, "pos", *[F.col(f"r.{f}").alias(f) for f in RECORD_FIELDS])
 
 
-def landed_records(responses: DataFrame) -> DataFrame:
-    """Records of every URL's final response; fails if any final response is an error.
+def land_bodies(finals: DataFrame) -> DataFrame:
+    """Records of one final response per URL (``url, status, body``); fails on any error.
 
     The check runs before any output is written, so a failing feed leaves the
-    landing folder as it was.
+    landing folder as it was. The input can be the final rows of a fetch log or the
+    output of :func:`tidewater.sources.http.fetch_pages`.
     """
-    finals = final_responses(responses)
     bad = finals.where(~F.coalesce(accepted(F.col("status"), F.col("body")), F.lit(False)))
     problems = bad.select("url", "status").limit(5).collect()
     if problems:
@@ -236,6 +236,11 @@ def landed_records(responses: DataFrame) -> DataFrame:
     return parse_envelopes(finals, "url").select(*RECORD_FIELDS)
 
 
+def landed_records(responses: DataFrame) -> DataFrame:
+    """Records of every URL's final response in a fetch log; fails on any error response."""
+    return land_bodies(final_responses(responses))
+
+
 def land_api_records(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land the final responses' records as one headerless CSV file; return the records."""
     out = out or fresh_dir(spark, "land_api_records")
