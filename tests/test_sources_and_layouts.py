@@ -86,3 +86,17 @@ def test_balanced_layout_splits_only_hot_keys(spark):
     assert len(glob.glob(f"{folder}/k=0/*.parquet")) >= 4
     assert all(len(glob.glob(f"{d}/*.parquet")) == 1 for d in glob.glob(f"{folder}/k=*")
                if not d.endswith("k=0"))
+
+
+def test_csv_export_formats_dates(spark):
+    import datetime as dt
+
+    from tidewater.sinks.files import write_csv
+
+    folder = scratch() + "/out"
+    df = spark.createDataFrame([(1, dt.date(2020, 7, 4))], "k int, d date")
+    write_csv(df.coalesce(1), folder, date_format="yyyy/MM/dd")
+    lines = open(glob.glob(f"{folder}/*.csv")[0]).read().splitlines()
+    assert lines == ["k,d", "1,2020/07/04"]
+    back = scan_csv(spark, folder)
+    assert [tuple(r) for r in back.collect()] == [("1", "2020/07/04")]
