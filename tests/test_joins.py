@@ -28,3 +28,20 @@ def test_two_column_keys(spark):
     lookup = spark.createDataFrame([("e", "a", 10), ("p", "b", 20)], "lk string, lv string, hub int")
     got = lookup_join(big, lookup, ["kind", "value"], ["lk", "lv"], min_rows=10, max_hot_keys=4)
     assert sorted((r.value, r.hub) for r in got.collect()) == [("a", 10)] * 50 + [("b", 20)]
+
+
+def test_hot_zone_less_timestamps_survive_any_session_zone(spark):
+    import datetime as dt
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        t = dt.datetime(2020, 3, 8, 2, 30)
+        big = spark.createDataFrame([(t, i) for i in range(40)] + [(dt.datetime(2021, 1, 1), 99)],
+                                    "k timestamp_ntz, n int")
+        lookup = spark.createDataFrame([(t, "hot"), (dt.datetime(2021, 1, 1), "cold")],
+                                       "lk timestamp_ntz, v string")
+        got = lookup_join(big, lookup, ["k"], ["lk"], min_rows=10, max_hot_keys=4)
+        assert sorted(r.v for r in got.collect()) == ["cold"] + ["hot"] * 40
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

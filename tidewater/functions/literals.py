@@ -1,0 +1,19 @@
+"""Literals of values collected from a DataFrame, typed like the column they came from."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampNTZType
+
+
+def literal_for(value, dtype: DataType) -> Column:
+    """A literal equal to ``value`` as the column type ``dtype`` holds it.
+
+    A zone-less timestamp comes back to Python as a naive wall-clock time; turning
+    it into a literal directly would read it in the Python process's zone, so it
+    goes through its text form, which converts to ``timestamp_ntz`` without a zone.
+    """
+    if value is not None and isinstance(dtype, TimestampNTZType):
+        return F.lit(value.isoformat(sep=" ")).cast(dtype)
+    return F.lit(value).cast(dtype)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.literals import literal_for
+
 
 def _on(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
         right_keys: Sequence[str]) -> Column:
@@ -37,11 +39,14 @@ def hot_keys(df: DataFrame, keys: Sequence[str], max_hot_keys: int = 1000,
     return [tuple(r) for r in rows]
 
 
-def _is_one_of(keys: Sequence[str], values: list[tuple]) -> Column:
+def _is_one_of(df: DataFrame, keys: Sequence[str], values: list[tuple]) -> Column:
+    types = [df.schema[k].dataType for k in keys]
     if len(keys) == 1:
-        return F.coalesce(F.col(keys[0]).isin([v[0] for v in values]), F.lit(False))
-    packed = F.struct(*[F.col(k) for k in keys])
-    options = [F.struct(*[F.lit(x) for x in v]) for v in values]
+        options = [literal_for(v[0], types[0]) for v in values]
+        return F.coalesce(F.col(keys[0]).isin(options), F.lit(False))
+    packed = F.struct(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+    options = [F.struct(*[literal_for(x, t).alias(f"_k{i}") for i, (x, t) in enumerate(zip(v, types))])
+               for v in values]
     return F.coalesce(packed.isin(options), F.lit(False))
 
 
@@ -64,10 +69,10 @@ def lookup_join(big: DataFrame, lookup: DataFrame, big_keys: Sequence[str],
     hot = [] if small else hot_keys(big, big_keys, max_hot_keys, min_rows)
     if not hot:
         return big.join(lookup, _on(big, lookup, big_keys, lookup_keys), how)
-    big_hot = big.where(_is_one_of(big_keys, hot))
-    big_cold = big.where(~_is_one_of(big_keys, hot))
+    big_hot = big.where(_is_one_of(big, big_keys, hot))
+    big_cold = big.where(~_is_one_of(big, big_keys, hot))
     # One lookup row per key and at most max_hot_keys keys: a bounded broadcast.
-    hot_lookup = F.broadcast(lookup.where(_is_one_of(lookup_keys, hot)))
+    hot_lookup = F.broadcast(lookup.where(_is_one_of(lookup, lookup_keys, hot)))
     joined_hot = big_hot.join(hot_lookup, _on(big_hot, hot_lookup, big_keys, lookup_keys), how)
     joined_cold = big_cold.join(lookup, _on(big_cold, lookup, big_keys, lookup_keys), how)
     return joined_hot.unionByName(joined_cold)

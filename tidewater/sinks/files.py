@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import valid_month
+from tidewater.functions.literals import literal_for
 
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?")
 
@@ -68,7 +69,7 @@ def balanced_layout(df: DataFrame, keys: list[str], tasks: int | None = None) ->
     for row in hot:
         match = None
         for k in keys:
-            e = F.col(k).eqNullSafe(F.lit(row[k]))
+            e = F.col(k).eqNullSafe(literal_for(row[k], df.schema[k].dataType))
             match = e if match is None else match & e
         split = F.when(match, F.lit(min(row["_split"], n))).otherwise(split)
     salt = F.pmod(F.xxhash64(*df.columns), split)
