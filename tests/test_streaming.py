@@ -118,3 +118,16 @@ def test_trip_stream_writes_each_row_once(spark):
     assert out.columns == ["VendorID", "passenger_count", "trip_distance", "PickupLocationId", "DropLocationId"]
     assert out.where(F.col("PickupLocationId") == "132").count() == 2
     assert out.count() == 2
+
+
+def test_group_replacement_handles_the_null_partition(spark):
+    from tidewater.streaming.merge import replace_groups
+
+    target = scratch() + "/t"
+    first = spark.createDataFrame([("a", None, 1), ("b", "202001", 2)], "g string, month_key string, v int")
+    replace_groups(first, target, ["g", "month_key"], "month_key")
+    second = spark.createDataFrame([("a", None, 5)], "g string, month_key string, v int")
+    replace_groups(second, target, ["g", "month_key"], "month_key")
+    got = sorted(((r.g, r.month_key, r.v) for r in spark.read.schema(
+        "g string, v int, month_key string").parquet(target).collect()), key=str)
+    assert got == sorted([("a", None, 5), ("b", "202001", 2)], key=str)

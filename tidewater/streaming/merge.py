@@ -37,7 +37,12 @@ def read_partitions(batch: DataFrame, target: str, schema: StructType, partition
     spark = batch.sparkSession
     if not values or not _exists(spark.read, target):
         return None
-    return spark.read.schema(schema).parquet(target).where(F.col(partition_col).isin(list(values)))
+    present = [v for v in values if v is not None]
+    cond = F.col(partition_col).isin(present) if present else F.lit(False)
+    if len(present) < len(values):
+        # The NULL partition (Spark's default partition folder) is touched too.
+        cond = cond | F.col(partition_col).isNull()
+    return spark.read.schema(schema).parquet(target).where(cond)
 
 
 def _touched(df: DataFrame, partition_col: str) -> list[object]:
