@@ -1,4 +1,4 @@
-"""Helpers that run reference SQL on DuckDB and compare results with Spark's, ignoring row order."""
+"""Helpers that run the jobs' SQL statements on DuckDB and compare results with Spark's, ignoring row order."""
 
 from __future__ import annotations
 

@@ -89,7 +89,7 @@ def dataset(request, data_root):
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_matches_reference_sql(spark, dataset, name):
+def test_matches_duckdb_statement(spark, dataset, name):
     folder, con = dataset
     job, sql = PAIRS[name]
     compare(job(spark, folder), con, sql)
