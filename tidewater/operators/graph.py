@@ -138,8 +138,8 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
                           F.col("minv").alias("l_minv"))
         cyc = _cut(cyc.join(look, cyc["ptr"] == look["l_id"]).select(
             "id", F.col("l_ptr").alias("ptr"), F.least("minv", "l_minv").alias("minv")))
-    sizes = cyc.groupBy("minv").agg(F.count(F.lit(1)).alias("cycle_len"))
-    member_rows = cyc.join(sizes, "minv").select(
+    sizes = cyc.groupBy(F.col("minv").alias("s_minv")).agg(F.count(F.lit(1)).alias("cycle_len"))
+    member_rows = lookup_join(cyc, sizes, ["minv"], ["s_minv"], rows=n).select(
         "id", F.lit(None).cast("bigint").alias("top"), F.lit(None).cast("bigint").alias("depth"),
         F.lit(False).alias("broken"), F.lit(None).cast("array<string>").alias("path"),
         F.lit("member").alias("kind"), F.lit(None).cast("bigint").alias("entry"),

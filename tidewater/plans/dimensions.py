@@ -255,8 +255,9 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
              .where(F.col("CustomerKey") != F.col("hub"))
              .select(F.col("CustomerKey").alias("src"), F.col("hub").alias("dst")))
     comp = connected_components(edges)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comp.join(sizes, "component").select(
+    sizes = comp.groupBy(F.col("component").alias("c_id")).agg(F.count(F.lit(1)).alias("cluster_size"))
+    # One cluster may hold a large share of the keys: its size is joined without a shuffle.
+    return lookup_join(comp, sizes, ["component"], ["c_id"]).select(
         F.col("vertex").alias("CustomerKey"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
