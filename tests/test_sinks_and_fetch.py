@@ -208,3 +208,13 @@ def test_fetched_pages_land_like_the_log(spark, root):
     a = normalized(cases.land_bodies(fetched).collect())
     b = normalized(cases.landed_records(log).collect())
     assert a == b and len(a) > 0
+
+
+def test_sql_form_of_the_monthly_aggregate_matches(spark, root):
+    fact = spark.read.parquet(f"{root}/fact_internet_sales.parquet")
+    cust = spark.read.parquet(f"{root}/customer_staging.parquet")
+    a = normalized(sales.monthly_file_sales(fact, cust, "202007").collect())
+    b = normalized(sales.monthly_file_sales_sql(spark, fact, cust, "202007").collect())
+    assert a == b and len(a) > 0
+    with pytest.raises(ValueError):
+        sales.monthly_file_sales_sql(spark, fact, cust, "202007; DROP TABLE x")

@@ -37,7 +37,7 @@ from tidewater.operators.filters import keep_at_least_rounded, keep_codes, keep_
 from tidewater.session import checkpoint_root, fresh_dir
 from tidewater.sinks.files import complete_folders, replace_partitions, write_month, write_parquet
 from tidewater.sinks.jdbc import conform_schema, write_jdbc_append
-from tidewater.sources.files import read_table
+from tidewater.sources.files import read_table, sql_over_views
 
 _TABLE_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?")
 FACT = "fact_internet_sales"
@@ -133,6 +133,35 @@ def monthly_file_sales(fact: DataFrame, customer: DataFrame, month: str) -> Data
     return customer_attribute_sales(rows, customer, income_min=MIN_INCOME, genders=FILTER_GENDERS)
 
 
+# The monthly file aggregate as Spark SQL over named views; the month is a bound parameter.
+MONTHLY_FILE_SALES_SPARK_SQL = """
+SELECT month_key, FirstName AS first_name, LastName AS last_name, full_name,
+       EmailAddress AS email_address,
+       CASE WHEN upper(Gender) = 'M' THEN 'Male' WHEN upper(Gender) = 'F' THEN 'Female'
+            ELSE 'Undefined' END AS gender,
+       CASE WHEN MaritalStatus = 'S' THEN 'Single' WHEN MaritalStatus = 'M' THEN 'Married'
+            ELSE 'Undefined' END AS marital_status,
+       CAST(sum(part_sales) AS DECIMAL(29,4)) AS total_sales
+FROM (SELECT substr(CAST(OrderDateKey AS STRING), 1, 6) AS month_key, CustomerKey,
+             sum(SalesAmount) AS part_sales
+      FROM fact_rows WHERE LoadMonth = :month GROUP BY 1, 2) f
+JOIN (SELECT CustomerKey, FirstName, LastName, EmailAddress, Gender, MaritalStatus,
+             concat(FirstName, ' ', MiddleName, ' ', LastName) AS full_name
+      FROM customer_rows
+      WHERE round(YearlyIncome, 0) >= :min_income AND Gender IN ('M', 'F')) c
+  ON f.CustomerKey = c.CustomerKey
+GROUP BY month_key, FirstName, LastName, full_name, EmailAddress, Gender, MaritalStatus
+"""
+
+
+def monthly_file_sales_sql(spark: SparkSession, fact: DataFrame, customer: DataFrame,
+                           month: str) -> DataFrame:
+    """:func:`monthly_file_sales` written as SQL over temporary views, for SQL-first teams."""
+    return sql_over_views(spark, MONTHLY_FILE_SALES_SPARK_SQL,
+                          {"fact_rows": fact, "customer_rows": customer},
+                          {"month": int(valid_month(month)), "min_income": MIN_INCOME})
+
+
 def order_month_sales(fact: DataFrame, customer: DataFrame, month: str) -> DataFrame:
     """Sales of one order month per customer attribute group, with no customer filter.
 
