@@ -218,3 +218,18 @@ def test_sql_form_of_the_monthly_aggregate_matches(spark, root):
     assert a == b and len(a) > 0
     with pytest.raises(ValueError):
         sales.monthly_file_sales_sql(spark, fact, cust, "202007; DROP TABLE x")
+
+
+def test_grouped_totals_equal_joined_totals(spark, root):
+    from pyspark.sql import functions as F
+
+    from tidewater.plans import trips
+
+    fact = spark.read.parquet(f"{root}/fact_internet_sales.parquet")
+    cust = spark.read.parquet(f"{root}/customer_staging.parquet")
+    grouped = sales.customer_attribute_sales(fact, cust).agg(F.sum("total_sales")).first()[0]
+    joined = fact.join(cust, "CustomerKey").agg(F.sum("SalesAmount")).first()[0]
+    assert grouped == joined
+    funnel = [r.rows for r in trips.funnel(spark.read.parquet(f"{root}/taxi_trips_raw.parquet"))
+              .orderBy("step_no").collect()]
+    assert funnel == sorted(funnel, reverse=True)
