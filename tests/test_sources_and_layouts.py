@@ -100,3 +100,9 @@ def test_csv_export_formats_dates(spark):
     assert lines == ["k,d", "1,2020/07/04"]
     back = scan_csv(spark, folder)
     assert [tuple(r) for r in back.collect()] == [("1", "2020/07/04")]
+
+
+def test_varchar_declarations_for_created_tables():
+    from tidewater.sinks.jdbc import varchar_columns
+
+    assert varchar_columns({"Gender": 10, "Title": 500}) == "Gender VARCHAR(10), Title VARCHAR(500)"

@@ -110,7 +110,8 @@ def dim_product(staged: DataFrame) -> DataFrame:
 def load_dimension(spark: SparkSession, dim: DataFrame, staging_table: str | None,
                    jdbc_url: str | None = None, warehouse_table: str | None = None,
                    jdbc_properties: Mapping[str, str] | None = None,
-                   location: str | None = None) -> DataFrame:
+                   location: str | None = None,
+                   text_limits: Mapping[str, int] | None = None) -> DataFrame:
     """Materialise ``dim`` as a catalog table (if named) and reload the warehouse table.
 
     The catalog table is dropped and recreated; the warehouse table is truncated and
@@ -119,7 +120,8 @@ def load_dimension(spark: SparkSession, dim: DataFrame, staging_table: str | Non
     """
     loaded = replace_table(spark, dim, staging_table, location) if staging_table else dim
     if jdbc_url and warehouse_table:
-        write_jdbc_overwrite(loaded, jdbc_url, warehouse_table, jdbc_properties)
+        write_jdbc_overwrite(loaded, jdbc_url, warehouse_table, jdbc_properties,
+                             text_limits=text_limits)
     return loaded
 
 
@@ -127,7 +129,8 @@ def dim_customer_load(spark: SparkSession, root: str, table: str = "dim_customer
                       jdbc_url: str | None = None) -> DataFrame:
     """Customer dimension load: derive, replace the catalog table, reload DimCustomer."""
     return load_dimension(spark, dim_customer(read_table(spark, root, "customer_staging")),
-                          table, jdbc_url, "DimCustomer", location=fresh_dir(spark, table))
+                          table, jdbc_url, "DimCustomer", location=fresh_dir(spark, table),
+                          text_limits=CUSTOMER_TEXT_LIMITS)
 
 
 def require_lengths(df: DataFrame, key: str, limits: Mapping[str, int]) -> DataFrame:
@@ -144,7 +147,8 @@ def dim_employee_load(spark: SparkSession, root: str, table: str = "dim_employee
     """Employee dimension load: derive, check the flags fit, replace the catalog table, reload."""
     dim = require_lengths(dim_employee(read_table(spark, root, "employee_staging")), "EmployeeKey",
                           EMPLOYEE_FLAG_LIMITS)
-    return load_dimension(spark, dim, table, jdbc_url, "DimEmployee", location=fresh_dir(spark, table))
+    return load_dimension(spark, dim, table, jdbc_url, "DimEmployee", location=fresh_dir(spark, table),
+                          text_limits=EMPLOYEE_FLAG_LIMITS)
 
 
 def dim_account_load(spark: SparkSession, root: str, jdbc_url: str | None = None) -> DataFrame:

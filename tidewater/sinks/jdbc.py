@@ -19,13 +19,25 @@ def _writer(df: DataFrame, num_partitions: int | None, batch_size: int):
     return out.write.option("batchsize", str(batch_size))
 
 
+def varchar_columns(limits: Mapping[str, int]) -> str:
+    """``createTableColumnTypes`` text declaring each limited column as ``VARCHAR(n)``."""
+    return ", ".join(f"{name} VARCHAR({n})" for name, n in limits.items())
+
+
 def write_jdbc_overwrite(df: DataFrame, url: str, table: str,
                          properties: Mapping[str, str] | None = None,
                          truncate: bool = True, num_partitions: int | None = 8,
-                         batch_size: int = 10000) -> None:
-    """Fully reload a warehouse table; ``truncate`` keeps the target's column definitions."""
-    (_writer(df, num_partitions, batch_size).option("truncate", str(truncate).lower())
-        .jdbc(url, table, mode="overwrite", properties=dict(properties or {})))
+                         batch_size: int = 10000,
+                         text_limits: Mapping[str, int] | None = None) -> None:
+    """Fully reload a warehouse table; ``truncate`` keeps the target's column definitions.
+
+    ``text_limits`` declares text columns as ``VARCHAR(n)`` when the table has to be
+    created; an existing table keeps its own definitions.
+    """
+    writer = _writer(df, num_partitions, batch_size).option("truncate", str(truncate).lower())
+    if text_limits:
+        writer = writer.option("createTableColumnTypes", varchar_columns(text_limits))
+    writer.jdbc(url, table, mode="overwrite", properties=dict(properties or {}))
 
 
 def write_jdbc_append(df: DataFrame, url: str, table: str,
