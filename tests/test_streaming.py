@@ -131,3 +131,21 @@ def test_group_replacement_handles_the_null_partition(spark):
     got = sorted(((r.g, r.month_key, r.v) for r in spark.read.schema(
         "g string, v int, month_key string").parquet(target).collect()), key=str)
     assert got == sorted([("a", None, 5), ("b", "202001", 2)], key=str)
+
+
+def test_merges_are_idempotent_under_a_replayed_batch(spark):
+    from tidewater.streaming.merge import replace_groups, upsert_latest
+
+    target = scratch() + "/t"
+    batch = spark.createDataFrame([line("X", 1, 3, "4", 5), line("X", 1, 3, "6", 9), line("Y", 2, 40, "1", 9)],
+                                  SCHEMA).withColumn("order_month", F.substring(F.col("OrderDateKey").cast("string"), 1, 6))
+    for _ in range(2):
+        upsert_latest(batch, target, ["SalesOrderNumber", "SalesOrderLineNumber"], [F.col("LoadedAt").desc()],
+                      "order_month")
+    got = normalized(spark.read.schema(batch.schema).parquet(target).select("SalesOrderNumber", "SalesAmount").collect())
+    assert got == normalized([("X", Decimal("6")), ("Y", Decimal("1"))])
+    groups = scratch() + "/g"
+    rows = spark.createDataFrame([("a", "202001", 1), ("b", "202001", 2)], "g string, month_key string, v int")
+    for _ in range(2):
+        replace_groups(rows, groups, ["g", "month_key"], "month_key")
+    assert spark.read.parquet(groups).count() == 2
