@@ -106,3 +106,15 @@ def test_varchar_declarations_for_created_tables():
     from tidewater.sinks.jdbc import varchar_columns
 
     assert varchar_columns({"Gender": 10, "Title": 500}) == "Gender VARCHAR(10), Title VARCHAR(500)"
+
+
+def test_group_sum_and_row_count(spark):
+    from decimal import Decimal
+
+    from tidewater.operators.aggregates import count_rows, group_sum
+
+    df = spark.createDataFrame([("a", Decimal("1.5")), ("a", None), (None, Decimal("2")), ("b", None)],
+                               "k string, v decimal(19,4)")
+    got = {r.k: r.total for r in group_sum(df, ["k"], "v").collect()}
+    assert got == {"a": Decimal("1.5000"), None: Decimal("2.0000"), "b": None}
+    assert count_rows(df).first().rows == 4
