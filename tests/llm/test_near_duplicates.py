@@ -41,6 +41,7 @@ def edited(text, n, pick):
 
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 16)  # so that small groups are split, too
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIGNATURES", 24)
     pick = random.Random(2)
     base = [words(k, 80) for k in range(12)]
     texts = [edited(base[k % 12], pick.choice([0, 1, 2, 3, 4, 8]), pick) for k in range(360)]

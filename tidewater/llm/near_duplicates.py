@@ -9,7 +9,7 @@ it has fewer. Texts are linked when the sets' intersection makes up at least
 2. Classes that agree on all minima of a band share a bucket. At 85 % likeness a pair
    misses every bucket with a chance of 4e-7.
 3. Within a bucket, signatures are verified: a text stays if its minima agree with another
-   one's about as often as those of linked texts do.
+   one's about as often as those of linked texts do, in this band for the first time.
 4. Links between these are confirmed on the full sets. As only connectedness counts,
    texts already in the bucket's largest group needn't be compared with each other, so a
    bucket of near copies costs little more than one comparison each. A large bucket is
@@ -31,8 +31,11 @@ from tidewater.llm.words import chunks, mix, text_bytes, word_hashes
 from tidewater.llm.workspace import Workspace
 
 BANDS, ROWS = 20, 4
-#: Texts of a block. A task holds the sets of two blocks at most.
-BLOCK_TEXTS = 256
+#: Texts of a block when signatures are compared, and when sets are. A task holds two blocks at most.
+BLOCK_SIGNATURES, BLOCK_TEXTS = 4096, 256
+#: Size of the filter that tells which texts are read again; 8 MB at any number of texts.
+FILTER_BITS = 1 << 26
+_BAND_SHIFT = 58
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 _FACTORS = (_SEEDS[::2] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _TERMS = (_SEEDS[1::2] >> np.uint64(32)).astype(np.uint32)
@@ -93,11 +96,37 @@ def signatures(documents: DataFrame, shingle_words: int) -> DataFrame:
         signed, "doc_id bigint, text_hash bigint, n bigint, a bigint, b bigint, minima binary")
 
 
-def shingle_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id``, the set's sums ``a`` and ``b``, and the ``shingles`` as sorted 64-bit integers."""
+def _filter_bits(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes = mix(ids.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64))
+    return tuple(((hashes >> np.uint64(shift)) % np.uint64(FILTER_BITS)).astype(np.int64) for shift in (0, 32))
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A Bloom filter of ``doc_id``: each id sets two bits. Where it is full, more texts pass than need be."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(FILTER_BITS, bool)
+        for batch in batches:
+            for at in _filter_bits(batch.column(0)):
+                bits[at] = True
+        packed = np.packbits(bits).view(np.int64)
+        used = np.flatnonzero(packed)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(packed[used])], names=["word", "bits"])
+
+    rows = ids.select("doc_id").mapInArrow(words, "word bigint, bits bigint").groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
+    packed = np.zeros(FILTER_BITS // 64, np.int64)
+    packed[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return packed.view(np.uint8)
+
+
+def shingle_sets(documents: DataFrame, shingle_words: int, wanted: DataFrame) -> DataFrame:
+    """``doc_id``, the set's sums ``a`` and ``b``, and the ``shingles`` as sorted 64-bit integers, for all ``wanted`` ids and few others."""
+    bits = documents.sparkSession.sparkContext.broadcast(id_filter(wanted))
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            passed = np.logical_and(*((bits.value[at >> 3] >> (7 - (at & 7))) & 1 for at in _filter_bits(batch.column(0))))
+            batch = batch.filter(pa.array(passed))
             for first, last, data, offsets in chunks(*text_bytes(batch.column(1))):
                 sets, counts = shingles(data, offsets, shingle_words)
                 full = np.flatnonzero(counts)
@@ -146,24 +175,39 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[tup
         yield key, [row[3:] for row in group]
 
 
+def in_blocks(members: DataFrame, size: int) -> DataFrame:
+    """Split the members of each ``key`` into blocks of about ``size``, and give each pair of blocks, ``i`` and ``j``, its members."""
+    blocks = members.groupBy("key").agg(F.ceil(F.count("*") / size).alias("blocks")).where("blocks > 1")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    return (members.join(blocks, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "a", "b"))
+
+
 def likely_members(members: DataFrame, percent: int) -> DataFrame:
-    """The members whose minima agree with those of another one in the same (``key``, ``i``, ``j``) about as often as a link's would.
+    """The members of each bucket ``key`` that are likely linked with another one by their ``minima``, and share no earlier band with it.
 
-    The bar is 25 % below ``percent``, which a link misses with a chance below 1e-6.
+    The bar for agreeing minima is 25 % below ``percent``, which a link misses with a
+    chance below 1e-6.
     """
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, rows in _blocks(batches):
+        for (key, _, _), rows in _blocks(batches):
             minima = np.frombuffer(b"".join(r[3] for r in rows), np.uint32).reshape(len(rows), -1)
-            least = (percent - 25) * minima.shape[1] / 100
-            kept = [r[:3] for r, own in zip(rows, minima) if np.count_nonzero((minima == own).sum(axis=1) >= least) > 1]
+            least, kept = (percent - 25) * minima.shape[1] / 100, []
+            for x, own in enumerate(minima):
+                equal = minima == own
+                equal[x] = False
+                equal = equal[np.count_nonzero(equal, axis=1) >= least]
+                if (equal.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == key >> _BAND_SHIFT).any():
+                    kept.append(rows[x][:3])
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array([k] * len(kept), pa.int64()) for k in key), *(pa.array([r[c] for r in kept], pa.int64()) for c in range(3))],
-                names=["key", "i", "j", "doc_id", "a", "b"])
+                [pa.array([key] * len(kept), pa.int64()), *(pa.array([r[c] for r in kept], pa.int64()) for c in range(3))],
+                names=["key", "doc_id", "a", "b"])
 
     dealt = members.select("key", "i", "j", "doc_id", "a", "b", "minima").repartition("key", "i", "j")
     return dealt.sortWithinPartitions("key", "i", "j").mapInArrow(
-        verified, "key bigint, i bigint, j bigint, doc_id bigint, a bigint, b bigint")
+        verified, "key bigint, doc_id bigint, a bigint, b bigint").distinct()
 
 
 def confirmed_links(members: DataFrame, percent: int) -> DataFrame:
@@ -221,18 +265,18 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     full = signed.where("n > 0 and doc_id is not null")
     classes = space.keep(full.groupBy("n", "a", "b").agg(F.min(F.struct("doc_id", "minima")).alias("first"))
                          .select("n", "a", "b", "first.*"))
-    bands = [F.xxhash64(F.lit(k), F.substring("minima", 4 * ROWS * k + 1, 4 * ROWS)) for k in range(BANDS)]
-    buckets = classes.select("doc_id", "a", "b", "minima", F.explode(F.array(*bands)).alias("key"))
+    # The band's number comes first in a bucket's key.
+    bands = [F.lit(k << _BAND_SHIFT) + F.shiftrightunsigned(F.xxhash64(F.substring("minima", 4 * ROWS * k + 1, 4 * ROWS)), 64 - _BAND_SHIFT)
+             for k in range(BANDS)]
+    buckets = classes.select("doc_id", "a", "b", F.explode(F.array(*bands)).alias("key"))
     shared = (buckets.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id", "a", "b")).alias("who"))
               .where("size > 1").groupBy("size", "who").agg(F.min("key").alias("key")))  # the same members are compared once
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    paired = (buckets.join(shared.select("key", F.ceil(F.col("size") / BLOCK_TEXTS).alias("blocks")), "key")
-              .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}))
-    members = space.keep(likely_members(paired, percent))
-    wanted = members.select("doc_id", "a", "b").distinct()
-    texts = documents.select("doc_id", "text").join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    links = confirmed_links(members.join(shingle_sets(texts, shingle_words), ["doc_id", "a", "b"]), percent)
+    # Minima are joined on only here, as most texts share no bucket.
+    candidates = in_blocks(buckets.join(shared.select("key"), "key"), BLOCK_SIGNATURES)
+    signed_candidates = candidates.join(classes.select("doc_id", "a", "b", "minima"), ["doc_id", "a", "b"])
+    members = space.keep(likely_members(signed_candidates, percent))
+    sets = shingle_sets(documents, shingle_words, members)
+    links = confirmed_links(in_blocks(members, BLOCK_TEXTS).join(sets, ["doc_id", "a", "b"]), percent)
     roots = components(links, space)
     labels = (classes.join(roots, F.col("doc_id") == F.col("node"), "left")
               .select("n", "a", "b", F.coalesce("root", "doc_id").alias("component_id")))
