@@ -228,8 +228,10 @@ def train_field(documents: DataFrame) -> SemiMarkovField:
             found = sorted({m.group() for text in batch.column(0).to_pylist() for m in _RUN.finditer(text) if len(m.group()) < 200})
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["run"])
 
-    sample = documents.where(F.length("text") < 20_000).select("text", F.xxhash64("doc_id", "text").alias("order"))
-    sample = sample.orderBy("order").limit(TRAINING_DOCUMENTS).select("text")
+    short = documents.where(F.length("text") < 20_000).select("text", F.xxhash64("doc_id", "text").alias("order"))
+    # Only hashes are ordered, so that no task gathers the texts.
+    last = short.select("order").orderBy("order").limit(TRAINING_DOCUMENTS).agg(F.max("order")).first()[0]
+    sample = short.where(F.col("order") <= F.lit(last)).select("text")
     texts = [r["run"] for r in sample.mapInArrow(lines, "run string").distinct()
              .orderBy(F.xxhash64("run"), "run").limit(TRAINING_RUNS).collect()]
     return fit([example for text in texts for example in labelled(text)])
