@@ -208,3 +208,13 @@ def test_positive_filter_with_whole_unit_truncation(spark, ansi):
     df = one_col(spark, ["0", "0.5", "1.5", "x", "-2", None])
     assert sorted(r.v for r in keep_positive(df, ["v"]).collect()) == ["0.5", "1.5"]
     assert [r.v for r in keep_positive(df, ["v"], truncate=True).collect()] == ["1.5"]
+
+
+def test_line_feeds_and_numbers_out_of_range_are_not_read(spark, ansi):
+    from tidewater.functions.dates import parse_local_timestamp, strict_date, strict_day_first_date
+    from tidewater.functions.numbers import finite_number
+
+    row = spark.range(1).select(
+        strict_date(F.lit("05/07/2020\n")), strict_day_first_date(F.lit("05/07/2020\n")),
+        parse_local_timestamp(F.lit("2020-05-07 01:02:03\n")), finite_number(F.lit("9" * 400))).first()
+    assert list(row) == [None] * 4

@@ -11,7 +11,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_MDY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+STRICT_MDY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -63,7 +63,7 @@ def strict_date(col: Column | str) -> Column:
     mode too, and no time zone is involved.
     """
     c = _c(col)
-    month, day, year = (F.regexp_extract(c, r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", i).try_cast("int")
+    month, day, year = (F.regexp_extract(c, r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z", i).try_cast("int")
                         for i in (1, 2, 3))
     zero = F.lit(0)
     return F.when(c.rlike(STRICT_MDY_PATTERN),
@@ -73,7 +73,7 @@ def strict_date(col: Column | str) -> Column:
 def strict_day_first_date(col: Column | str) -> Column:
     """Date read strictly as ``dd/MM/yyyy`` (two-digit day and month, four-digit year), else NULL."""
     c = _c(col)
-    day, month, year = (F.regexp_extract(c, r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", i).try_cast("int")
+    day, month, year = (F.regexp_extract(c, r"^([0-9]{2})/([0-9]{2})/([0-9]{4})\z", i).try_cast("int")
                         for i in (1, 2, 3))
     zero = F.lit(0)
     return F.when(c.rlike(STRICT_MDY_PATTERN),
@@ -90,7 +90,7 @@ def format_date_key(ts: Column | str) -> Column:
     return F.date_format(_c(ts), "yyyyMMdd")
 
 
-LOCAL_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+LOCAL_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def parse_local_timestamp(col: Column | str) -> Column:

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign, digits, and optionally a dot followed by more digits.
-INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
+INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
 # A finite decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -29,7 +29,8 @@ def lenient_int(col: Column | str) -> Column:
 def finite_number(col: Column | str) -> Column:
     """Trimmed text read as a double when it is a finite decimal number, else NULL.
 
-    '0.5' and ' 2 ' parse; '', 'x', '1e3', 'NaN' and NULL do not.
+    '0.5' and ' 2 ' parse; '', 'x', '1e3', 'NaN', numbers beyond a double's range and NULL do not.
     """
     t = F.trim(_c(col))
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    number = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number)
