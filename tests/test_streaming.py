@@ -149,3 +149,15 @@ def test_merges_are_idempotent_under_a_replayed_batch(spark):
     for _ in range(2):
         replace_groups(rows, groups, ["g", "month_key"], "month_key")
     assert spark.read.parquet(groups).count() == 2
+
+
+def test_a_correction_can_move_the_only_line_of_a_month(spark):
+    from tidewater.streaming.merge import upsert_latest
+
+    target = scratch() + "/t"
+    for n, day, amount, loaded in ((1, 3, "4", 5), (1, 40, "6", 9)):
+        batch = spark.createDataFrame([line("X", n, day, amount, loaded)], SCHEMA).withColumn("part", F.lit(day))
+        for _ in range(2):
+            upsert_latest(batch, target, ["SalesOrderNumber", "SalesOrderLineNumber"], [F.col("LoadedAt").desc()], "part")
+    got = spark.read.schema(batch.schema).parquet(target).select("part", "SalesAmount").collect()
+    assert [(r.part, int(r.SalesAmount)) for r in got] == [(40, 6)]

@@ -72,6 +72,10 @@ def upsert_latest(batch: DataFrame, target: str, keys: Sequence[str], order: Seq
     combined = newest if existing is None else existing.unionByName(newest)
     merged = latest_per_key(combined, keys, order).checkpoint(eager=True)
     replace_partitions(merged, target, partition_col)
+    # A partition whose last row has moved away isn't among the rows written, so it is emptied apart.
+    for value in parts - set(_touched(merged, partition_col)):
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+        merged.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{partition_col}={folder}")
 
 
 def replace_groups(batch: DataFrame, target: str, group_cols: Sequence[str],
