@@ -233,3 +233,20 @@ def test_grouped_totals_equal_joined_totals(spark, root):
     funnel = [r.rows for r in trips.funnel(spark.read.parquet(f"{root}/taxi_trips_raw.parquet"))
               .orderBy("step_no").collect()]
     assert funnel == sorted(funnel, reverse=True)
+
+
+def test_all_recorded_attempts_are_replayed(spark):
+    # Made-up log: five failures, then a page.
+    log = spark.createDataFrame([("u", k, k, 200 if k == 6 else 503, f"b{k}") for k in range(1, 7)],
+                                "url string, requested_at int, response_id int, status int, body string")
+    got = fetch_pages(recorded_attempts(log), recorded_col="recorded").collect()
+    assert [tuple(r) for r in got] == [("u", 200, "b6", 6)]
+
+
+def test_only_objects_with_a_record_array_are_envelopes(spark):
+    # Made-up response bodies.
+    bodies = {'{"raw_data":[]}': True, '\n {"raw_data":[{"notes":"}"}]}\n': True, '{"raw_data":"[1]"}': False,
+              '{"raw_data":[]} more': False, '[{"raw_data":[]}]': False, "": False, '{"raw_data":null}': False, "<html>": False}
+    table = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = {r.body: r.ok for r in table.select("body", cases.accepted(F.lit(200), F.col("body")).alias("ok")).collect()}
+    assert got == bodies

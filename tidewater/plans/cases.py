@@ -194,9 +194,9 @@ def approx_distinct_patients_by_state(spark: SparkSession, root: str) -> DataFra
 
 def _is_envelope(body: Column) -> Column:
     """True when ``body`` is a JSON object whose ``raw_data`` is an array."""
-    raw = F.get_json_object(body, "$.raw_data")
-    return (F.ltrim(body).startswith("{") & F.ltrim(raw).startswith("[")
-            & F.json_array_length(raw).isNotNull())
+    records = F.try_variant_get(F.try_parse_json(body), "$.raw_data", "array<variant>")
+    # The parser takes text after the object, so the end is tested apart.
+    return records.isNotNull() & body.rlike(r"(?s)\A\s*\{.*\}\s*\z")
 
 
 def final_responses(responses: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def _fetcher(get: Callable[[str, float], tuple[int, str]], url_col: str, recorde
             replay = pdf[recorded_col] if recorded_col else None
             for i, url in enumerate(pdf[url_col]):
                 recorded = list(replay.iloc[i]) if replay is not None and replay.iloc[i] is not None else None
-                limit = min(max_attempts, len(recorded)) if recorded is not None else max_attempts
+                limit = len(recorded) if recorded is not None else max_attempts
                 status, body, attempt = None, None, 0
                 while attempt < limit:
                     if recorded is not None:
@@ -71,24 +71,21 @@ def fetch_pages(urls: DataFrame, url_col: str = "url",
                 get: Callable[[str, float], tuple[int, str]] = http_get,
                 recorded_col: str | None = None, parallelism: int = 8, max_attempts: int = 4,
                 backoff_seconds: float = 0.5, timeout: float = 30.0) -> DataFrame:
-    """Fetch every URL once (with retries) on the executors: ``url, status, body, attempts``."""
+    """Fetch every URL once (with retries) on the executors: ``url, status, body, attempts``.
+
+    ``recorded_col`` replays recorded responses instead, however many there are; ``max_attempts``
+    limits live requests only.
+    """
     cols = [url_col] + ([recorded_col] if recorded_col else [])
     spread = urls.select(*cols).repartition(parallelism, url_col)
     fn = _fetcher(get, url_col, recorded_col, max_attempts, backoff_seconds, timeout)
     return spread.mapInPandas(fn, FETCH_SCHEMA)
 
 
-def recorded_attempts(log: DataFrame, max_attempts: int = 4) -> DataFrame:
-    """Per URL of a fetch log, its last ``max_attempts`` responses in request order.
-
-    The window keeps at most ``max_attempts`` rows per URL before they are gathered,
-    so a URL with a very long log never builds a large array.
-    """
-    w = Window.partitionBy("url").orderBy(F.col("requested_at").desc(), F.col("response_id").desc())
-    last = log.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= max_attempts)
-    ordered = F.array_sort(F.collect_list(F.struct(
-        F.col("requested_at"), F.col("response_id"), F.col("status"), F.col("body"))))
-    return last.groupBy("url").agg(ordered.alias("_log")).select(
+def recorded_attempts(log: DataFrame) -> DataFrame:
+    """Per URL of a fetch log, all its responses in request order."""
+    ordered = F.array_sort(F.collect_list(F.struct("requested_at", "response_id", "status", "body")))
+    return log.groupBy("url").agg(ordered.alias("_log")).select(
         "url", F.transform("_log", lambda r: F.struct(r["status"].alias("status"),
                                                        r["body"].alias("body"))).alias("recorded"))
 
