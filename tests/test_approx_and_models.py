@@ -40,8 +40,7 @@ def test_distinct_customers_per_month(spark, root):
 def test_sketch_path_for_large_groups(spark):
     df = spark.range(0, 50000).select((F.col("id") % 2).alias("g"), F.col("id").alias("v"))
     small = spark.range(0, 50).select(F.lit(9).alias("g"), F.col("id").alias("v"))
-    got = {r.g: r.estimate for r in approx_distinct(df.unionByName(small), ["g"], "v",
-                                                    exact_below=100).collect()}
+    got = {r.g: r.estimate for r in approx_distinct(df.unionByName(small), ["g"], "v").collect()}
     assert got[9] == 50
     for g in (0, 1):
         assert abs(got[g] - 25000) <= 0.05 * 25000
