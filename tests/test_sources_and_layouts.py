@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tidewater.plans.cases import RECORD_FIELDS, read_case_dumps, records
-from tidewater.sinks.files import balanced_layout, write_parquet_partitioned
+from tidewater.sinks.files import write_parquet_partitioned
 from tidewater.sinks.jdbc import conform_schema
 from tidewater.sources.files import scan_csv, scan_month, sql_over_views
 
@@ -73,19 +73,11 @@ def test_salted_layout_bounds_files_per_key(spark):
         assert 1 <= len(glob.glob(f"{d}/*.parquet")) <= 2
 
 
-def test_balanced_layout_splits_only_hot_keys(spark):
+def test_small_values_get_one_file_each(spark):
     folder = scratch()
-    hot = spark.range(0, 40000).select(F.lit(0).alias("k"), "id")
-    cold = spark.range(0, 400).select((F.col("id") % 40 + 1).alias("k"), "id")
-    df = hot.unionByName(cold)
-    laid = balanced_layout(df, ["k"], tasks=8)
-    per_task = laid.groupBy(F.spark_partition_id().alias("p")).agg(
-        F.count_if(F.col("k") == 0).alias("hot_rows")).collect()
-    assert sum(1 for r in per_task if r.hot_rows > 0) >= 4
+    df = spark.range(0, 4000).select((F.col("id") % 40).alias("k"), "id").repartition(6)
     write_parquet_partitioned(df, folder, "k")
-    assert len(glob.glob(f"{folder}/k=0/*.parquet")) >= 4
-    assert all(len(glob.glob(f"{d}/*.parquet")) == 1 for d in glob.glob(f"{folder}/k=*")
-               if not d.endswith("k=0"))
+    assert [len(glob.glob(f"{d}/*.parquet")) for d in glob.glob(f"{folder}/k=*")] == [1] * 40
 
 
 def test_csv_export_formats_dates(spark):

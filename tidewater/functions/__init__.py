@@ -23,7 +23,6 @@ from tidewater.functions.dates import (
     strict_day_first_date,
     valid_month,
 )
-from tidewater.functions.literals import literal_for
 from tidewater.functions.numbers import finite_number, lenient_int
 from tidewater.functions.text import full_name, normalized_email
 
@@ -36,7 +35,6 @@ __all__ = [
     "format_date_key",
     "full_name",
     "lenient_int",
-    "literal_for",
     "month_key",
     "month_key_prefix_filter",
     "normalized_email",

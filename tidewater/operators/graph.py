@@ -14,7 +14,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import lookup_join
 from tidewater.session import checkpoint_root
 
 
@@ -47,8 +46,7 @@ def _double(state: DataFrame, rounds: int, carry_path: bool, cap: int | None = N
         if carry_path:
             look_cols.append(F.col("seg").alias("l_seg"))
         look = state.select(*look_cols)
-        # Late rounds point most nodes at a few tops: the join splits such hot pointers.
-        moved = lookup_join(active, look, ["ptr"], ["l_id"], rows=n_active)
+        moved = active.join(look, F.col("ptr") == F.col("l_id"))
         cols = [F.col("id"), F.col("l_ptr").alias("ptr"),
                 (F.col("steps") + F.col("l_steps")).alias("steps"),
                 F.col("l_done").alias("done"), F.col("l_broken").alias("broken")]
@@ -82,8 +80,8 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
     base = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"),
                         lab.alias("label"))
     ids = base.select(F.col("id").alias("pid"))
-    n_nodes = base.count()
-    linked = lookup_join(base, ids, ["parent"], ["pid"], "left", rows=n_nodes)
+    n = base.count()
+    linked = base.join(ids, F.col("parent") == F.col("pid"), "left")
     terminal = F.col("parent").isNull() | F.col("pid").isNull()
     first = _cut(linked.select(
         "id", "parent", "label",
@@ -91,7 +89,6 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
         F.when(terminal, F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("steps"),
         terminal.alias("done"),
         (F.col("parent").isNotNull() & F.col("pid").isNull()).alias("broken")))
-    n = n_nodes
     rounds = _rounds(n)
 
     # Optimistic pass: doubling with paths. Without cycles it resolves every node.
@@ -112,7 +109,7 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
     # Phase 2: chains with paths; cycle nodes are left out and act as chain ends.
     mem_ids = members.select(F.col("id").alias("mid"))
     nonmem = first.join(mem_ids, first["id"] == mem_ids["mid"], "left_anti")
-    parent_is_member = lookup_join(nonmem, mem_ids, ["parent"], ["mid"], "left", rows=n)
+    parent_is_member = nonmem.join(mem_ids, F.col("parent") == F.col("mid"), "left")
     enters = F.col("mid").isNotNull()
     start = parent_is_member.select(
         "id",
@@ -124,7 +121,7 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
         F.when(enters, F.col("parent")).alias("entry_at_top"))
     phase2 = _double(start.select("id", "ptr", "steps", "done", "broken", "seg"), rounds, True, cap=n)
     tops = start.select(F.col("id").alias("t_id"), F.col("entry_at_top"))
-    resolved = lookup_join(phase2, tops, ["ptr"], ["t_id"], "left", rows=n)
+    resolved = phase2.join(tops, F.col("ptr") == F.col("t_id"), "left")
     chains = resolved.select(
         "id", F.col("ptr").alias("top"), F.col("steps").alias("depth"), "broken",
         F.col("seg").alias("path"), F.col("entry_at_top").alias("entry"),
@@ -139,14 +136,14 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
         cyc = _cut(cyc.join(look, cyc["ptr"] == look["l_id"]).select(
             "id", F.col("l_ptr").alias("ptr"), F.least("minv", "l_minv").alias("minv")))
     sizes = cyc.groupBy(F.col("minv").alias("s_minv")).agg(F.count(F.lit(1)).alias("cycle_len"))
-    member_rows = lookup_join(cyc, sizes, ["minv"], ["s_minv"], rows=n).select(
+    member_rows = cyc.join(sizes, F.col("minv") == F.col("s_minv")).select(
         "id", F.lit(None).cast("bigint").alias("top"), F.lit(None).cast("bigint").alias("depth"),
         F.lit(False).alias("broken"), F.lit(None).cast("array<string>").alias("path"),
         F.lit("member").alias("kind"), F.lit(None).cast("bigint").alias("entry"),
         F.col("minv").alias("cycle_id"), "cycle_len")
     cyc_of = member_rows.select(F.col("id").alias("e_id"), F.col("cycle_id").alias("e_cycle"),
                                 F.col("cycle_len").alias("e_len"))
-    with_cycle = lookup_join(chains, cyc_of, ["entry"], ["e_id"], "left", rows=n).select(
+    with_cycle = chains.join(cyc_of, F.col("entry") == F.col("e_id"), "left").select(
         "id", "top", "depth", "broken", "path", "kind", "entry",
         F.col("e_cycle").alias("cycle_id"), F.col("e_len").alias("cycle_len"))
     out = with_cycle.unionByName(member_rows)
@@ -192,8 +189,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
              .where(F.col("a") != F.col("b")).distinct()
     e = _cut(e)
     for _ in range(max_rounds):
-        n_edges = e.count()
-        e = _cut(_small_star(_large_star(e, n_edges), n_edges))
+        e = _cut(_small_star(_large_star(e)))
         # Converged when the edges form disjoint stars: every vertex has at most one
         # parent and no parent has a parent of its own.
         chained = e.join(e.select(F.col("a").alias("b")).distinct(), "b", "left_semi")
@@ -211,21 +207,19 @@ def _both(e: DataFrame) -> DataFrame:
     return e.select("a", "b").unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
-def _large_star(e: DataFrame, n_edges: int | None = None) -> DataFrame:
+def _large_star(e: DataFrame) -> DataFrame:
     both = _both(e)
     m = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")).withColumnRenamed("a", "m_a")
-    rows = None if n_edges is None else 2 * n_edges
-    out = lookup_join(both.where(F.col("b") > F.col("a")), m, ["a"], ["m_a"], rows=rows).select(
+    out = both.where(F.col("b") > F.col("a")).join(m, F.col("a") == F.col("m_a")).select(
         F.col("b").alias("a"), F.col("m").alias("b"))
     return out.where(F.col("a") != F.col("b")).distinct()
 
 
-def _small_star(e: DataFrame, n_edges: int | None = None) -> DataFrame:
+def _small_star(e: DataFrame) -> DataFrame:
     both = _both(e)
     le = both.where(F.col("b") <= F.col("a"))
     m = le.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")).withColumnRenamed("a", "m_a")
-    rows = None if n_edges is None else 2 * n_edges
-    nbrs = lookup_join(le, m, ["a"], ["m_a"], rows=rows).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    nbrs = le.join(m, F.col("a") == F.col("m_a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
     selves = m.select(F.col("m_a").alias("a"), F.col("m").alias("b"))
     out = nbrs.unionByName(selves)
     return out.where(F.col("a") != F.col("b")).distinct()

@@ -23,7 +23,6 @@ from tidewater.functions import (
 )
 from tidewater.operators.graph import connected_components
 from tidewater.operators.filters import keep_not_null, limit_rows
-from tidewater.operators.joins import lookup_join
 from tidewater.session import fresh_dir
 from tidewater.sinks.files import replace_table
 from tidewater.sinks.jdbc import length_violations, write_jdbc_overwrite
@@ -254,14 +253,12 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
                                                F.count(F.lit(1)).alias("keys"))
                  .where(F.col("keys") > 1))
     hubs = hubs.select(F.col("kind").alias("h_kind"), F.col("value").alias("h_value"), "hub")
-    # A value shared by very many keys (a placeholder e-mail) is a hot join key.
-    edges = (lookup_join(pairs, hubs, ["kind", "value"], ["h_kind", "h_value"])
+    edges = (pairs.join(hubs, (F.col("kind") == F.col("h_kind")) & (F.col("value") == F.col("h_value")))
              .where(F.col("CustomerKey") != F.col("hub"))
              .select(F.col("CustomerKey").alias("src"), F.col("hub").alias("dst")))
     comp = connected_components(edges)
     sizes = comp.groupBy(F.col("component").alias("c_id")).agg(F.count(F.lit(1)).alias("cluster_size"))
-    # One cluster may hold a large share of the keys: its size is joined without a shuffle.
-    return lookup_join(comp, sizes, ["component"], ["c_id"]).select(
+    return comp.join(sizes, F.col("component") == F.col("c_id")).select(
         F.col("vertex").alias("CustomerKey"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
@@ -275,9 +272,7 @@ def employee_current_roster(spark: SparkSession, root: str) -> DataFrame:
     current = emp.where(F.col("EndDate").isNull())
     names = emp.select(F.col("EmployeeKey").alias("m_key"),
                        F.concat(F.col("FirstName"), F.lit(" "), F.col("LastName")).alias("manager_name"))
-    # One manager may have very many direct reports: hot keys are split off.
-    j = lookup_join(current.withColumn("manager_key", F.col("ParentEmployeeKey")), names,
-                    ["manager_key"], ["m_key"], "left")
+    j = current.withColumn("manager_key", F.col("ParentEmployeeKey")).join(names, F.col("manager_key") == F.col("m_key"), "left")
     return j.select("EmployeeKey", "EmployeeNationalIDAlternateKey",
                     full_name("FirstName", "MiddleName", "LastName").alias("FullName"),
                     "DepartmentName", "Title", "manager_key", "manager_name")

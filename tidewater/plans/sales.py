@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -301,15 +302,8 @@ def replace_warehouse_months(fact: DataFrame, customer: DataFrame, target: str,
     is rewritten even when its aggregate has no rows; readers drop the markers.
     """
     months = sorted({valid_month(m) for m in months})
-    if len(months) <= 12:
-        cond = None
-        for m in months:
-            c = month_key_prefix_filter("OrderDateKey", m)
-            cond = c if cond is None else cond | c
-        rows = fact.where(cond)
-    else:
-        rows = fact.where(month_key("OrderDateKey").isin(months))
-    out = customer_attribute_sales(rows, customer).withColumn("loaded_marker", F.lit(False))
+    wanted = reduce(Column.__or__, [month_key_prefix_filter("OrderDateKey", m) for m in months], F.lit(False))
+    out = customer_attribute_sales(fact.where(wanted), customer).withColumn("loaded_marker", F.lit(False))
     spark = fact.sparkSession
     markers = spark.createDataFrame([(m,) for m in months], "month_key string").select(
         *[F.lit(None).cast(out.schema[c].dataType).alias(c) if c != "month_key" else F.col(c)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import valid_month
-from tidewater.functions.literals import literal_for
 
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?")
 
@@ -49,47 +48,20 @@ def _salted_layout(df: DataFrame, keys: list[str], files_per_key: int) -> DataFr
     return df.repartition(*[F.col(k) for k in keys], salt)
 
 
-def balanced_layout(df: DataFrame, keys: list[str], tasks: int | None = None) -> DataFrame:
-    """Hash rows on ``keys`` into ``tasks`` writer tasks, splitting only the hot keys.
-
-    A first aggregate finds the key values holding more than ``1/tasks`` of the rows
-    (there are at most ``tasks`` of them, so the list is small and bounded); each
-    gets a deterministic salt over as many tasks as its share needs, while every
-    other value is written by one task into one file. The salt is a hash of the
-    row, so a retried task writes the same rows.
-    """
-    spark = df.sparkSession
-    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    hot = counts.where(F.col("_n") * n > total).select(
-        *keys, F.ceil(F.col("_n") * n / total).cast("int").alias("_split"),
-    ).collect()
-    split = F.lit(1)
-    for row in hot:
-        match = None
-        for k in keys:
-            e = F.col(k).eqNullSafe(literal_for(row[k], df.schema[k].dataType))
-            match = e if match is None else match & e
-        split = F.when(match, F.lit(min(row["_split"], n))).otherwise(split)
-    salt = F.pmod(F.xxhash64(*df.columns), split)
-    return df.repartition(n, *[F.col(k) for k in keys], salt)
-
-
 def write_parquet_partitioned(df: DataFrame, path: str, key: str | list[str],
                               files_per_key: int | None = None, compression: str = "snappy",
                               dynamic: bool = False) -> None:
     """Overwrite Parquet with one directory per value of ``key``.
 
-    By default (:func:`balanced_layout`) each value gets one file written by one
-    task, except values holding a large share of the rows, which are split over
+    By default Spark rebalances the rows by key while the job runs, so small values get
+    one file each and those holding a large share of the rows are split over
     several tasks and files. With ``files_per_key`` rows are instead hashed on the
     key plus a salt, giving each directory up to that many files. With ``dynamic``
     only the directories present in ``df`` are replaced; otherwise the whole output
     is. NULL keys land in Spark's default partition directory.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    out = _salted_layout(df, keys, files_per_key) if files_per_key else balanced_layout(df, keys)
+    out = _salted_layout(df, keys, files_per_key) if files_per_key else df.hint("rebalance", *keys)
     writer = out.write.mode("overwrite").option("compression", compression).partitionBy(*keys)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
