@@ -9,8 +9,8 @@ import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-#: Words whose ids one worker remembers; the memory is emptied when it is full.
-REMEMBERED_WORDS = 400_000
+#: New words after which a worker forgets those that it hasn't met since the last time; it remembers twice as many at most.
+REMEMBERED_WORDS = 350_000
 _LONGEST_REMEMBERED = 64
 
 
@@ -44,6 +44,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -58,12 +59,14 @@ class Encoder:
             return self._encode([text])[0]
         ids = list(map(self._known.get, words))
         if None in ids:
-            new = list({w for w, known in zip(words, ids) if known is None})
+            missed = {w for w, known in zip(words, ids) if known is None}
+            found = {w: self._older[w] for w in missed if w in self._older}
+            new = [w for w in missed if w not in found]
             if any(not w or w[0].isspace() or w[-1].isspace() for w in new):
                 return self._encode([text])[0]
-            found = dict(zip(new, self._encode([" " + w for w in new])))
+            found.update(zip(new, self._encode([" " + w for w in new])))
             ids = [found[w] if known is None else known for w, known in zip(words, ids)]
             if len(self._known) > REMEMBERED_WORDS:
-                self._known.clear()
+                self._older, self._known = self._known, {}
             self._known.update((w, x) for w, x in found.items() if len(w) <= _LONGEST_REMEMBERED)
         return self._encode([head])[0] + b"".join(ids)
