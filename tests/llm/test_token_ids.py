@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,9 +27,11 @@ def plain_ids():
 def test_word_by_word_encoding_equals_encoding_whole_texts(plain_ids):
     encoder, pick = Encoder(open(TOKENIZER, encoding="utf-8").read()), random.Random(1)
     parts = ["a", "word", "Don't", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "'s", "12,5", "é", "漢", "😀", ".", "<|endoftext|>", "\x1c", "\u200b"]
-    for _ in range(3000):
-        text = "".join(pick.choices(parts, k=pick.randint(0, 12)))
-        assert encoder.encode(text) == plain_ids(text, 0)[:-4], repr(text)
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 12))) for _ in range(3000)]
+    texts += [" ".join(pick.choices(["one,", "two", "3.", "é.", "漢,", "don't,", "..", "a,.", ".", "x\ny", "b_,"], k=9)) for _ in range(1000)]
+    for text, ids in zip([*texts, None], encoder.encode_all(pa.array([*texts, None])), strict=True):
+        assert ids == plain_ids(text, 0)[:-4], repr(text)
+    assert list(encoder.encode_all(pa.array([], pa.string()))) == []
 
 
 @pytest.mark.parametrize("bits", [1, 7, 8, 13, 16, 17, 31, 32])

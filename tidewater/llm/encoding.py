@@ -1,17 +1,24 @@
-"""Token ids of texts from a tokenizer file, with the ids of frequent words remembered."""
+"""Token ids of texts from a tokenizer file, encoding each distinct word of many texts once."""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-#: New words after which a worker forgets those that it hasn't met since the last time; it remembers twice as many at most.
-REMEMBERED_WORDS = 350_000
-_LONGEST_REMEMBERED = 64
+from tidewater.llm.words import chunks, text_bytes
+
+#: Bytes of text, about, whose distinct words are encoded together.
+_TOGETHER = 16 << 20
+_WORDS_A_CALL = 20_000
+# A text that is empty, or has a space that comes first or last or has other white space beside it.
+_ONE_PIECE = r"^$|(^|[\s\x0B\x1C-\x1F\x{85}\pZ]) | ([\s\x0B\x1C-\x1F\x{85}\pZ]|$)"
 
 
 def load_tokenizer(spark: SparkSession, tokenizer_file: str | None = None) -> Broadcast:
@@ -32,8 +39,9 @@ class Encoder:
 
     Such a tokenizer never joins a space with what precedes it, so a text can be cut
     before each single space that stands between two visible characters, and a word's
-    ids don't depend on its neighbours. Texts with other white space around a space
-    are encoded in one piece. The names of special tokens in a text are ordinary text.
+    ids don't depend on its neighbours. Each distinct word of many texts is encoded
+    once. Texts with other white space around a space are encoded in one piece. The
+    names of special tokens in a text are ordinary text.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -43,30 +51,35 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers; none for NULL."""
-        if not text:
-            return b""
-        head, *words = text.split(" ")
-        if not words or not head or head[-1].isspace():
-            return self._encode([text])[0]
-        ids = list(map(self._known.get, words))
-        if None in ids:
-            missed = {w for w, known in zip(words, ids) if known is None}
-            found = {w: self._older[w] for w in missed if w in self._older}
-            new = [w for w in missed if w not in found]
-            if any(not w or w[0].isspace() or w[-1].isspace() for w in new):
-                return self._encode([text])[0]
-            found.update(zip(new, self._encode([" " + w for w in new])))
-            ids = [found[w] if known is None else known for w, known in zip(words, ids)]
-            if len(self._known) > REMEMBERED_WORDS:
-                self._older, self._known = self._known, {}
-            self._known.update((w, x) for w, x in found.items() if len(w) <= _LONGEST_REMEMBERED)
-        return self._encode([head])[0] + b"".join(ids)
+        vocabulary = self._tokenizer.get_vocab()
+        self._opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        # A byte-level vocabulary writes a space as this letter.
+        self._opens_word[[number for token, number in vocabulary.items() if token[0] == "Ġ"]] = True
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, dtype="<u4") for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text in order as little-endian unsigned 32-bit integers; none for NULL."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        for first, last, _, _ in chunks(*text_bytes(texts), _TOGETHER):
+            part = texts.slice(first, last - first)
+            whole = pc.match_substring_regex(part, _ONE_PIECE)
+            split = pc.split_pattern(pc.if_else(whole, "a", part), " ")
+            coded = split.flatten().dictionary_encode()
+            distinct = coded.dictionary.to_pylist()
+            words = np.concatenate([self._encode([" " + " ".join(distinct[k : k + _WORDS_A_CALL])])[0]
+                                    for k in range(0, len(distinct), _WORDS_A_CALL)])
+            # What has no space before it stands apart from the words: a text's first word, or a text in one piece.
+            alone = self._encode(pc.if_else(whole, part, pc.list_element(split, 0)).to_pylist())
+            pool = np.concatenate([words, *alone])
+            sizes = np.concatenate([np.diff(np.flatnonzero(self._opens_word[words]), append=len(words)), [len(x) for x in alone]])
+            ends = np.cumsum(pc.list_value_length(split).to_numpy())
+            piece = coded.indices.to_numpy().copy()
+            piece[np.concatenate([[0], ends[:-1]])] = len(distinct) + np.arange(len(alone))
+            lengths = sizes[piece]
+            places = np.cumsum(lengths)
+            shift = ((np.cumsum(sizes) - sizes)[piece] - places + lengths).astype(np.int32)
+            ids = pool[np.arange(places[-1], dtype=np.int32) + np.repeat(shift, lengths)].tobytes()
+            cuts = [0, *(4 * places[ends - 1]).tolist()]
+            yield from (ids[a:b] for a, b in zip(cuts, cuts[1:]))

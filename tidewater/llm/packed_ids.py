@@ -85,9 +85,9 @@ def write_packed_ids(documents: DataFrame, path: str, tokenizer_file: str | None
                  zip((shard, block, bits, first, held, ids, ends, packed), _SCHEMA)], schema=_SCHEMA)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                parts += [encode.encode(text.as_py()), end]
-                held += len(parts[-2]) // 4 + 1
+            for doc_id, found in zip(batch.column(0).to_pylist(), encode.encode_all(batch.column(1))):
+                parts += [found, end]
+                held += len(found) // 4 + 1
                 ids.append(doc_id)
                 ends.append(held)
                 if held >= BLOCK_IDS:

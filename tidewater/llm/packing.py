@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -163,9 +164,14 @@ def pack_documents(documents: DataFrame, limits: Limits = Limits(), tokenizer_fi
 
         def pieces() -> Iterator[Sequence]:
             for batch in batches:
-                for doc_id, text, prompt in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                    ids = encode.encode(text.as_py()) + end
-                    start = encode.encode(os.path.commonprefix([prompt.as_py() or "", text.as_py() or ""]))
+                texts, prompts = batch.column(1), batch.column(2)
+                if prompts.null_count < len(prompts):
+                    shared = (os.path.commonprefix([p.as_py() or "", t.as_py() or ""]) for p, t in zip(prompts, texts))
+                    starts = encode.encode_all(pa.array(shared, pa.large_string()))
+                else:
+                    starts = repeat(b"")
+                for doc_id, found, start in zip(batch.column(0).to_pylist(), encode.encode_all(texts), starts):
+                    ids = found + end
                     yield from packer.place(Piece((doc_id, ids), 0, len(ids) // 4, len(start) // 4))
             yield from packer.finish()
 
