@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.operators import graph
 from tidewater.operators.graph import connected_components, reach_counts, resolve_chains
 
 
@@ -72,6 +73,23 @@ def test_chains_match_brute_force(spark, parent):
     assert reach == brute_reach(parent)
 
 
+def test_no_paths_are_built_along_a_cycle(spark, monkeypatch):
+    held, cut = [], graph._cut
+
+    def counted(df):
+        kept = cut(df)
+        if "seg" in kept.columns:
+            held.append(kept.agg(F.sum(F.size("seg"))).first()[0])
+        return kept
+
+    monkeypatch.setattr(graph, "_cut", counted)
+    nodes = spark.range(1, 1001).select(F.col("id").alias("k"), F.greatest(F.lit(1), F.col("id") - 500).alias("p"))
+    chains = graph.resolve_chains(nodes, "k", "p")
+    needed = chains.agg(F.sum(F.size("path"))).first()[0]
+    assert chains.where("kind = 'tail'").count() == 999
+    assert held and max(held) <= needed
+
+
 def test_components_match_union_find(spark):
     rng = random.Random(3)
     edges = [(rng.randint(1, 60), rng.randint(1, 60)) for _ in range(45)] + [(100 + i, 101 + i)

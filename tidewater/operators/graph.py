@@ -26,14 +26,13 @@ def _rounds(n: int) -> int:
     return max(1, math.ceil(math.log2(max(n, 2)))) + 1
 
 
-def _double(state: DataFrame, rounds: int, carry_path: bool, cap: int | None = None) -> DataFrame:
+def _double(state: DataFrame, rounds: int, carry_path: bool) -> DataFrame:
     """Pointer doubling: each unfinished node jumps to the pointer of its pointer.
 
     ``state`` has ``id, ptr, steps, done, broken`` (and ``seg`` when ``carry_path``).
     ``seg`` lists the labels strictly below ``ptr`` down to the node, or the whole
-    chain once ``done``. With ``cap``, a segment longer than ``cap`` labels (only
-    possible on a walk that revisits a node) is dropped, which bounds its size by
-    that of the deepest legitimate chain.
+    chain once ``done``. Carry paths only where every walk ends: on a cycle they
+    would double in every round.
     """
     for _ in range(rounds):
         active = state.where(~F.col("done"))
@@ -51,10 +50,7 @@ def _double(state: DataFrame, rounds: int, carry_path: bool, cap: int | None = N
                 (F.col("steps") + F.col("l_steps")).alias("steps"),
                 F.col("l_done").alias("done"), F.col("l_broken").alias("broken")]
         if carry_path:
-            seg = F.concat(F.col("l_seg"), F.col("seg"))
-            if cap is not None:
-                seg = F.when(F.col("steps") + F.col("l_steps") <= cap, seg)
-            cols.append(seg.alias("seg"))
+            cols.append(F.concat(F.col("l_seg"), F.col("seg")).alias("seg"))
         extra = [c for c in state.columns if c not in {"id", "ptr", "steps", "done", "broken", "seg"}]
         moved = moved.select(*cols, *extra)
         state = _cut(state.where(F.col("done")).unionByName(moved))
@@ -91,11 +87,11 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
         (F.col("parent").isNotNull() & F.col("pid").isNull()).alias("broken")))
     rounds = _rounds(n)
 
-    # Optimistic pass: doubling with paths. Without cycles it resolves every node.
-    seeded = first.select("id", "ptr", "steps", "done", "broken", F.array(F.col("label")).alias("seg"))
-    optimistic = _double(seeded, rounds, True, cap=n)
-    if optimistic.where(~F.col("done")).isEmpty():
-        return optimistic.select(
+    # Pointers alone find the cycles, so that no path is ever built along one.
+    unresolved = _double(first.select("id", "ptr", "steps", "done", "broken"), rounds, False).where(~F.col("done"))
+    if unresolved.isEmpty():
+        seeded = first.select("id", "ptr", "steps", "done", "broken", F.array(F.col("label")).alias("seg"))
+        return _double(seeded, rounds, True).select(
             "id", F.col("ptr").alias("top"), F.col("steps").cast("int").alias("depth"), "broken",
             F.col("seg").alias("path"), F.lit("acyclic").alias("kind"),
             F.lit(None).cast("bigint").alias("entry"), F.lit(None).cast("bigint").alias("cycle_id"),
@@ -103,7 +99,6 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
 
     # Some walks never end: after more than n steps a pointer sits on a cycle, and
     # every cycle node is the pointer of some unfinished node.
-    unresolved = optimistic.where(~F.col("done"))
     members = _cut(unresolved.select(F.col("ptr").alias("id")).distinct())
 
     # Phase 2: chains with paths; cycle nodes are left out and act as chain ends.
@@ -119,7 +114,7 @@ def resolve_chains(nodes: DataFrame, id_col: str, parent_col: str,
         F.col("broken"),
         F.array(F.col("label")).alias("seg"),
         F.when(enters, F.col("parent")).alias("entry_at_top"))
-    phase2 = _double(start.select("id", "ptr", "steps", "done", "broken", "seg"), rounds, True, cap=n)
+    phase2 = _double(start.select("id", "ptr", "steps", "done", "broken", "seg"), rounds, True)
     tops = start.select(F.col("id").alias("t_id"), F.col("entry_at_top"))
     resolved = phase2.join(tops, F.col("ptr") == F.col("t_id"), "left")
     chains = resolved.select(
