@@ -6,7 +6,9 @@ from collections import Counter
 import numpy as np
 
 from tests.llm.samples import no_documents, odd_documents
+from tidewater.llm import sequence_model
 from tidewater.llm.sequence_model import HiddenMarkovModel, language_model_scores
+from tidewater.llm.workspace import Workspace
 
 
 def small_model(seed=3, states=3, symbols=5):
@@ -74,3 +76,32 @@ def test_states_learn_topics(spark):
     found = language_model_scores(spark.createDataFrame(texts, "doc_id bigint, text string")).where("held_out").collect()
     gain = sum(r["score"] - r["base_score"] for r in found) / sum(r["n_tokens"] for r in found)
     assert gain > 0.2  # half of the words can be ruled out: log10(2) is 0.3
+
+
+def test_states_learn_words_beyond_the_listed_ones(spark, monkeypatch):
+    """Few words are listed; all others occur often enough to have probabilities of their own."""
+    monkeypatch.setattr(sequence_model, "LISTED_WORDS", 20)
+    monkeypatch.setattr(sequence_model, "BLOCK_BYTES", 4000)
+    random = np.random.default_rng(1)
+    topic = [[f"{letter}{k}" for k in range(300)] for letter in "ab"]
+    share = np.array([20.0] * 10 + [1.0] * 290) / 490
+    texts = [(k, " ".join(random.choice(topic[k % 2], 60, p=share))) for k in range(600)]
+    found = language_model_scores(spark.createDataFrame(texts, "doc_id bigint, text string")).where("held_out").collect()
+    gain = sum(r["score"] - r["base_score"] for r in found) / sum(r["n_tokens"] for r in found)
+    assert gain > 0.2  # it is about 0.11 when only the listed words tell the states apart
+
+
+def test_probabilities_of_all_words_add_up_to_one(spark, monkeypatch):
+    monkeypatch.setattr(sequence_model, "LISTED_WORDS", 8)
+    texts = [(k, " ".join(f"w{j}" for j in range(40) if k % (j + 1) == 0)) for k in range(1, 60)]
+    documents = spark.createDataFrame(texts, "doc_id bigint, text string")
+    training = documents.select("text")
+    space = Workspace(spark, "test")
+    counts = space.keep(sequence_model.word_counts(training))
+    vocabulary = sequence_model.read_vocabulary(counts, training.count())
+    blocks = space.keep(sequence_model.encoded_blocks(documents.selectExpr("doc_id", "text", "true as trained"), vocabulary))
+    met = space.keep(blocks.selectExpr("block", "posexplode(words) as (place, word)").join(counts, "word"))
+    model, weights = sequence_model.train(blocks, met, vocabulary, space)
+    own = np.array([[r[f"s{k}"] for k in range(sequence_model.STATES)] for r in weights.collect()])
+    assert len(own) == counts.where(f"n >= {sequence_model.LEAST_COUNT}").count() - 8 > 0
+    assert np.allclose(model.emit.sum(axis=0) + own.sum(axis=0), 1)

@@ -1,13 +1,13 @@
 """Hidden Markov language model: latent states, trained by Baum-Welch over a whole corpus, score texts exactly.
 
-A text is its words in lower case and one end token. The most frequent words have
-probabilities of their own in each state; all others share one class, within which a word's
-probability follows from its count. Every round of training reads all training texts once:
-tasks count how often each state is expected to emit each word and to follow each state,
-and Spark adds the counts up. The scaled forward recursion then gives a text's likelihood.
-
-Counts of words are exact at any corpus size. The ``LISTED_WORDS`` most frequent are sent to
-all tasks; the other words of texts meet their counts in a shuffle.
+A text is its words in lower case and one end token. Every word that occurs ``LEAST_COUNT`` times
+or more in training has probabilities of its own in each state; rarer ones, whose states would be
+learnt from chance, share one class, within which a word's probability follows from its count. Every round of training reads all training texts once: tasks count how often each state is
+expected to emit each word and to follow each state, and Spark adds the counts up.
+The scaled forward recursion then gives a text's likelihood.
+
+The probabilities of the ``LISTED_WORDS`` most frequent words are sent to all tasks. Those of the other words, whose number grows
+with the corpus, stay in a table; each block of texts meets the rows of its own words in a shuffle.
 """
 
 from __future__ import annotations
@@ -25,12 +25,14 @@ from tidewater.llm.quality import id_remainder
 from tidewater.llm.words import chunks, text_bytes, word_hashes
 from tidewater.llm.workspace import Workspace
 
-#: Words whose counts every task holds: 16 bytes each.
+#: Words whose counts and probabilities every task holds.
 LISTED_WORDS = 1 << 17
-#: Words that have probabilities of their own in each state.
-STATE_WORDS = 1 << 14
+#: A word has probabilities of its own in each state from so many training occurrences on.
+LEAST_COUNT = 3
 STATES = 8
 ROUNDS = 4
+#: Bytes of text that are encoded together and share the rows of their unlisted words.
+BLOCK_BYTES = 8 << 20
 #: In training, a longer text is read in stretches of so many tokens.
 STRETCH = 256
 #: Added to a word's count in the base model.
@@ -41,7 +43,10 @@ _PRIOR = 50.0
 
 @dataclass
 class Vocabulary:
-    """The listed words' hashes in ascending order, their ranks by frequency, and the corpus counts."""
+    """The listed words' hashes in ascending order, their ranks by frequency, and the corpus counts.
+
+    ``rare_tokens`` and ``rare_words`` are those without probabilities of their own.
+    """
 
     hashes: np.ndarray
     ranks: np.ndarray
@@ -49,6 +54,8 @@ class Vocabulary:
     tokens: int
     distinct: int
     texts: int
+    rare_tokens: int
+    rare_words: int
 
     def ranked(self, words: np.ndarray) -> np.ndarray:
         """Each word's rank, or the number of listed words for another word."""
@@ -122,11 +129,6 @@ def _with_ends(ranks: np.ndarray, counts: np.ndarray, end: int) -> tuple[np.ndar
     return np.insert(ranks, np.cumsum(counts), end), counts + 1
 
 
-def _symbols(ranks: np.ndarray, n_state_words: int) -> np.ndarray:
-    """Symbols of the model: frequent words by rank, then one for all others; the end has the one after it."""
-    return np.minimum(ranks, n_state_words)
-
-
 def word_counts(texts: DataFrame) -> DataFrame:
     """``word`` (its hash) and its number ``n`` in all texts."""
 
@@ -149,128 +151,185 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def read_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
-    """The most frequent words of ``counts``, and the totals over all words and ``texts`` ends."""
-    total = counts.agg(F.sum("n"), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(LISTED_WORDS).toPandas()
-    hashes = top["word"].to_numpy(np.int64).view(np.uint64)
+    """The most frequent words of ``counts`` that aren't rare, and the totals over all words and ``texts`` ends."""
+    rare = F.col("n") < LEAST_COUNT
+    total = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(rare, F.col("n"))), F.count_if(rare)).first()
+    top = counts.where(~rare).orderBy(F.desc("n"), "word").limit(LISTED_WORDS).toPandas()
+    hashes, n = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], order.astype(np.int32), top["n"].to_numpy(np.int64),
-                      (total[0] or 0) + texts, total[1] + (texts > 0), texts)
+    return Vocabulary(hashes[order], order.astype(np.int32), n, (total[0] or 0) + texts, total[1] + (texts > 0), texts,
+                      total[2] or 0, total[3])
 
 
-def _unigrams(vocabulary: Vocabulary) -> np.ndarray:
-    """Shares of the model's symbols: frequent words, all other words, the end."""
-    head = vocabulary.counts[:STATE_WORDS].astype(float)
-    other = max(0, vocabulary.tokens - vocabulary.texts - head.sum())
-    shares = np.concatenate([head, [other], [vocabulary.texts]]) + _ADDED
-    return shares / shares.sum()
+def _packed(symbols: np.ndarray) -> bytes:
+    """32-bit symbols with their lowest bytes first, then the next ones: the upper bytes are mostly zeros and compress well."""
+    return symbols.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary, space: Workspace, states: int = STATES, rounds: int = ROUNDS) -> HiddenMarkovModel:
-    """Baum-Welch over all ``texts``. States start with unlike tastes for words and rarely change."""
-    base = _unigrams(vocabulary)
-    random = np.random.default_rng(11)
-    emit = base[:, None] * np.exp(random.normal(0, 1.0, (len(base), states)))
-    model = HiddenMarkovModel(np.full(states, 1 / states), np.full((states, states), 0.02 / states) + 0.98 * np.eye(states),
-                              emit / emit.sum(axis=0))
-    context = texts.sparkSession.sparkContext
-    words, n_state_words = context.broadcast(vocabulary), len(base) - 2
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<i4").reshape(-1)
+
+
+def encoded_blocks(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Blocks of texts as symbols: listed words by rank, the end, the class of rare words, then the block's unlisted ``words``.
+
+    ``documents`` has ``doc_id``, ``text`` and ``trained``, which tells the training texts.
+    """
+    vocabulary = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for _, _, data, offsets in chunks(*text_bytes(batch.column(0)), size=8 << 20):
+            for first, last, data, offsets in chunks(*text_bytes(batch.column(1)), size=BLOCK_BYTES):
                 hashes, counts = word_hashes(data, offsets)
-                symbols, counts = _with_ends(_symbols(words.value.ranked(hashes), n_state_words), counts, n_state_words + 1)
-                yield pa.RecordBatch.from_arrays([pa.array([symbols.astype("<u2").tobytes()], pa.binary()),
-                                                  pa.array([counts.astype("<i4").tobytes()], pa.binary())], names=["symbols", "counts"])
+                symbols, listed = vocabulary.value.ranked(hashes), len(vocabulary.value.hashes)
+                other = symbols == listed
+                words, place = np.unique(hashes[other], return_inverse=True)
+                symbols[other] = listed + 2 + place
+                symbols, counts = _with_ends(symbols, counts, listed)
+                ids, trained = (batch.column(c).slice(first, last - first) for c in (0, 2))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+                     pa.array([trained.to_numpy(zero_copy_only=False).astype(np.uint8).tobytes()], pa.binary()),
+                     pa.array([_packed(symbols)], pa.binary()), pa.array([counts.astype("<i4").tobytes()], pa.binary()),
+                     pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), pa.array(words.view(np.int64)))],
+                    names=["block", "doc_ids", "trained", "symbols", "counts", "words"])
+                block += 1
+
+    return documents.select("doc_id", "text", "trained").mapInArrow(
+        encoded, "block bigint, doc_ids array<bigint>, trained binary, symbols binary, counts binary, words array<bigint>")
+
+
+def _state_columns(states: int) -> list[str]:
+    return [f"s{k}" for k in range(states)]
+
+
+def _with_words(blocks: DataFrame, met: DataFrame, weights: DataFrame | None, states: int) -> DataFrame:
+    """Give each block, as ``own``, the rows ``met`` of its unlisted words with their ``weights`` in each state."""
+    columns = _state_columns(states)
+    if weights is None:
+        met = met.select("*", *(F.lit(None).cast("double").alias(c) for c in columns))
+    else:
+        met = met.join(weights, "word", "left")
+    own = met.groupBy("block").agg(F.collect_list(F.struct("place", "word", "n", *columns)).alias("own"))
+    return blocks.join(own, "block", "left")
 
-    sequences = space.keep(texts.select("text").mapInArrow(encoded, "symbols binary, counts binary"))
-    columns = [f"s{k}" for k in range(states)]
+
+def _own_words(own: pa.ListArray, row: int, states: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Places, hashes, counts and weights of a block's unlisted words; weights are NaN for a word that has none."""
+    rows = own.slice(row, 1).flatten()
+    place, word, n = (rows.field(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in range(3))
+    return place, word, n, np.column_stack([rows.field(3 + k).to_numpy(zero_copy_only=False).astype(float) for k in range(states)])
+
+
+def train(blocks: DataFrame, met: DataFrame, vocabulary: Vocabulary, space: Workspace, states: int = STATES,
+          rounds: int = ROUNDS) -> tuple[HiddenMarkovModel, DataFrame | None]:
+    """Baum-Welch over all training texts. States start with unlike tastes for listed words and rarely change.
+
+    Returns the model of the listed words, the end and the class of rare words, and a table of the
+    other words' probabilities in each state.
+    """
+    listed, columns = len(vocabulary.counts), _state_columns(states)
+    shares = np.concatenate([vocabulary.counts, [vocabulary.texts, vocabulary.rare_tokens]]) + _ADDED
+    total = vocabulary.tokens + _ADDED * (vocabulary.distinct + 2)
+    base = shares / total
+    random = np.random.default_rng(11)
+    emit = base[:, None] * np.exp(random.normal(0, 1.0, (len(base), states)))
+    emit[-1] = base[-1]  # at first also stands for the words in the table, which have no taste yet
+    model = HiddenMarkovModel(np.full(states, 1 / states), np.full((states, states), 0.02 / states) + 0.98 * np.eye(states),
+                              emit / emit.sum(axis=0))
+    context, weights = blocks.sparkSession.sparkContext, None
+    blocks, met = blocks.select("block", "trained", "symbols", "counts"), met.where(F.col("n") >= LEAST_COUNT)
     for _ in range(rounds if vocabulary.texts else 0):
         sent = context.broadcast(model)
 
         def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            size = len(sent.value.emit)
+            model, size = sent.value, len(sent.value.emit)
             total = np.zeros((size + states + 1, states))
+
+            def summed(own: bool, words: np.ndarray, n: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+                return pa.RecordBatch.from_arrays([pa.array(np.full(len(words), own)), pa.array(words), pa.array(n), *map(pa.array, counts.T.copy())],
+                                                  names=["own", "word", "n", *columns])
+
             for batch in batches:
-                for symbols, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                    symbols, counts = np.frombuffer(symbols, "<u2"), np.frombuffer(counts, "<i4")
+                for row in range(batch.num_rows):
+                    trained, symbols, counts = (batch.column(c)[row].as_py() for c in range(3))
+                    trained, counts = np.frombuffer(trained, np.uint8) > 0, np.frombuffer(counts, "<i4")
+                    symbols, counts = _unpacked(symbols)[np.repeat(trained, counts)], counts[trained]
+                    if not len(counts):
+                        continue
+                    place, words, n, weight = _own_words(batch.column(3), row, states)
+                    emit = np.concatenate([model.emit, np.repeat(model.emit[-1:], max(0, int(symbols.max()) + 1 - size), axis=0)])
+                    # A block's words that occur in its held-out texts only may lie beyond the end.
+                    met_here = size + place < len(emit)
+                    place, words, n, weight = size + place[met_here], words[met_here], n[met_here], weight[met_here]
+                    emit[place] = np.where(np.isnan(weight), emit[place], weight)
+                    here = HiddenMarkovModel(model.first, model.step, emit)
+                    emitted = np.zeros(emit.shape)
                     pieces = -(-counts // STRETCH)
                     stretches = np.full(int(pieces.sum()), STRETCH)
                     stretches[np.cumsum(pieces) - 1] = counts - (pieces - 1) * STRETCH
                     cuts = np.concatenate([[0], np.cumsum(stretches)])
                     for a in range(0, len(stretches), 2000):
                         b = min(a + 2000, len(stretches))
-                        first, follows, emitted = sent.value.expected_counts(symbols[cuts[a] : cuts[b]], stretches[a:b])
-                        total[:size] += emitted
+                        first, follows, found = here.expected_counts(symbols[cuts[a] : cuts[b]], stretches[a:b])
+                        emitted += found
                         total[size : size + states] += follows
                         total[-1] += first
+                    if len(place):
+                        yield summed(True, words, n, emitted[place])
+                        emitted[place] = 0
+                    total[:size] += emitted[:size]
+                    total[size - 1] += emitted[size:].sum(axis=0)
             used = np.flatnonzero(total.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *(pa.array(total[used, k]) for k in range(states))],
-                                             names=["row", *columns])
-
-        # One row per symbol of the model and one per state: a size that doesn't grow with the corpus.
-        summed = (sequences.mapInArrow(expected, ", ".join(["row int", *(f"{c} double" for c in columns)]))
-                  .groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toPandas())
-        total = np.zeros((len(base) + states + 1, states))
-        total[summed["row"].to_numpy()] = summed[columns].to_numpy()
-        emitted, follows, first = total[: len(base)], total[len(base) : -1] + 0.1, total[-1] + 0.1
+            yield summed(False, used, np.zeros(len(used), np.int64), total[used])
+
+        read = _with_words(blocks, met, weights, states).select("trained", "symbols", "counts", "own")
+        summed = space.keep(read.mapInArrow(expected, ", ".join(["own boolean, word bigint, n bigint", *(f"{c} double" for c in columns)]))
+                            .groupBy("own", "word", "n").agg(*(F.sum(c).alias(c) for c in columns)))
+        # One row per listed word and one per state: a size that doesn't grow with the corpus.
+        held = summed.where(~F.col("own")).toPandas()
+        counted = np.zeros((len(base) + states + 1, states))
+        counted[held["word"].to_numpy()] = held[columns].to_numpy()
+        emitted, follows, first = counted[: len(base)], counted[len(base) : -1] + 0.1, counted[-1] + 0.1
         emitted = emitted + _PRIOR * base[:, None]
-        model = HiddenMarkovModel(first / first.sum(), follows / follows.sum(axis=1, keepdims=True), emitted / emitted.sum(axis=0))
-    return model
-
-
-def score_texts(documents: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every text, but for its unlisted words.
-
-    These are in ``rare``, and ``row`` numbers the rows. NULL is an empty text.
-    """
-    context = documents.sparkSession.sparkContext
-    words, sent, n_state_words = context.broadcast(vocabulary), context.broadcast(model), len(model.emit) - 2
-    listed = len(vocabulary.hashes)
+        trust = _PRIOR / total * (F.col("n") + _ADDED)
+        weights = summed.where("own").select("word", *((F.col(c) + trust).alias(c) for c in columns))
+        sums = emitted.sum(axis=0) + np.array([x or 0.0 for x in weights.agg(*(F.sum(c) for c in columns)).first()])
+        weights = weights.select("word", *((F.col(c) / float(x)).alias(c) for c, x in zip(columns, sums)))
+        model = HiddenMarkovModel(first / first.sum(), follows / follows.sum(axis=1, keepdims=True), emitted / sums)
+    return model, weights
+
+
+def score_texts(blocks: DataFrame, met: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel, weights: DataFrame | None) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every text."""
+    context, states = blocks.sparkSession.sparkContext, len(model.first)
+    sent, listed_counts = context.broadcast(model), context.broadcast(np.append(vocabulary.counts, [vocabulary.texts, 0]))
     total = vocabulary.tokens + _ADDED * (vocabulary.distinct + 1)
     # The words without probabilities of their own, and one unknown word.
-    head = int(vocabulary.counts[:STATE_WORDS].sum())
-    other = vocabulary.tokens - vocabulary.texts - head + _ADDED * (vocabulary.distinct - (vocabulary.texts > 0) - n_state_words + 1)
+    rare = vocabulary.rare_tokens + _ADDED * (vocabulary.rare_words + 1)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.log10(np.append(words.value.counts + _ADDED, 1.0))
-        row = TaskContext.get().partitionId() << 40
+        model, size = sent.value, len(sent.value.emit)
         for batch in batches:
-            for first, last, data, offsets in chunks(*text_bytes(batch.column(1)), size=8 << 20):
-                hashes, n_words = word_hashes(data, offsets)
-                ranks = words.value.ranked(hashes)
-                symbols, n_tokens = _with_ends(_symbols(ranks, n_state_words), n_words, n_state_words + 1)
-                text = np.repeat(np.arange(last - first), n_words)
-                rare = ranks == listed
-                tail = np.bincount(text[ranks >= n_state_words], minlength=last - first)
-                logs = weights[ranks]
-                base = np.bincount(text, weights=logs, minlength=last - first) + np.log10(words.value.texts + _ADDED)
-                within = np.bincount(text, weights=np.where(ranks >= n_state_words, logs, 0.0), minlength=last - first)
-                score = sent.value.log_likelihood(symbols, n_tokens) + within - tail * np.log10(other)
-                ends = np.concatenate([[0], np.cumsum(np.bincount(text[rare], minlength=last - first))])
+            for row in range(batch.num_rows):
+                symbols, counts = _unpacked(batch.column(1)[row].as_py()), np.frombuffer(batch.column(2)[row].as_py(), "<i4")
+                place, _, n, weight = _own_words(batch.column(3), row, states)
+                found = np.zeros(max(size, int(symbols.max()) + 1), np.int64)
+                found[:size] = listed_counts.value
+                found[size + place] = n
+                emit = np.concatenate([model.emit, model.emit[-1] * ((found[size:, None] + _ADDED) / rare)])
+                emit[size + place] = np.where(np.isnan(weight), emit[size + place], weight)
+                heads = np.cumsum(counts) - counts
+                base = np.add.reduceat(np.log10((found + _ADDED) / total)[symbols], heads)
+                known = np.add.reduceat((found > 0)[symbols], heads, dtype=np.int64)
+                score = HiddenMarkovModel(model.first, model.step, emit).log_likelihood(symbols, counts)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(row, row + last - first)), batch.column(0).slice(first, last - first), pa.array(n_tokens.astype(np.int64)),
-                     pa.array(n_words - np.diff(ends) + int(words.value.texts > 0)), pa.array(base - n_tokens * np.log10(total)),
-                     pa.array(score), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[rare].view(np.int64)))],
-                    names=["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "rare"])
-                row += last - first
-
-    return documents.select("doc_id", "text").mapInArrow(
-        scored, "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>")
-
+                    [batch.column(0).slice(row, 1).flatten(), pa.array(counts.astype(np.int64)), pa.array(known), pa.array(base), pa.array(score)],
+                    names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-def add_rare_words(partial: DataFrame, counts: DataFrame, space: Workspace) -> DataFrame:
-    """Complete the scores by the counts of each text's unlisted words."""
-    partial = space.keep(partial)
-    rare = partial.select("row", F.explode("rare").alias("word"))
-    found = F.coalesce("n", F.lit(0))
-    share = (rare.join(counts, "word", "left").groupBy("row")
-             .agg(F.sum(F.log10(found + _ADDED)).alias("logs"), F.sum((found > 0).cast("bigint")).alias("known")))
-    logs, known = F.coalesce("logs", F.lit(0.0)), F.coalesce("known", F.lit(0))
-    return (partial.drop("rare").join(share, "row", "left")
-            .select("doc_id", "n_tokens", (F.col("n_known") + known).alias("n_known"),
-                    (F.col("base_score") + logs).alias("base_score"), (F.col("score") + logs).alias("score")))
+    return _with_words(blocks, met, weights, states).select("doc_ids", "symbols", "counts", "own").mapInArrow(
+        scored, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
 
 
 def language_model_scores(documents: DataFrame, held_out_divisor: int = 10) -> DataFrame:
@@ -285,8 +344,11 @@ def language_model_scores(documents: DataFrame, held_out_divisor: int = 10) -> D
     training = documents.where(~held_out).select("text")
     counts = space.keep(word_counts(training))
     vocabulary = read_vocabulary(counts, training.count())
-    model = train(training, vocabulary, space)
-    scored = add_rare_words(score_texts(documents, vocabulary, model), counts, space)
+    blocks = space.keep(encoded_blocks(documents.select("doc_id", "text", (~held_out).alias("trained")), vocabulary))
+    met = space.keep(blocks.select("block", F.posexplode("words").alias("place", "word")).join(counts, "word"))
+    blocks = blocks.drop("words")
+    model, weights = train(blocks, met, vocabulary, space)
+    scored = score_texts(blocks, met, vocabulary, model, weights)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          F.lit(vocabulary.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 
