@@ -250,3 +250,14 @@ def test_only_objects_with_a_record_array_are_envelopes(spark):
     table = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = {r.body: r.ok for r in table.select("body", cases.accepted(F.lit(200), F.col("body")).alias("ok")).collect()}
     assert got == bodies
+
+
+def test_a_url_with_many_responses_keeps_one_body(spark):
+    # Made-up log: one URL fails 300 times and then answers twice, one only fails, and one row has no URL.
+    rows = [("u", k, k, 503 if k < 300 else 200, f"{k:05}" * 200) for k in range(302)]
+    rows += [("v", k, k, 500, f"v{k}") for k in range(3)] + [(None, 1, 1, 404, "none")]
+    log = spark.createDataFrame(rows, "url string, requested_at int, response_id int, status int, body string").repartition(3)
+    recorded = recorded_attempts(log)
+    assert max(len(r[0]) for r in recorded.selectExpr("to_json(recorded)").collect()) < 2000
+    got = {tuple(r) for r in fetch_pages(recorded, recorded_col="recorded").collect()}
+    assert got == {("u", 200, "00300" * 200, 301), ("v", 500, "v2", 3), (None, 404, "none", 1)}

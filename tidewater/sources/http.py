@@ -7,9 +7,9 @@ number of concurrent connections to the remote host. Fetching has side effects (
 retried task fetches again), so callers should land the bodies before parsing them.
 
 The transport is a plain function ``get(url, timeout) -> (status, body)``, so tests
-and offline runs can supply their own. When the URL table carries a column of
-recorded attempts (``array<struct<status:int, body:string>>``), those are replayed
-in order instead of calling the transport.
+and offline runs can supply their own. When the URL table carries a column of recorded
+outcomes (``struct<status:int, body:string, attempts:int>``), those are returned
+instead of calling the transport.
 """
 
 from __future__ import annotations
@@ -49,18 +49,17 @@ def _fetcher(get: Callable[[str, float], tuple[int, str]], url_col: str, recorde
             out = []
             replay = pdf[recorded_col] if recorded_col else None
             for i, url in enumerate(pdf[url_col]):
-                recorded = list(replay.iloc[i]) if replay is not None and replay.iloc[i] is not None else None
-                limit = len(recorded) if recorded is not None else max_attempts
+                recorded = replay.iloc[i] if replay is not None else None
+                if recorded is not None:
+                    out.append((url, recorded["status"], recorded["body"], recorded["attempts"]))
+                    continue
                 status, body, attempt = None, None, 0
-                while attempt < limit:
-                    if recorded is not None:
-                        status, body = int(recorded[attempt]["status"]), recorded[attempt]["body"]
-                    else:
-                        status, body = get(url, timeout)
+                while attempt < max_attempts:
+                    status, body = get(url, timeout)
                     attempt += 1
                     if status not in RETRYABLE_STATUSES:
                         break
-                    if recorded is None and attempt < limit:
+                    if attempt < max_attempts:
                         time.sleep(backoff_seconds * 2 ** (attempt - 1))
                 out.append((url, status, body, attempt))
             yield pd.DataFrame(out, columns=["url", "status", "body", "attempts"])
@@ -73,8 +72,8 @@ def fetch_pages(urls: DataFrame, url_col: str = "url",
                 backoff_seconds: float = 0.5, timeout: float = 30.0) -> DataFrame:
     """Fetch every URL once (with retries) on the executors: ``url, status, body, attempts``.
 
-    ``recorded_col`` replays recorded responses instead, however many there are; ``max_attempts``
-    limits live requests only.
+    ``recorded_col`` holds recorded outcomes to return instead, after however many attempts;
+    ``max_attempts`` limits live requests only.
     """
     cols = [url_col] + ([recorded_col] if recorded_col else [])
     spread = urls.select(*cols).repartition(parallelism, url_col)
@@ -83,11 +82,22 @@ def fetch_pages(urls: DataFrame, url_col: str = "url",
 
 
 def recorded_attempts(log: DataFrame) -> DataFrame:
-    """Per URL of a fetch log, all its responses in request order."""
-    ordered = F.array_sort(F.collect_list(F.struct("requested_at", "response_id", "status", "body")))
-    return log.groupBy("url").agg(ordered.alias("_log")).select(
-        "url", F.transform("_log", lambda r: F.struct(r["status"].alias("status"),
-                                                       r["body"].alias("body"))).alias("recorded"))
+    """Per URL of a fetch log, the response at which retrying its requests in order ends, and their number.
+
+    That is the first response that isn't retryable, else the last one. A URL may have any
+    number of responses: only this one's body is kept, and the others are counted without theirs.
+    """
+    final = ~F.coalesce(F.col("status").isin(*RETRYABLE_STATUSES), F.lit(False))
+    place = F.struct("requested_at", "response_id", "status")
+    whole = F.struct("requested_at", "response_id", "status", "body")
+    ends = log.groupBy("url").agg(F.coalesce(F.min(F.when(final, whole)), F.max(whole)).alias("_end"))
+    stops = log.groupBy("url").agg(F.min(F.when(final, place)).alias("_stop")).withColumnRenamed("url", "_url")
+    retried = F.col("_stop").isNull() | (place < F.col("_stop"))
+    counts = (log.join(stops, F.col("url").eqNullSafe(F.col("_url"))).groupBy("_url")
+              .agg((F.count_if(retried) + F.max(F.col("_stop").isNotNull().cast("int"))).alias("_attempts")))
+    return ends.join(counts, F.col("url").eqNullSafe(F.col("_url"))).select(
+        "url", F.struct(F.col("_end.status").cast("int").alias("status"), F.col("_end.body").alias("body"),
+                        F.col("_attempts").cast("int").alias("attempts")).alias("recorded"))
 
 
 def raise_for_status(fetched: DataFrame) -> DataFrame:
