@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tidewater.llm import vector_search
-from tidewater.llm.vector_search import largest_inner_products
+from tidewater.llm.vector_search import _blocks, largest_inner_products
 
 SCHEMA = "vec_id bigint, embedding array<float>, score int, rank int"
 
@@ -38,3 +38,10 @@ def test_odd_vectors(spark):
     assert [tuple(r) for r in found] == [(0, 1, 1, 256 * 256 * 5), (0, 2, 50, -512), (50, 1, 1, -256), (50, 2, 0, -512)]
     assert largest_inner_products(table.limit(0)).count() == 0
     assert largest_inner_products(table.where("vec_id = 0")).count() == 0
+
+
+def test_blocks_do_not_depend_on_the_order_of_rows(spark):
+    rows = [(k // 2, [k, k + 1]) for k in range(50)]
+    found = [{(bytes(r["ids"]), bytes(r["v"])) for r in _blocks(spark.createDataFrame(order, "vec_id bigint, v array<bigint>").coalesce(1), 7, 2).collect()}
+             for order in (rows, rows[::-1])]
+    assert len(found[0]) == 8 and found[0] == found[1]

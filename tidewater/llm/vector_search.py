@@ -41,7 +41,10 @@ def whole_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
 
 
 def _blocks(vectors: DataFrame, size: int, width: int) -> DataFrame:
-    """Blocks of vectors: ``ids`` and the matrix ``v`` as packed 64-bit integers. Shorter vectors end in zeros."""
+    """Blocks of vectors: ``ids`` and the matrix ``v`` as packed 64-bit integers. Shorter vectors end in zeros.
+
+    Each partition is sorted, so that a repeated task cuts the same blocks.
+    """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, rows = [], []
@@ -61,7 +64,7 @@ def _blocks(vectors: DataFrame, size: int, width: int) -> DataFrame:
         if ids:
             yield block()
 
-    return vectors.select("vec_id", "v").mapInArrow(packed, "ids binary, v binary")
+    return vectors.select("vec_id", "v").sortWithinPartitions("vec_id", "v").mapInArrow(packed, "ids binary, v binary")
 
 
 def rotation(blocks: DataFrame, width: int) -> np.ndarray:
