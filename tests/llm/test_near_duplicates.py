@@ -1,10 +1,11 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.samples import SCHEMA, no_documents, odd_documents, words
 from tidewater.llm import near_duplicates
-from tidewater.llm.near_duplicates import components, near_duplicate_groups
+from tidewater.llm.near_duplicates import components, confirmed_links, near_duplicate_groups
 from tidewater.llm.workspace import Workspace
 
 
@@ -76,3 +77,11 @@ def test_equal_texts_without_ids(spark):
     rows = [(None, "a b c d e f", *[None] * 6), (4, "a b c d e f", *[None] * 6), (None, "x", *[None] * 6)]
     found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).orderBy(F.desc("n_shingles"), "doc_id").collect()
     assert [tuple(r)[:3] for r in found] == [(None, 2, 4), (4, 2, 4), (None, 1, None)]
+
+
+def test_links_do_not_depend_on_the_order_of_rows(spark):
+    rows = [(1, 0, 0, d, np.arange(100 + d % 3, dtype=np.uint64).tobytes()) for d in range(12)]
+    schema = "key bigint, i bigint, j bigint, doc_id bigint, shingles binary"
+    found = [{tuple(r) for r in confirmed_links(spark.createDataFrame(order, schema).coalesce(1), 80).collect()}
+             for order in (rows, rows[::-1], rows[5:] + rows[:5])]
+    assert len(found[0]) == 11 and found[0] == found[1] == found[2]

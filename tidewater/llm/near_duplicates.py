@@ -211,7 +211,11 @@ def likely_members(members: DataFrame, percent: int) -> DataFrame:
 
 
 def confirmed_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links ``u``, ``v`` within each (``key``, ``i``, ``j``) of ``doc_id`` and ``shingles``."""
+    """Links ``u``, ``v`` within each (``key``, ``i``, ``j``) of ``doc_id`` and ``shingles``.
+
+    Which links connect a group depends on the order of its members, so they are sorted:
+    a repeated task gives the same ones.
+    """
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in _blocks(batches):
@@ -220,7 +224,7 @@ def confirmed_links(members: DataFrame, percent: int) -> DataFrame:
                 yield _pairs([(rows[x][0], rows[y][0]) for x, y in links])
 
     dealt = members.select("key", "i", "j", "doc_id", "shingles").repartition("key", "i", "j")
-    return dealt.sortWithinPartitions("key", "i", "j").mapInArrow(linked, "u bigint, v bigint")
+    return dealt.sortWithinPartitions("key", "i", "j", "doc_id", "shingles").mapInArrow(linked, "u bigint, v bigint")
 
 
 def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
