@@ -92,3 +92,8 @@ def test_masked_documents(spark, field):
     documents = odd_documents(spark)
     assert find_personal_data(documents, field).count() == documents.count()
     assert mask_personal_data(no_documents(spark)).count() == 0
+
+
+def test_address_parts_with_thousands_of_digits():
+    zeros = "0" * 5000
+    assert pattern_spans(f"at {zeros}.1.2.3 or {'9' * 5000}.1.2.3") == [(1, 3, 5009)]

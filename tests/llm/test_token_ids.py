@@ -20,7 +20,6 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 @pytest.fixture(scope="module")
 def plain_ids():
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     return lambda text, end: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4").tobytes()
 
 
@@ -34,6 +33,13 @@ def test_word_by_word_encoding_equals_encoding_whole_texts(plain_ids):
     assert list(encoder.encode_all(pa.array([], pa.string()))) == []
 
 
+def test_names_of_special_tokens_are_tokens_or_ordinary_text():
+    source, text = open(TOKENIZER, encoding="utf-8").read(), pa.array(["one <|endoftext|> two"])
+    tokens, ordinary = (np.frombuffer(next(Encoder(source, plain).encode_all(text)), "<u4") for plain in (False, True))
+    assert len(tokens) == 4 and 50256 in tokens
+    assert len(ordinary) == 9 and 50256 not in ordinary
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 13, 16, 17, 31, 32])
 def test_packed_ids_unpack_from_any_position(bits):
     ids = np.random.default_rng(bits).integers(0, 1 << bits, 1003)

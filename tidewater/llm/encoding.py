@@ -29,9 +29,9 @@ def load_tokenizer(spark: SparkSession, tokenizer_file: str | None = None) -> Br
 
 
 @lru_cache(maxsize=2)
-def encoder(tokenizer_json: str) -> Encoder:
+def encoder(tokenizer_json: str, plain_names: bool = False) -> Encoder:
     """The worker's encoder for this tokenizer, kept from task to task."""
-    return Encoder(tokenizer_json)
+    return Encoder(tokenizer_json, plain_names)
 
 
 class Encoder:
@@ -41,15 +41,16 @@ class Encoder:
     before each single space that stands between two visible characters, and a word's
     ids don't depend on its neighbours. Each distinct word of many texts is encoded
     once. Texts with other white space around a space are encoded in one piece. The
-    names of special tokens in a text are ordinary text.
+    name of a special token in a text gives that token, as is the library's default;
+    with ``plain_names`` it is ordinary text.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, plain_names: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = plain_names
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         vocabulary = self._tokenizer.get_vocab()
         self._opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)

@@ -62,17 +62,18 @@ def unpack(payload: bytes, bits: int, start: int, stop: int) -> np.ndarray:
     return out.reshape(-1)[start - 8 * top : stop - 8 * top]
 
 
-def write_packed_ids(documents: DataFrame, path: str, tokenizer_file: str | None = None, end_id: int = END_ID) -> None:
+def write_packed_ids(documents: DataFrame, path: str, tokenizer_file: str | None = None, end_id: int = END_ID,
+                     plain_names: bool = False) -> None:
     """Encode every ``text`` and write its ids and ``end_id`` to a new folder, in ascending order of ``doc_id``.
 
     A NULL or empty text has the end id alone. Documents without an id come first. Rows
     that share an id stay apart, ordered by a hash of the text. An empty table gives
-    files without blocks.
+    files without blocks. With ``plain_names`` the names of special tokens are ordinary text.
     """
     tokenizer = load_tokenizer(documents.sparkSession, tokenizer_file)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer.value)
+        encode = encoder(tokenizer.value, plain_names)
         bits = width(max(encode.vocabulary_size, end_id + 1))
         end = np.array([end_id], dtype="<u4").tobytes()
         shard, block, first, held, ids, ends = TaskContext.get().partitionId(), 0, 0, 0, [], []

@@ -146,7 +146,7 @@ def _rows(sequences: list[tuple[int, Sequence]]) -> pa.RecordBatch:
 
 
 def pack_documents(documents: DataFrame, limits: Limits = Limits(), tokenizer_file: str | None = None,
-                   end_id: int = END_ID, prompt_column: str | None = None) -> DataFrame:
+                   end_id: int = END_ID, prompt_column: str | None = None, plain_names: bool = False) -> DataFrame:
     """Encode every ``text``, append ``end_id``, and pack the ids into sequences.
 
     Returns a row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``,
@@ -154,12 +154,13 @@ def pack_documents(documents: DataFrame, limits: Limits = Limits(), tokenizer_fi
     it) and ``ids`` (little-endian unsigned 32-bit integers). ``prompt_column`` names a text with
     which ``text`` begins and whose tokens bear no loss. A NULL text is empty and has the
     end id alone. Repeated rows are packed as often as they occur. Each task packs the
-    documents that it reads, so at most one sequence a task has much padding.
+    documents that it reads, so at most one sequence a task has much padding. With
+    ``plain_names`` the names of special tokens are ordinary text.
     """
     tokenizer = load_tokenizer(documents.sparkSession, tokenizer_file)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer, end = encoder(tokenizer.value), Packer(limits), np.array([end_id], "<u4").tobytes()
+        encode, packer, end = encoder(tokenizer.value, plain_names), Packer(limits), np.array([end_id], "<u4").tobytes()
         number, done = TaskContext.get().partitionId() << 40, []
 
         def pieces() -> Iterator[Sequence]:
@@ -188,8 +189,8 @@ def pack_documents(documents: DataFrame, limits: Limits = Limits(), tokenizer_fi
 
 
 def packed_pieces(documents: DataFrame) -> DataFrame:
-    """Place and checksum of each piece of ``documents`` in sequences of 2048 tokens."""
-    return pack_documents(documents).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+    """Place and checksum of each piece of ``documents`` in sequences of 2048 tokens, however many pieces these hold."""
+    return pack_documents(documents, Limits(segments=2048)).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                                             "doc_tokens", "sequence_id", "offset")
 
 

@@ -69,7 +69,8 @@ def pattern_spans(text: str) -> list[Span]:
         at = text.find("@", max(at + 1, done))
     if not _MARK.search(text):
         return found
-    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split("."))]
+    found += [(1, *m.span()) for m in _IP.finditer(text) if all(len(n := p.lstrip("0")) <= 3 and int(n or 0) <= 255
+                                                                 for p in m.group().split("."))]
     found += [(2, *m.span()) for m in _CARD.finditer(text)
               if m.end() - m.start() >= 16 and 16 <= len(d := _digits(m.group())) <= 19 and passes_luhn(d)]
     found += [(3, *m.span()) for m in _PHONE.finditer(text) if 8 <= len(_digits(m.group())) <= 15]
