@@ -5,8 +5,11 @@ import os
 import pytest
 
 from tests.compare import compare, duckdb_over
-from tidewater.plans import cases, dimensions, hierarchy, sales, trips
-from tidewater.plans import cases_sql, dimensions_sql, hierarchy_sql, sales_sql, trips_sql
+from tidewater.plans import cases, changes, dimensions, hierarchy, products, sales, summaries, trips, wide_sales
+from tidewater.plans import (
+    cases_sql, changes_sql, dimensions_sql, hierarchy_sql, products_sql, sales_sql, summaries_sql, trips_sql, wide_sales_sql,
+)
+from tidewater.streaming import case_dumps
 
 PAIRS = {
     "monthly_customer_sales": (sales.monthly_customer_sales, sales_sql.MONTHLY_CUSTOMER_SALES),
@@ -79,6 +82,14 @@ PAIRS = {
     "api_fetch_summary": (cases.api_fetch_summary, cases_sql.API_FETCH_SUMMARY),
     "case_reporting_lag": (cases.case_reporting_lag, cases_sql.CASE_REPORTING_LAG),
     "trip_payment_mix": (trips.trip_payment_mix, trips_sql.TRIP_PAYMENT_MIX),
+    "sales_wide_table": (wide_sales.sales_wide_table, wide_sales_sql.SALES_WIDE_TABLE),
+    "customer_geography_sales": (wide_sales.customer_geography_sales, wide_sales_sql.CUSTOMER_GEOGRAPHY_SALES),
+    "customer_join_tables": (wide_sales.customer_join_tables, wide_sales_sql.CUSTOMER_JOIN_TABLES),
+    "sales_restatement_history": (changes.sales_restatement_history, changes_sql.SALES_RESTATEMENT_HISTORY),
+    "dim_customer_history": (changes.dim_customer_history, changes_sql.DIM_CUSTOMER_HISTORY),
+    "products_bought_together": (products.products_bought_together, products_sql.PRODUCTS_BOUGHT_TOGETHER),
+    "sales_subtotals": (summaries.sales_subtotals, summaries_sql.SALES_SUBTOTALS),
+    "stream_case_dumps": (case_dumps.stream_case_dumps, cases_sql.CURRENT_CASES),
 }
 
 

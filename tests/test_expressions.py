@@ -62,9 +62,9 @@ def test_title_is_case_sensitive(spark, ansi):
 
 
 def test_lenient_int(spark, ansi):
-    df = one_col(spark, ["34", "1.5", "28-35", "", None, ".5", " 7 ", "-3", "+4", "99999999999"])
+    df = one_col(spark, ["34", "1.5", "28-35", "", None, ".5", " 7 ", "-3", "+4", "99999999999", "1.", "1..", "1.\n"])
     got = [r[0] for r in df.select(lenient_int("v")).collect()]
-    assert got == [34, 1, None, None, None, None, 7, -3, 4, None]
+    assert got == [34, 1, None, None, None, None, 7, -3, 4, None, 1, None, None]
 
 
 def test_finite_number(spark, ansi):

@@ -87,7 +87,7 @@ def test_single_csv_file(spark):
     files = glob.glob(f"{out}/*.csv")
     assert len(files) == 1
     with open(files[0]) as fh:
-        assert sorted(fh.read().splitlines()) == ["a,", "b,"]
+        assert sorted(fh.read().splitlines()) == ['a,""', "b,"]
 
 
 def test_landing_fails_on_error_status(spark):
@@ -246,7 +246,9 @@ def test_all_recorded_attempts_are_replayed(spark):
 def test_only_objects_with_a_record_array_are_envelopes(spark):
     # Made-up response bodies.
     bodies = {'{"raw_data":[]}': True, '\n {"raw_data":[{"notes":"}"}]}\n': True, '{"raw_data":"[1]"}': False,
-              '{"raw_data":[]} more': False, '[{"raw_data":[]}]': False, "": False, '{"raw_data":null}': False, "<html>": False}
+              '{"raw_data":[]} more': False,
+              '{"raw_data":[]} {"x":1}': False, '{"raw_data":[]} more }': False, '{"raw_data":[]},"b":{"x":1}': False,
+              '{"raw_data":[],"a":"\\u00e9 {"}': True, '{"raw_data":[]': False, None: False, '[{"raw_data":[]}]': False, "": False, '{"raw_data":null}': False, "<html>": False}
     table = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = {r.body: r.ok for r in table.select("body", cases.accepted(F.lit(200), F.col("body")).alias("ok")).collect()}
     assert got == bodies

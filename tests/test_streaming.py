@@ -8,7 +8,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tests.compare import normalized
-from tidewater.streaming import jobs
+from tidewater.session import fresh_dir
+from tidewater.streaming import case_dumps, jobs
 
 SCHEMA = ("SalesOrderNumber string, SalesOrderLineNumber int, OrderDateKey int, CustomerKey bigint, "
           "SalesAmount decimal(19,4), OrderDate timestamp_ntz, LoadedAt timestamp_ntz")
@@ -34,6 +35,21 @@ def line(order, n, day, amount, loaded_day, customer=1):
     return (order, n, int(d.strftime("%Y%m%d")), customer, Decimal(amount), d, ts(loaded_day, 2))
 
 
+def test_case_dumps_in_any_order_and_with_restarts(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/odd/case_documents.parquet")
+    want = None
+    for order in (F.asc("fetched_at"), F.desc("fetched_at")):
+        base = fresh_dir(spark, "dumps")
+        parts = [r.doc_id for r in docs.orderBy(order, "doc_id").select("doc_id").distinct().collect()]
+        for k in range(3):
+            # Files arrive between two runs of the stream.
+            docs.where(F.col("doc_id").isin(parts[k::3])).coalesce(1).write.parquet(f"{base}/source/{k}")
+            case_dumps.follow_case_dumps(spark, f"{base}/source", f"{base}/log", f"{base}/checkpoint", docs.schema)
+        got = normalized(case_dumps.current_cases(spark, f"{base}/log").collect())
+        want = want or got
+        assert got == want and got
+
+
 def test_fact_ingest_keeps_the_newest_version_whatever_the_arrival_order(spark):
     base = scratch()
     # A correction (loaded on day 40) arrives before the original line (loaded on day 35).

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign, digits, and optionally a dot followed by more digits.
-INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
+# An optional sign, digits, and optionally a dot with or without digits after it.
+INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 # A finite decimal number: optional sign, digits with an optional fraction, or a bare fraction.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
@@ -18,7 +18,7 @@ def _c(col: Column | str) -> Column:
 def lenient_int(col: Column | str) -> Column:
     """Integer part of trimmed numeric text; NULL for anything else.
 
-    '34' gives 34, '1.5' gives 1, while '28-35', '', '.5' and NULL give NULL. The
+    '34' gives 34, '1.5' and '1.' give 1, while '28-35', '', '.5' and NULL give NULL. The
     fraction is cut off, never rounded, and values outside the int range give NULL.
     """
     t = F.trim(_c(col))

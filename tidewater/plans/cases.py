@@ -65,10 +65,11 @@ def records(docs: DataFrame, *carry: str) -> DataFrame:
     return exploded.select(*carry, "pos", *[F.col(f"r.{f}").alias(f) for f in RECORD_FIELDS])
 
 
-def normalize(recs: DataFrame) -> DataFrame:
-    """Typed case rows: integer age and case count, defaults, and the ``timekey`` day key."""
+def normalize(recs: DataFrame, *carry: str) -> DataFrame:
+    """Typed case rows: integer age and case count, defaults, and the ``timekey`` day key, after the ``carry`` columns."""
     c = F.col
     return recs.select(
+        *carry,
         F.coalesce(lenient_int("agebracket"), F.lit(AGE_DEFAULT)).alias("agebracket"),
         c("contractedfromwhichpatientsuspected").alias("patientsuspected"),
         c("currentstatus"),
@@ -100,10 +101,14 @@ def read_normalized_cases(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*NORMALIZED_COLUMNS)
 
 
-def normalize_cases(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Flatten and type the case dumps, write them by day, and return the rows read back."""
+def normalize_cases(spark: SparkSession, root: str, out: str | None = None, json: str | None = None) -> DataFrame:
+    """Flatten and type the case dumps, write them by day, and return the rows read back.
+
+    ``json`` names a folder of whole-file JSON dumps to read instead of the dumps table.
+    """
     out = out or fresh_dir(spark, "normalize_cases")
-    write_normalized_cases(normalize(records(read_table(spark, root, DOCS))), out)
+    dumps = read_case_dumps(spark, json) if json else read_table(spark, root, DOCS)
+    write_normalized_cases(normalize(records(dumps)), out)
     return read_normalized_cases(spark, out)
 
 
@@ -195,8 +200,12 @@ def approx_distinct_patients_by_state(spark: SparkSession, root: str) -> DataFra
 def _is_envelope(body: Column) -> Column:
     """True when ``body`` is a JSON object whose ``raw_data`` is an array."""
     records = F.try_variant_get(F.try_parse_json(body), "$.raw_data", "array<variant>")
-    # The parser takes text after the object, so the end is tested apart.
-    return records.isNotNull() & body.rlike(r"(?s)\A\s*\{.*\}\s*\z")
+    # The parser takes text after the object. Inside another object such text is an error or
+    # adds keys; the second key depends on the body, so the body can't hold it.
+    mark = F.md5(body)
+    wrapped = F.concat(F.lit('{"a":'), body, F.lit(',"'), mark, F.lit('":1}'))
+    alone = F.json_object_keys(wrapped) == F.array(F.lit("a"), mark)
+    return records.isNotNull() & F.coalesce(alone, F.lit(False)) & body.rlike(r"\A\s*\{")
 
 
 def final_responses(responses: DataFrame) -> DataFrame:

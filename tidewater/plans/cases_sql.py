@@ -4,7 +4,7 @@ from tidewater.plans.cases import RECORD_FIELDS
 
 
 def _lenient_int(col: str) -> str:
-    return (f"(CASE WHEN regexp_matches(trim({col}), '^([+-]?[0-9]+)(\\.[0-9]+)?$') "
+    return (f"(CASE WHEN regexp_matches(trim({col}), '^([+-]?[0-9]+)(\\.[0-9]*)?$') "
             f"THEN TRY_CAST(regexp_extract(trim({col}), '^([+-]?[0-9]+)', 1) AS INTEGER) END)")
 
 
@@ -115,3 +115,6 @@ SELECT detectedstate, strftime(announced, '%Y%m') AS announce_month, count(*) AS
        avg(changed - announced) AS avg_lag_days, CAST(max(changed - announced) AS INTEGER) AS max_lag_days,
        count(*) FILTER (WHERE changed - announced < 0) AS changed_before_announce
 FROM d WHERE announced IS NOT NULL AND changed IS NOT NULL GROUP BY 1, 2"""
+
+CURRENT_CASES = f"""WITH {LATEST_CTE}
+{NORMALIZED.replace("SELECT", "SELECT entryid, doc_id,", 1).replace("FROM recs", "FROM latest")}"""

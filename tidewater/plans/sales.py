@@ -13,6 +13,7 @@ Conventions shared by every job here:
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 from functools import reduce
@@ -40,6 +41,7 @@ from tidewater.sinks.files import complete_folders, replace_partitions, write_mo
 from tidewater.sinks.jdbc import conform_schema, write_jdbc_append
 from tidewater.sources.files import read_table, sql_over_views
 
+LOG = logging.getLogger(__name__)
 _TABLE_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?")
 FACT = "fact_internet_sales"
 CUSTOMER = "customer_staging"
@@ -399,7 +401,9 @@ def orphan_rows(fact: DataFrame, customer: DataFrame) -> DataFrame:
 def quarantine_orphans(fact: DataFrame, customer: DataFrame, folder: str) -> int:
     """Write orphan fact rows to ``folder`` and return how many there are."""
     write_parquet(orphan_rows(fact, customer), folder)
-    return fact.sparkSession.read.parquet(folder).count()
+    orphans = fact.sparkSession.read.parquet(folder).count()
+    LOG.info("%d fact rows without a staged customer written to %s", orphans, folder)
+    return orphans
 
 
 def orphan_sales_quarantine(spark: SparkSession, root: str,

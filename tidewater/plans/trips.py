@@ -8,6 +8,8 @@ session's ANSI setting.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,9 @@ from tidewater.operators.filters import positive_numbers, rename_ignoring_case
 from tidewater.operators.fit import linear_fit
 from tidewater.session import fresh_dir
 from tidewater.sinks.files import write_csv, write_parquet
-from tidewater.sources.files import read_table
+from tidewater.sources.files import read_table, scan_csv
 
+LOG = logging.getLogger(__name__)
 RAW = "taxi_trips_raw"
 ZONE_RENAMES = {"PULocationID": "PickupLocationId", "DOLocationID": "DropLocationId"}
 PERIOD_START = "2020-01-01 00:00:00"
@@ -78,17 +81,20 @@ def export_clean_trips(raw: DataFrame, out_root: str) -> dict[str, int]:
     write_parquet(clean(observed), parquet_path)
     spark = raw.sparkSession
     write_csv(spark.read.parquet(parquet_path), f"{out_root.rstrip('/')}/trips.csv")
-    try:
-        return {k: int(v) for k, v in obs.get.items()}
-    except Exception:
-        # The optimizer can remove the observed node from a plan it proves empty.
-        return {r.step: int(r.rows) for r in funnel(raw).collect()}
+    # The optimizer removes the observed node from a plan that it proves empty.
+    counts = {k: int(v) for k, v in obs.get.items()} or {r.step: int(r.rows) for r in funnel(raw).collect()}
+    LOG.info("trips left after each cleaning rule: %s", counts)
+    return counts
+
 
+def clean_trips(spark: SparkSession, root: str, out_root: str | None = None, csv: str | None = None) -> DataFrame:
+    """Clean raw trips, export them as CSV and Parquet, and return the exported rows.
 
-def clean_trips(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Clean raw trips, export them as CSV and Parquet, and return the exported rows."""
+    ``csv`` names header CSV files to read instead of the raw trips table. The rows left
+    after each rule are logged.
+    """
     out_root = out_root or fresh_dir(spark, "clean_trips")
-    export_clean_trips(read_table(spark, root, RAW), out_root)
+    export_clean_trips(scan_csv(spark, csv) if csv else read_table(spark, root, RAW), out_root)
     return spark.read.parquet(f"{out_root}/trips.parquet")
 
 

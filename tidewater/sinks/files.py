@@ -30,11 +30,11 @@ def write_csv(df: DataFrame, path: str, date_format: str | None = None,
 def write_csv_single(df: DataFrame, path: str, header: bool = False) -> None:
     """Overwrite ``path`` with exactly one headerless CSV file.
 
-    Empty strings are written as empty fields. The final shuffle to one partition
+    An empty string is written as a quoted empty field and NULL as nothing. The final shuffle to one partition
     keeps every upstream stage parallel; only the file write is a single task.
     """
     (df.repartition(1).write.mode("overwrite")
-       .option("header", header).option("emptyValue", "")
+       .option("header", header)
        .csv(path))
 
 
