@@ -45,6 +45,15 @@ def test_taken_words_come_near_targets(spark):
     assert again == {(r["doc_id"], r["copies"]) for r in copies.collect()}
 
 
+def test_small_sources_come_near_their_targets_too(spark):
+    # Twenty sources of fifty documents, from a few words to thousands.
+    pick = random.Random(8)
+    rows = [(k, "w " * int(10 ** pick.gauss(2.2, 0.5)), f"s{k % 20}") for k in range(1000)]
+    copies = mixed_copies(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    found = copies.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("target").alias("target")).collect()
+    assert len(found) == 20 and all(r["taken"] == pytest.approx(r["target"], rel=0.02) for r in found)
+
+
 def test_every_document_keeps_its_chance(spark):
     documents = spark.createDataFrame([(k, "w " * (k % 7 + 1), "ab"[k % 2]) for k in range(60)], "doc_id bigint, text string, source string")
     taken = Counter()

@@ -3,9 +3,12 @@
 A source's target divided by its size is the number of copies that each of its documents
 should have. The whole part is taken as it is. The fraction is a probability, and pivotal
 rounding settles these: of two documents, one passes probability to the other until one of
-them is surely in or surely out. Documents of like size meet first, so the words taken
-stay near the target. What is left over from each group meets others of its source one level
+them is surely in or surely out. What passes is measured in words, so the words expected of a
+source never change. What is left over from each group of documents meets others of its source one level
 up, in a reduction tree, until one document a source remains and is drawn.
+
+That last document may be a large one. So a source's large documents are settled first, and what they took
+too much or too little is made up for by the chances of the smaller ones.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from tidewater.llm.workspace import Workspace
 
 #: Documents that are settled together, on average; one of them goes on to the next level.
 GROUP_DOCUMENTS = 128
+#: The smallest documents, which hold up to these shares of a source's words, are settled after the larger ones.
+SMALL_SHARES = (2 / 3, 1 / 4, 1 / 32)
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -59,14 +64,17 @@ def _settle(items: Column) -> Column:
     """Pair documents in order: the one still open with the next, until one remains open."""
 
     def pair(state: Column, item: Column) -> Column:
-        held, p, q = state["open"], state["open"]["p"], item["p"]
-        total, certain = p + q, p + q >= 1
-        # The held document wins with this chance; then it is in, or gets all of the probability.
-        wins = item["u"] < F.when(certain, (1 - q) / (2 - total)).otherwise(p / total)
-        # With enough for one, the winner is settled; else the loser is.
-        settles_held = wins == certain
-        settled = F.when(settles_held, held).otherwise(item).withField("p", certain.cast("double"))
-        left = F.when(settles_held, item).otherwise(held).withField("p", F.when(certain, total - 1).otherwise(total))
+        held = state["open"]
+        p, q, s, t = held["p"], item["p"], held["size"], item["size"]
+        # Words that can pass to the held document, and from it, before one of the two is settled.
+        gain, loss = F.least((1 - p) * s, q * t), F.least(p * s, (1 - q) * t)
+        # With these chances either document expects what it had.
+        gains = item["u"] * (gain + loss) < loss
+        moved = F.when(gains, gain).otherwise(-loss)
+        settles_held = F.when(gains, (1 - p) * s <= q * t).otherwise(p * s <= (1 - q) * t)
+        settled = F.when(settles_held, held.withField("p", gains.cast("double"))).otherwise(item.withField("p", (~gains).cast("double")))
+        rest = F.when(settles_held, q - moved / t).otherwise(p + moved / s)
+        left = F.when(settles_held, item).otherwise(held).withField("p", F.greatest(F.lit(0.0), F.least(F.lit(1.0), rest)))
         return F.struct(left.alias("open"), F.concat(state["settled"], F.array(settled)).alias("settled"))
 
     start = F.struct(items[0].alias("open"), F.slice(items, 1, 0).alias("settled"))
@@ -76,21 +84,17 @@ def _settle(items: Column) -> Column:
 def rounded_copies(chances: DataFrame, space: Workspace, seed: int = 0) -> DataFrame:
     """Settle the chance ``p`` of each ``doc_id`` within its ``source``: returns the rows' ``item`` with ``p`` 0 or 1.
 
-    ``chances`` has ``source``, ``doc_id``, ``size``, ``copies`` and ``p`` above 0 and below 1. The
-    settled number of documents of a source differs from the sum of its chances by less
-    than one.
+    ``chances`` has ``source``, ``doc_id``, ``size`` above 0, ``copies`` and ``p`` from 0 to below 1. The
+    words of the documents that are in differ from those expected by less than one document's.
     """
     left, settled, level = chances, [], 0
     while True:
-        band = F.floor(4 * F.log2(F.col("size") + 1)) if level == 0 else F.lit(0)
-        banded = left.select("source", band.alias("band"), "doc_id", F.struct(
-            "size", "doc_id", "copies", "p", _draw(level, seed).alias("u")).alias("item"))
-        groups = banded.groupBy("source", "band").agg(F.ceil(F.count("*") / GROUP_DOCUMENTS).alias("groups"))
-        joined = banded.alias("x").join(groups.alias("g"), F.col("x.source").eqNullSafe(F.col("g.source"))
-                                        & (F.col("x.band") == F.col("g.band")))
+        groups = left.groupBy("source").agg(F.ceil(F.count("*") / GROUP_DOCUMENTS).alias("groups"))
+        joined = left.alias("x").join(groups.alias("g"), F.col("x.source").eqNullSafe(F.col("g.source")))
         group = F.pmod(F.xxhash64("doc_id", F.lit(level)), F.col("groups"))
+        item = F.struct("size", "doc_id", "copies", "p", _draw(level, seed).alias("u"))
         result = space.keep(
-            joined.select("x.source", "x.band", group.alias("group"), "item").groupBy("source", "band", "group")
+            joined.select("x.source", group.alias("group"), item.alias("item")).groupBy("source", "group")
             .agg(_settle(F.array_sort(F.collect_list("item"))).alias("done")).select("source", "done.*"))
         settled.append(result.select("source", F.explode("settled").alias("item")))
         left = result.select("source", "open.size", "open.doc_id", "open.copies", "open.p")
@@ -102,6 +106,17 @@ def rounded_copies(chances: DataFrame, space: Workspace, seed: int = 0) -> DataF
         level += 1
 
 
+def _turns(sizes: DataFrame) -> DataFrame:
+    """When documents of each ``source`` and ``band`` of sizes are settled, and how many words are settled then."""
+    up_to = Window.partitionBy("source").orderBy("band")
+    # A few rows per source and doubling of the size.
+    bands = sizes.groupBy("source", "band").agg(F.sum("size").alias("words"))
+    share = F.sum("words").over(up_to) / F.sum("words").over(Window.partitionBy("source"))
+    turn = sum((F.when(share <= s, 1).otherwise(0) for s in SMALL_SHARES), F.lit(0))
+    return bands.withColumn("turn", turn).select(
+        "source", "band", "turn", F.sum("words").over(Window.partitionBy("source", "turn")).alias("words"))
+
+
 def mixed_copies(documents: DataFrame, most_copies: int = 3, seed: int = 0) -> DataFrame:
     """How often the mix takes each document: ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target``, ``copies``.
 
@@ -113,17 +128,30 @@ def mixed_copies(documents: DataFrame, most_copies: int = 3, seed: int = 0) -> D
     sizes = space.keep(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
                        .groupBy("doc_id", "source").agg(F.sum("size").alias("size")))
     targets = space.keep(source_targets(sizes, most_copies))
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    shares = targets.select("source", F.floor(rate).alias("copies"), (rate - F.floor(rate)).alias("p"))
-    rated = (sizes.alias("d").join(shares.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-             .select("d.source", "doc_id", "size", "copies", "p"))
-    open_rows = (F.col("p") > 0) & (F.col("size") > 0)
-    chosen = rounded_copies(rated.where(open_rows), space, seed).select(
-        "source", "item.doc_id", "item.size", (F.col("item.copies") + F.col("item.p").cast("bigint")).alias("copies"))
+    banded = sizes.where("size > 0").withColumn("band", F.floor(2 * F.log2("size")))
+    turns = space.keep(_turns(banded).alias("t").join(targets.alias("s"), F.col("t.source").eqNullSafe(F.col("s.source"))).select(
+        "t.*", (F.col("target") / F.col("source_size")).alias("rate")))
+    # Words that each source still has to take, or took too much.
+    owed = targets.select("source", F.lit(0.0).alias("owed"))
+    chosen = []
+    for turn in range(len(SMALL_SHARES) + 1):
+        now = turns.where(F.col("turn") == turn).alias("t").join(owed.alias("o"), F.col("t.source").eqNullSafe(F.col("o.source")))
+        fair = F.greatest(F.lit(0.0), F.least(F.lit(float(most_copies)), F.col("rate") + F.col("owed") / F.col("words")))
+        rates = now.select("t.source", "band", fair.alias("fair"))
+        rated = banded.alias("d").join(rates.alias("r"), F.col("d.source").eqNullSafe(F.col("r.source")) & (F.col("d.band") == F.col("r.band")))
+        chances = rated.select("d.source", "doc_id", "size", F.floor("fair").alias("copies"), (F.col("fair") - F.floor("fair")).alias("p"))
+        done = rounded_copies(chances, space, seed).select(
+            "source", "item.doc_id", "item.size", (F.col("item.copies") + F.col("item.p").cast("bigint")).alias("copies"))
+        chosen.append(done)
+        if turn < len(SMALL_SHARES):
+            expected = turns.where(F.col("turn") == turn).select("source", "words", "rate").distinct()
+            change = expected.select("source", (F.col("words") * F.col("rate")).alias("owed")).unionByName(
+                done.select("source", (-F.col("size") * F.col("copies")).cast("double").alias("owed"))).unionByName(owed)
+            owed = space.keep(change.groupBy("source").agg(F.round(F.sum("owed"), 3).alias("owed")))
     # A document without words is taken once.
-    plain = rated.where(~open_rows).select(
-        "source", "doc_id", "size", F.when(F.col("size") > 0, F.col("copies")).otherwise(F.lit(1)).alias("copies"))
-    return (chosen.unionByName(plain).alias("d").join(targets.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
+    plain = sizes.where("size = 0").select("source", "doc_id", "size", F.lit(1).cast("bigint").alias("copies"))
+    every = reduce(DataFrame.unionByName, [*chosen, plain])
+    return (every.alias("d").join(targets.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
             .select("doc_id", "d.source", "size", "source_size", "target", "copies"))
 
 
