@@ -5,9 +5,12 @@ import os
 import pytest
 
 from tests.compare import compare, duckdb_over
-from tidewater.plans import cases, changes, dimensions, hierarchy, products, sales, summaries, trips, wide_sales
 from tidewater.plans import (
-    cases_sql, changes_sql, dimensions_sql, hierarchy_sql, products_sql, sales_sql, summaries_sql, trips_sql, wide_sales_sql,
+    case_groups, cases, changes, dimensions, hierarchy, products, releases, sales, summaries, trips, wide_sales,
+)
+from tidewater.plans import (
+    case_groups_sql, cases_sql, changes_sql, dimensions_sql, hierarchy_sql, products_sql, releases_sql, sales_sql, summaries_sql,
+    trips_sql, wide_sales_sql,
 )
 from tidewater.streaming import case_dumps
 
@@ -88,6 +91,11 @@ PAIRS = {
     "sales_restatement_history": (changes.sales_restatement_history, changes_sql.SALES_RESTATEMENT_HISTORY),
     "dim_customer_history": (changes.dim_customer_history, changes_sql.DIM_CUSTOMER_HISTORY),
     "products_bought_together": (products.products_bought_together, products_sql.PRODUCTS_BOUGHT_TOGETHER),
+    "case_outbreak_clusters": (case_groups.case_outbreak_clusters, case_groups_sql.CASE_OUTBREAK_CLUSTERS),
+    "case_public_extract": (case_groups.case_public_extract, case_groups_sql.CASE_PUBLIC_EXTRACT),
+    "star_schema_release": (releases.star_schema_release, releases_sql.STAR_SCHEMA_RELEASE),
+    "customer_data_retention": (releases.customer_data_retention, releases_sql.CUSTOMER_DATA_RETENTION),
+    "trip_fleet_peaks": (trips.trip_fleet_peaks, trips_sql.TRIP_FLEET_PEAKS),
     "sales_subtotals": (summaries.sales_subtotals, summaries_sql.SALES_SUBTOTALS),
     "stream_case_dumps": (case_dumps.stream_case_dumps, cases_sql.CURRENT_CASES),
 }

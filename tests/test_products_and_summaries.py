@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import duckdb_over
 from tidewater.operators.baskets import pair_counts
-from tidewater.plans import products, summaries, summaries_sql
+from tidewater.plans import products, products_sql, summaries, summaries_sql
 from tidewater.plans.sales import FACT, current_lines
 from tidewater.sources.files import read_table
 
@@ -118,3 +118,19 @@ def test_subtotals_equal_separate_aggregates(spark, data_root):
     assert totals.select("l", "s").distinct().count() == 1
     # A NULL country is a group of its own beside the subtotal over all countries.
     assert got.where("grouped_by = 'country' AND country IS NULL").count() == 1
+
+
+def test_forecasts_are_no_worse_than_the_yearly_mean(spark, data_root):
+    root = f"{data_root}/sf0.1"
+    want = {(r[0], r[1]): (float(r[2]), float(r[3])) for r in duckdb_over(root).sql(products_sql.DEMAND_AND_YEARLY_MEAN).fetchall()}
+    got = {(r.ProductKey, r.month_key): r.quantity for r in products.product_demand_forecast(spark, root).collect()}
+    assert set(got) == set(want) and all(q >= 0 for q in got.values())
+    assert sum(abs(got[k] - ordered) for k, (ordered, _) in want.items()) <= 1.1 * sum(abs(mean - ordered) for ordered, mean in want.values())
+
+
+def test_forecast_months_run_over_the_year(spark):
+    # Made-up lines: one product sells 4 a month, another was returned more often than sold.
+    rows = [(1, 20200000 + 100 * m + 5, 4) for m in range(1, 12)] + [(2, 20201105, -3), (3, 20201205, 9)]
+    got = products.forecast_demand(spark.createDataFrame(rows, "ProductKey long, OrderDateKey int, OrderQuantity int"), "202012").collect()
+    assert {(r.ProductKey, r.month_key) for r in got} == {(p, m) for p in (1, 2) for m in ("202012", "202101", "202102")}
+    assert {r.quantity for r in got if r.ProductKey == 1} == {4.0} and {r.quantity for r in got if r.ProductKey == 2} == {0.0}

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.dates import order_month, valid_month
 from tidewater.operators.baskets import pair_counts
 from tidewater.plans.sales import FACT, current_lines
 from tidewater.session import checkpoint_root
@@ -18,6 +19,12 @@ STRONGEST = 50
 #: Best-selling products that every customer's choice starts from, sent to all tasks.
 LEADERS = 200
 
+FIRST_FORECAST = "202110"
+#: Months that a product's mean may be taken over, and factors that may correct it. The best pair is learned.
+MEMORIES = (3, 6, 12, 24)
+FACTORS = (0.7, 0.8, 0.9, 1.0, 1.1, 1.2)
+AHEAD = 3
+
 
 def bought_together(lines: DataFrame) -> DataFrame:
     """Pairs of products that share an order, and how much more often than chance they do (``lift``).
@@ -119,3 +126,38 @@ def product_recommendations(spark: SparkSession, root: str, cutoff: str = CUTOFF
     """Ten products for each customer, learned from the orders before ``cutoff``."""
     before = F.col("OrderDate") < F.lit(cutoff).cast("timestamp_ntz")
     return recommend(current_lines(read_table(spark, root, FACT)).where(before))
+
+
+def forecast_demand(lines: DataFrame, first: str) -> DataFrame:
+    """Expected quantity per product in the month ``first`` and the two after it, from the orders before it.
+
+    A forecast is a product's mean monthly quantity over its last months, times a factor. How many months and
+    which factor is decided for all products together: those that would have given the smallest
+    absolute error in the last three known months, when only earlier ones are used. A product gets the same
+    forecast for all three months. Quantities that were returned can't make a forecast negative.
+    """
+    checkpoint_root(lines.sparkSession)
+    number = int(valid_month(first)[:4]) * 12 + int(first[4:])
+    month = order_month("OrderDateKey")
+    age = F.lit(number) - F.floor(month / 100) * 12 - F.pmod(month, F.lit(100))  # 1 for the month before the first
+
+    def sold(start: int, months: int) -> Column:
+        return F.coalesce(F.sum(F.when(age.between(start, start + months - 1), F.col("OrderQuantity"))), F.lit(0))
+
+    known = (lines.where((age > 0) & F.col("ProductKey").isNotNull()).groupBy("ProductKey").agg(
+        *[sold(1, m).alias(f"now{m}") for m in MEMORIES], *[sold(1 + AHEAD, m).alias(f"then{m}") for m in MEMORIES],
+        *[sold(k, 1).alias(f"sold{k}") for k in range(1, AHEAD + 1)])).checkpoint()
+
+    def expected(when: str, months: int, factor: float) -> Column:
+        return F.greatest(F.lit(0.0), F.col(f"{when}{months}") * (factor / months))
+
+    choices = [(m, f) for m in MEMORIES for f in FACTORS]
+    errors = known.agg(*[F.sum(sum(F.abs(expected("then", m, f) - F.col(f"sold{k}")) for k in range(1, AHEAD + 1))) for m, f in choices]).first()
+    months, factor = min(zip(choices, errors), key=lambda pair: pair[1] or 0.0)[0]
+    keys = F.array(*[F.lit(f"{(number + k - 1) // 12:04}{(number + k - 1) % 12 + 1:02}") for k in range(AHEAD)])
+    return known.select("ProductKey", F.explode(keys).alias("month_key"), expected("now", months, factor).alias("quantity"))
+
+
+def product_demand_forecast(spark: SparkSession, root: str, first: str = FIRST_FORECAST) -> DataFrame:
+    """Quantity that each product is expected to sell in each of three months."""
+    return forecast_demand(current_lines(read_table(spark, root, FACT)), first)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import finite_number, parse_local_timestamp
@@ -220,3 +220,34 @@ def trip_payment_mix(spark: SparkSession, root: str) -> DataFrame:
     share = F.when(F.col("fare_total") != 0, F.col("tip_total") / F.col("fare_total"))
     return g.select("payment_type", "pickup_month", "trips", "fare_total", "tip_total",
                     share.alias("tip_share"))
+
+
+def fleet_peaks(trips: DataFrame) -> DataFrame:
+    """Each vendor's greatest number of trips under way on a day, and when it was first reached.
+
+    ``trips`` are cleaned trips. Pickups and drop-offs are counted per vendor and second. A day is
+    counted by itself, starting from the trips that were under way at midnight, so no
+    task passes over a vendor's whole history. Trips whose times don't parse or don't run forward are left out.
+    """
+    times = trips.select("VendorID", parse_local_timestamp("tpep_pickup_datetime").alias("start"),
+                         parse_local_timestamp("tpep_dropoff_datetime").alias("end")).where("end > start")
+    changes = times.select("VendorID", F.inline(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("started"), F.lit(0).alias("ended")),
+        F.struct(F.col("end").alias("at"), F.lit(0).alias("started"), F.lit(1).alias("ended")))))
+    seconds = changes.groupBy("VendorID", F.to_date("at").alias("day"), "at").agg(
+        F.sum("started").alias("started"), F.sum(F.col("started") - F.col("ended")).alias("change"))
+    # One row per vendor and day.
+    earlier = Window.partitionBy("VendorID").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    nights = seconds.groupBy("VendorID", "day").agg(F.sum("change").alias("change")).select(
+        "VendorID", "day", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("overnight"))
+    so_far = Window.partitionBy("VendorID", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    under_way = seconds.withColumn("so_far", F.sum("change").over(so_far)).where("started > 0")
+    day = under_way.groupBy("VendorID", "day").agg(
+        F.sum("started").alias("trips"), F.max("so_far").alias("most"), F.min_by("at", F.struct(-F.col("so_far"), "at")).alias("peak_at"))
+    return day.join(nights, ["VendorID", "day"]).select(
+        "VendorID", F.col("day").alias("pickup_date"), "trips", (F.col("most") + F.col("overnight")).alias("peak_trips"), "peak_at")
+
+
+def trip_fleet_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Daily peak of the trips under way per vendor."""
+    return fleet_peaks(_clean(spark, root))

@@ -101,3 +101,12 @@ SELECT payment_type, strftime(ts, '%Y%m') AS pickup_month, count(*) AS trips, su
 FROM (SELECT payment_type, {_ts('tpep_pickup_datetime')} AS ts, {_num('fare_amount')} AS fare,
              {_num('tip_amount')} AS tip FROM {CLEANED})
 WHERE ts IS NOT NULL GROUP BY 1, 2"""
+
+TRIP_FLEET_PEAKS = f"""
+WITH t AS (
+  SELECT * FROM (SELECT VendorID AS v, {_ts('tpep_pickup_datetime')} AS s, {_ts('tpep_dropoff_datetime')} AS e FROM {CLEANED}) WHERE e > s),
+moments AS (SELECT v, s, count(*) AS n FROM t GROUP BY 1, 2),
+under_way AS (SELECT m.v, m.s, any_value(m.n) AS n, count(*) AS busy FROM moments m JOIN t ON t.v = m.v AND t.s <= m.s AND t.e > m.s GROUP BY 1, 2)
+SELECT v AS VendorID, CAST(s AS DATE) AS pickup_date, CAST(sum(n) AS BIGINT) AS trips, max(busy) AS peak_trips,
+       arg_min(s, (-busy, s)) AS peak_at
+FROM under_way GROUP BY 1, 2"""

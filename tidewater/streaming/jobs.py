@@ -209,10 +209,8 @@ def daily_sales_with_lateness(spark: SparkSession, source: str, out: str, checkp
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         last_at, before_last, at_last = _previous_state(spark, f"{out}/state", batch_id)
-        # One row per arrival time in this batch; the running maximum needs them in order.
         arrivals = batch.groupBy("LoadedAt").agg(F.max("OrderDate").alias("m"))
-        w = Window.orderBy("LoadedAt").rowsBetween(Window.unboundedPreceding, -1)
-        seen = arrivals.select("LoadedAt", F.max("m").over(w).alias("earlier"))
+        seen = _seen_before(arrivals)
         prior = F.lit(None).cast("timestamp_ntz")
         if last_at is not None:
             prior = (F.when(F.col("LoadedAt") > _ntz(last_at), F.greatest(_ntz(before_last), _ntz(at_last)))
@@ -225,11 +223,11 @@ def daily_sales_with_lateness(spark: SparkSession, source: str, out: str, checkp
             F.count(F.lit(1)).alias("kept_lines"), F.sum("SalesAmount").alias("sales"))
         kept.write.mode("overwrite").parquet(f"{out}/daily/batch={batch_id}")
         rows.where(late).drop("watermark").write.mode("overwrite").parquet(f"{out}/dropped/batch={batch_id}")
-        # The batch's arrival times: one row per LoadedAt value, a short list.
-        groups = [(r.LoadedAt, r.m) for r in arrivals.collect()]
-        if last_at is not None:
-            groups += [(last_at, at_last)]
-        state = _next_state(groups, last_at, before_last)
+        new_last = arrivals.agg(F.max("LoadedAt")).first()[0]
+        at_new, before_new = arrivals.agg(F.max(F.when(F.col("LoadedAt") == _ntz(new_last), F.col("m"))),
+                                          F.max(F.when(F.col("LoadedAt") < _ntz(new_last), F.col("m")))).first()
+        groups = [(new_last, at_new)] + ([(last_at, at_last)] if last_at is not None else [])
+        state = _next_state(groups, last_at, before_last, before_new)
         (spark.createDataFrame([state], "last_at timestamp_ntz, before_last timestamp_ntz, "
                                         "at_last timestamp_ntz")
               .write.mode("overwrite").parquet(f"{out}/state/batch={batch_id}"))
@@ -242,13 +240,29 @@ def _ntz(value) -> Column:
     return F.lit(value.isoformat(sep=" ") if value is not None else None).cast("timestamp_ntz")
 
 
-def _next_state(groups, last_at, before_last):
-    """New (last LoadedAt, max OrderDate before it, max OrderDate at it) from arrival groups."""
+def _seen_before(arrivals: DataFrame) -> DataFrame:
+    """For each ``LoadedAt`` the greatest ``m`` of those before it, as ``earlier``.
+
+    Times are put in order within their day, and days among each other, so that no task
+    passes over all times of a large batch.
+    """
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    dated = arrivals.withColumn("day", F.to_date("LoadedAt"))
+    # One row per day.
+    days = dated.groupBy("day").agg(F.max("m").alias("m")).select("day", F.max("m").over(before(Window.orderBy("day"))).alias("days_before"))
+    inside = F.max("m").over(before(Window.partitionBy("day").orderBy("LoadedAt")))
+    return dated.withColumn("inside", inside).join(days, "day").select("LoadedAt", F.greatest("inside", "days_before").alias("earlier"))
+
+
+def _next_state(groups, last_at, before_last, before_new=None):
+    """New (last LoadedAt, max OrderDate before it, max OrderDate at it) from the last times of the batch and before it."""
     new_last = max(g[0] for g in groups)
     at_values = [m for at, m in groups if at == new_last and m is not None]
     before_values = [m for at, m in groups if at < new_last and m is not None]
     if before_last is not None and last_at is not None and last_at <= new_last:
         before_values.append(before_last)
+    if before_new is not None:
+        before_values.append(before_new)
     return (new_last, max(before_values) if before_values else None,
             max(at_values) if at_values else None)
 
