@@ -100,8 +100,21 @@ def test_probabilities_of_all_words_add_up_to_one(spark, monkeypatch):
     counts = space.keep(sequence_model.word_counts(training))
     vocabulary = sequence_model.read_vocabulary(counts, training.count())
     blocks = space.keep(sequence_model.encoded_blocks(documents.selectExpr("doc_id", "text", "true as trained"), vocabulary))
-    met = space.keep(blocks.selectExpr("block", "posexplode(words) as (place, word)").join(counts, "word"))
-    model, weights = sequence_model.train(blocks, met, vocabulary, space)
-    own = np.array([[r[f"s{k}"] for k in range(sequence_model.STATES)] for r in weights.collect()])
+    blocks, parts = sequence_model.with_own_words(blocks, counts, vocabulary, space)
+    model, weights = sequence_model.train(blocks, parts, vocabulary, space)
+    own = np.concatenate([np.frombuffer(r["weights"], "<f4") for r in weights.where("block < 0").collect()]).reshape(-1, sequence_model.STATES)
     assert len(own) == counts.where(f"n >= {sequence_model.LEAST_COUNT}").count() - 8 > 0
     assert np.allclose(model.emit.sum(axis=0) + own.sum(axis=0), 1)
+
+
+def test_many_blocks_and_parts_give_the_model_of_one(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    texts = [(k, " ".join(f"{'ab'[k % 2]}{j}" for j in random.integers(0, 200, 80))) for k in range(300)]
+    documents = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(3)
+    monkeypatch.setattr(sequence_model, "LISTED_WORDS", 20)
+    scores = []
+    for part_words, block_bytes in ((1 << 18, 8 << 20), (50, 5000)):
+        monkeypatch.setattr(sequence_model, "PART_WORDS", part_words)
+        monkeypatch.setattr(sequence_model, "BLOCK_BYTES", block_bytes)
+        scores.append([r["score"] for r in language_model_scores(documents).orderBy("doc_id").collect()])
+    assert len(scores[0]) == 300 and np.allclose(*scores, rtol=0.002)

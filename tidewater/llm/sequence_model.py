@@ -6,19 +6,22 @@ learnt from chance, share one class, within which a word's probability follows f
 expected to emit each word and to follow each state, and Spark adds the counts up.
 The scaled forward recursion then gives a text's likelihood.
 
-The probabilities of the ``LISTED_WORDS`` most frequent words are sent to all tasks. Those of the other words, whose number grows
-with the corpus, stay in a table; each block of texts meets the rows of its own words in a shuffle.
+The probabilities of the ``LISTED_WORDS`` most frequent words are sent to all tasks. The other words, whose number grows
+with the corpus, are dealt into parts by their hashes. In each round every block of texts sends each part the counts of its own
+words there, as one array, and gets their probabilities back as another. The blocks themselves are stored once, in
+buckets that these arrays are dealt into, and never shuffled again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.quality import id_remainder
@@ -33,8 +36,14 @@ STATES = 8
 ROUNDS = 4
 #: Bytes of text that are encoded together and share the rows of their unlisted words.
 BLOCK_BYTES = 8 << 20
-#: In training, a longer text is read in stretches of so many tokens.
-STRETCH = 256
+#: In training, a longer text is read in stretches of so many tokens, which bounds memory; the steps between these aren't counted.
+STRETCH = 1 << 14
+#: Tokens that are read together in training.
+TOGETHER = 1 << 19
+#: Words of a part, about.
+PART_WORDS = 1 << 18
+# Pieces in which the counts of the listed words are added up.
+_SLICES = 16
 #: Added to a word's count in the base model.
 _ADDED = 0.1
 #: Tokens' worth of trust in the words' overall shares, in each state.
@@ -57,6 +66,24 @@ class Vocabulary:
     rare_tokens: int
     rare_words: int
 
+    @property
+    def part_bits(self) -> int:
+        """The leading bits of a word's hash that name its part."""
+        return max(0, int(self.distinct // PART_WORDS).bit_length())
+
+    @property
+    def unlisted(self) -> tuple[int, int]:
+        """Tokens and number of the words that have probabilities of their own and aren't listed."""
+        return (self.tokens - self.texts - int(self.counts.sum()) - self.rare_tokens,
+                self.distinct - (self.texts > 0) - len(self.counts) - self.rare_words)
+
+    def is_unlisted(self) -> Column:
+        """Tells the rows of a table of words and their numbers ``n`` whose words aren't listed."""
+        if not len(self.hashes):
+            return F.lit(True)
+        last, least = int(self.hashes[self.ranks.argmax()].astype(np.int64)), int(self.counts[-1])
+        return (F.col("n") < least) | ((F.col("n") == least) & (F.col("word") > last))
+
     def ranked(self, words: np.ndarray) -> np.ndarray:
         """Each word's rank, or the number of listed words for another word."""
         if not len(self.hashes):
@@ -200,108 +227,214 @@ def encoded_blocks(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         encoded, "block bigint, doc_ids array<bigint>, trained binary, symbols binary, counts binary, words array<bigint>")
 
 
-def _state_columns(states: int) -> list[str]:
-    return [f"s{k}" for k in range(states)]
+def _short(values: np.ndarray) -> bytes:
+    """32-bit floats rounded to their upper halves, with the lower bytes of these first."""
+    halves = ((np.ascontiguousarray(values, "<f4").view("<u4") + 0x8000) >> 16).astype("<u2")
+    return halves.view(np.uint8).reshape(-1, 2).T.tobytes()
 
 
-def _with_words(blocks: DataFrame, met: DataFrame, weights: DataFrame | None, states: int) -> DataFrame:
-    """Give each block, as ``own``, the rows ``met`` of its unlisted words with their ``weights`` in each state."""
-    columns = _state_columns(states)
-    if weights is None:
-        met = met.select("*", *(F.lit(None).cast("double").alias(c) for c in columns))
-    else:
-        met = met.join(weights, "word", "left")
-    own = met.groupBy("block").agg(F.collect_list(F.struct("place", "word", "n", *columns)).alias("own"))
-    return blocks.join(own, "block", "left")
+def _floats(data: bytes, rows: int, states: int) -> np.ndarray:
+    """``rows`` rows of floats, which are written in full or by ``_short``."""
+    if len(data) == 4 * rows * states:
+        return np.frombuffer(data, "<f4").reshape(rows, states)
+    halves = np.frombuffer(data, np.uint8).reshape(2, -1).T.copy().view("<u2").reshape(-1)
+    return (halves.astype("<u4") << 16).view("<f4").reshape(rows, states)
+
+
+def _part(word: Column, bits: int) -> Column:
+    return (F.shiftrightunsigned(word, 64 - bits) if bits else F.lit(0)).cast("int")
+
 
+def _ends(words: np.ndarray, bits: int) -> np.ndarray:
+    """Where each part ends among unsigned hashes in ascending order."""
+    if not bits:
+        return np.array([len(words)])
+    return np.cumsum(np.bincount((words >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits))
 
-def _own_words(own: pa.ListArray, row: int, states: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Places, hashes, counts and weights of a block's unlisted words; weights are NaN for a word that has none."""
-    rows = own.slice(row, 1).flatten()
-    place, word, n = (rows.field(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in range(3))
-    return place, word, n, np.column_stack([rows.field(3 + k).to_numpy(zero_copy_only=False).astype(float) for k in range(states)])
 
+def with_own_words(blocks: DataFrame, counts: DataFrame, vocabulary: Vocabulary, space: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Tell each block how often its unlisted ``words`` occur in training, and store the blocks in buckets.
+
+    Returns the blocks with ``own``, an array with a row per part: ``part``, and for the block's words in it ``n`` and their
+    ``place`` among the part's words that have probabilities of their own (-1 for others). Also returns ``n`` of all these words by ``part``.
+    """
+    bits = vocabulary.part_bits
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                words = batch.column(1).slice(row, 1).flatten().to_numpy().view(np.uint64)
+                ends = _ends(words, bits)
+                parts = [(k, words[a:b].tobytes()) for k, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([k for k, _ in parts], pa.int32()), pa.array([batch.column(0)[row].as_py()] * len(parts), pa.int64()),
+                     pa.array([w for _, w in parts], pa.binary())], names=["part", "block", "words"])
+
+    def answered(key: tuple, known: pa.Table, questions: pa.Table) -> pa.Table:
+        words, n = (known.column(c).to_numpy() for c in ("word", "n"))
+        order = np.argsort(words.view(np.uint64))
+        words, n = np.append(words.view(np.uint64)[order], np.uint64(0)), np.append(n[order], 0).astype("<i4")
+        frequent = n >= LEAST_COUNT
+        places = np.where(frequent, np.cumsum(frequent) - 1, -1).astype("<i4")
+        rows = [(-1, n[frequent].tobytes(), b"")]
+        for block, found in zip(questions.column("block").to_pylist(), questions.column("words").to_pylist()):
+            asked = np.frombuffer(found, np.uint64)
+            at = np.searchsorted(words[:-1], asked)
+            there = words[at] == asked
+            there &= at < len(words) - 1
+            rows.append((block, np.where(there, n[at], 0).astype("<i4").tobytes(), np.where(there, places[at], -1).astype("<i4").tobytes()))
+        return pa.table([pa.array([key[0].as_py()] * len(rows), pa.int32()), pa.array([r[0] for r in rows], pa.int64()),
+                         *(pa.array([r[k] for r in rows], pa.binary()) for k in (1, 2))], names=["part", "block", "n", "place"])
+
+    questions = blocks.select("block", "words").mapInArrow(asked, "part int, block bigint, words binary")
+    answers = space.keep(counts.where(vocabulary.is_unlisted()).withColumn("part", _part(F.col("word"), bits)).groupBy("part").cogroup(questions.groupBy("part"))
+                         .applyInArrow(answered, "part int, block bigint, n binary, place binary"))
+    own = answers.where("block >= 0").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "n", "place"))).alias("own"))
+    spark, name = blocks.sparkSession, f"sequence_model_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (blocks.drop("words").join(own, "block", "left").repartition(buckets, "block").write.bucketBy(buckets, "block")
+     .option("path", f"{space.folder}/blocks").saveAsTable(name))
+    return spark.table(name), answers.where("block < 0").select("part", "n")
+
+
+def _with_weights(blocks: DataFrame, weights: DataFrame | None, *columns: str) -> DataFrame:
+    """``columns`` of each block, its ``own`` words, and their ``weights`` in each state by part."""
+    if weights is None:
+        return blocks.select("block", *columns, "own", F.lit(None).cast("array<struct<part:int,weights:binary>>").alias("got"))
+    got = weights.where("block >= 0").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("part", "weights"))).alias("got"))
+    return blocks.join(got, "block", "left").select("block", *columns, "own", "got")
 
-def train(blocks: DataFrame, met: DataFrame, vocabulary: Vocabulary, space: Workspace, states: int = STATES,
+
+@dataclass
+class _OwnWords:
+    """A block's unlisted words by part: counts, places and, for words that have them, probabilities in each state."""
+
+    parts: list[int]
+    sizes: list[int]
+    n: np.ndarray
+    place: np.ndarray
+    weights: np.ndarray | None
+
+    @classmethod
+    def read(cls, own: list[dict] | None, got: list[dict] | None, states: int) -> _OwnWords:
+        own = own or []
+        n, place = (np.frombuffer(b"".join(row[c] for row in own), "<i4") for c in ("n", "place"))
+        sizes = [len(row["place"]) // 4 for row in own]
+        weights = None
+        if got:
+            frequent = {row["part"]: int((np.frombuffer(row["place"], "<i4") >= 0).sum()) for row in own}
+            weights = np.concatenate([_floats(row["weights"], frequent[row["part"]], states) for row in got])
+        return cls([row["part"] for row in own], sizes, n, place, weights)
+
+    def emissions(self, listed: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """``listed`` followed by this block's words; those without probabilities have the rows of ``other``."""
+        emit = np.concatenate([listed, other])
+        if self.weights is not None:
+            emit[len(listed) + np.flatnonzero(self.place >= 0)] = self.weights
+        return emit
+
+
+def train(blocks: DataFrame, parts: DataFrame, vocabulary: Vocabulary, space: Workspace, states: int = STATES,
           rounds: int = ROUNDS) -> tuple[HiddenMarkovModel, DataFrame | None]:
     """Baum-Welch over all training texts. States start with unlike tastes for listed words and rarely change.
 
-    Returns the model of the listed words, the end and the class of rare words, and a table of the
-    other words' probabilities in each state.
+    Returns the model of the listed words, the end and the class of rare words, and the other words' probabilities
+    in each state by ``part`` and ``block``; the rows of block -1 hold those of all words of a part.
     """
-    listed, columns = len(vocabulary.counts), _state_columns(states)
     shares = np.concatenate([vocabulary.counts, [vocabulary.texts, vocabulary.rare_tokens]]) + _ADDED
     total = vocabulary.tokens + _ADDED * (vocabulary.distinct + 2)
     base = shares / total
     random = np.random.default_rng(11)
     emit = base[:, None] * np.exp(random.normal(0, 1.0, (len(base), states)))
-    emit[-1] = base[-1]  # at first also stands for the words in the table, which have no taste yet
+    emit[-1] = base[-1]  # at first also stands for the unlisted words, which have no taste yet
     model = HiddenMarkovModel(np.full(states, 1 / states), np.full((states, states), 0.02 / states) + 0.98 * np.eye(states),
                               emit / emit.sum(axis=0))
     context, weights = blocks.sparkSession.sparkContext, None
-    blocks, met = blocks.select("block", "trained", "symbols", "counts"), met.where(F.col("n") >= LEAST_COUNT)
-    for _ in range(rounds if vocabulary.texts else 0):
-        sent = context.broadcast(model)
+    tokens, words = vocabulary.unlisted
+    for turn in range(rounds if vocabulary.texts else 0):
+        sent, last = context.broadcast(model), turn == rounds - 1
+        packed = (lambda x: x.astype("<f4").tobytes()) if last else _short
 
         def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             model, size = sent.value, len(sent.value.emit)
-            total = np.zeros((size + states + 1, states))
-
-            def summed(own: bool, words: np.ndarray, n: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-                return pa.RecordBatch.from_arrays([pa.array(np.full(len(words), own)), pa.array(words), pa.array(n), *map(pa.array, counts.T.copy())],
-                                                  names=["own", "word", "n", *columns])
-
+            # Listed words, the state before each, the first state, and all unlisted words together.
+            total = np.zeros((size + states + 2, states))
             for batch in batches:
                 for row in range(batch.num_rows):
-                    trained, symbols, counts = (batch.column(c)[row].as_py() for c in range(3))
+                    block, trained, symbols, counts, own, got = (column[row].as_py() for column in batch.columns)
                     trained, counts = np.frombuffer(trained, np.uint8) > 0, np.frombuffer(counts, "<i4")
                     symbols, counts = _unpacked(symbols)[np.repeat(trained, counts)], counts[trained]
-                    if not len(counts):
-                        continue
-                    place, words, n, weight = _own_words(batch.column(3), row, states)
-                    emit = np.concatenate([model.emit, np.repeat(model.emit[-1:], max(0, int(symbols.max()) + 1 - size), axis=0)])
-                    # A block's words that occur in its held-out texts only may lie beyond the end.
-                    met_here = size + place < len(emit)
-                    place, words, n, weight = size + place[met_here], words[met_here], n[met_here], weight[met_here]
-                    emit[place] = np.where(np.isnan(weight), emit[place], weight)
-                    here = HiddenMarkovModel(model.first, model.step, emit)
-                    emitted = np.zeros(emit.shape)
+                    own = _OwnWords.read(own, got, states)
+                    emit = own.emissions(model.emit, np.repeat(model.emit[-1:], len(own.n), axis=0))
+                    here, emitted = HiddenMarkovModel(model.first, model.step, emit), np.zeros(emit.shape)
                     pieces = -(-counts // STRETCH)
                     stretches = np.full(int(pieces.sum()), STRETCH)
                     stretches[np.cumsum(pieces) - 1] = counts - (pieces - 1) * STRETCH
                     cuts = np.concatenate([[0], np.cumsum(stretches)])
-                    for a in range(0, len(stretches), 2000):
-                        b = min(a + 2000, len(stretches))
+                    b = 0
+                    while b < len(stretches):
+                        a, b = b, max(b + 1, int(np.searchsorted(cuts, cuts[b] + TOGETHER, side="right")) - 1)
                         first, follows, found = here.expected_counts(symbols[cuts[a] : cuts[b]], stretches[a:b])
                         emitted += found
                         total[size : size + states] += follows
-                        total[-1] += first
-                    if len(place):
-                        yield summed(True, words, n, emitted[place])
-                        emitted[place] = 0
+                        total[size + states] += first
                     total[:size] += emitted[:size]
-                    total[size - 1] += emitted[size:].sum(axis=0)
-            used = np.flatnonzero(total.any(axis=1))
-            yield summed(False, used, np.zeros(len(used), np.int64), total[used])
-
-        read = _with_words(blocks, met, weights, states).select("trained", "symbols", "counts", "own")
-        summed = space.keep(read.mapInArrow(expected, ", ".join(["own boolean, word bigint, n bigint", *(f"{c} double" for c in columns)]))
-                            .groupBy("own", "word", "n").agg(*(F.sum(c).alias(c) for c in columns)))
-        # One row per listed word and one per state: a size that doesn't grow with the corpus.
-        held = summed.where(~F.col("own")).toPandas()
-        counted = np.zeros((len(base) + states + 1, states))
-        counted[held["word"].to_numpy()] = held[columns].to_numpy()
-        emitted, follows, first = counted[: len(base)], counted[len(base) : -1] + 0.1, counted[-1] + 0.1
-        emitted = emitted + _PRIOR * base[:, None]
-        trust = _PRIOR / total * (F.col("n") + _ADDED)
-        weights = summed.where("own").select("word", *((F.col(c) + trust).alias(c) for c in columns))
-        sums = emitted.sum(axis=0) + np.array([x or 0.0 for x in weights.agg(*(F.sum(c) for c in columns)).first()])
-        weights = weights.select("word", *((F.col(c) / float(x)).alias(c) for c, x in zip(columns, sums)))
-        model = HiddenMarkovModel(first / first.sum(), follows / follows.sum(axis=1, keepdims=True), emitted / sums)
+                    found, frequent = emitted[size:], own.place >= 0
+                    total[size - 1] += found[~frequent].sum(axis=0)
+                    total[-1] += found[frequent].sum(axis=0)
+                    ends = np.cumsum(own.sizes)
+                    for part, a, b in zip(own.parts, [0, *ends], ends):
+                        if (chosen := frequent[a:b]).any():
+                            yield _message(part, block, own.place[a:b][chosen].tobytes(), packed(found[a:b][chosen]))
+            for k, rows in enumerate(np.array_split(total, _SLICES)):
+                yield _message(-1 - k, -1, b"", rows.astype("<f8").tobytes())
+
+        counted = space.keep(_with_weights(blocks, weights, "trained", "symbols", "counts").mapInArrow(expected, _MESSAGE))
+        # As many rows as there are slices: a size that doesn't grow with the corpus.
+        slices = counted.where("part < 0").groupBy("part").applyInArrow(_added, "part int, sums binary").collect()
+        sums = np.concatenate([np.frombuffer(r["sums"], "<f8") for r in sorted(slices, key=lambda r: -r["part"])]).reshape(-1, states)
+        emitted, follows, first = sums[: len(base)] + _PRIOR * base[:, None], sums[len(base) : -2] + 0.1, sums[-2] + 0.1
+        trust = _PRIOR / total
+        whole = emitted.sum(axis=0) + sums[-1] + trust * (tokens + _ADDED * words)
+        model = HiddenMarkovModel(first / first.sum(), follows / follows.sum(axis=1, keepdims=True), emitted / whole)
+        weights = parts.groupBy("part").cogroup(counted.where("part >= 0").groupBy("part")).applyInArrow(
+            _answers(trust, whole, packed), "part int, block bigint, weights binary")
     return model, weights
 
 
-def score_texts(blocks: DataFrame, met: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel, weights: DataFrame | None) -> DataFrame:
+_MESSAGE = "part int, block bigint, place binary, counts binary"
+
+
+def _message(part: int, block: int, place: bytes, counts: bytes) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([block], pa.int64()), pa.array([place], pa.binary()),
+                                       pa.array([counts], pa.binary())], names=["part", "block", "place", "counts"])
+
+
+def _added(rows: pa.Table) -> pa.Table:
+    sums = sum(np.frombuffer(x, "<f8") for x in rows.column("counts").to_pylist())
+    return pa.table([rows.column("part").slice(0, 1), pa.array([sums.tobytes()], pa.binary())], names=["part", "sums"])
+
+
+def _answers(trust: float, whole: np.ndarray, packed: Callable[[np.ndarray], bytes]) -> Callable:
+    """Add up a part's counts and answer every block with the new probabilities of its words."""
+
+    def answer(key: tuple, known: pa.Table, messages: pa.Table) -> pa.Table:
+        n = np.frombuffer(b"".join(known.column("n").to_pylist()), "<i4")
+        sums = np.repeat(trust * (n[:, None] + _ADDED), len(whole), axis=1)
+        # Blocks in order, so that a repeated task adds up the same sums.
+        rows = sorted(zip(*(messages.column(c).to_pylist() for c in ("block", "place", "counts"))))
+        places = [np.frombuffer(place, "<i4") for _, place, _ in rows]
+        for place, (_, _, counts) in zip(places, rows):
+            sums[place] += _floats(counts, len(place), len(whole))
+        weights = sums / whole
+        found = [(-1, weights.astype("<f4").tobytes())] + [(block, packed(weights[place])) for place, (block, _, _) in zip(places, rows)]
+        return pa.table([pa.array([key[0].as_py()] * len(found), pa.int32()), pa.array([f[0] for f in found], pa.int64()),
+                         pa.array([f[1] for f in found], pa.binary())], names=["part", "block", "weights"])
+
+    return answer
+
+
+def score_texts(blocks: DataFrame, vocabulary: Vocabulary, model: HiddenMarkovModel, weights: DataFrame | None) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every text."""
     context, states = blocks.sparkSession.sparkContext, len(model.first)
     sent, listed_counts = context.broadcast(model), context.broadcast(np.append(vocabulary.counts, [vocabulary.texts, 0]))
@@ -310,25 +443,22 @@ def score_texts(blocks: DataFrame, met: DataFrame, vocabulary: Vocabulary, model
     rare = vocabulary.rare_tokens + _ADDED * (vocabulary.rare_words + 1)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, size = sent.value, len(sent.value.emit)
+        model = sent.value
         for batch in batches:
             for row in range(batch.num_rows):
-                symbols, counts = _unpacked(batch.column(1)[row].as_py()), np.frombuffer(batch.column(2)[row].as_py(), "<i4")
-                place, _, n, weight = _own_words(batch.column(3), row, states)
-                found = np.zeros(max(size, int(symbols.max()) + 1), np.int64)
-                found[:size] = listed_counts.value
-                found[size + place] = n
-                emit = np.concatenate([model.emit, model.emit[-1] * ((found[size:, None] + _ADDED) / rare)])
-                emit[size + place] = np.where(np.isnan(weight), emit[size + place], weight)
+                symbols, counts, own, got = (batch.column(k)[row].as_py() for k in range(2, 6))
+                symbols, counts, own = _unpacked(symbols), np.frombuffer(counts, "<i4"), _OwnWords.read(own, got, states)
+                found = np.concatenate([listed_counts.value, own.n])
+                emit = own.emissions(model.emit, model.emit[-1] * ((own.n[:, None] + _ADDED) / rare))
                 heads = np.cumsum(counts) - counts
                 base = np.add.reduceat(np.log10((found + _ADDED) / total)[symbols], heads)
                 known = np.add.reduceat((found > 0)[symbols], heads, dtype=np.int64)
                 score = HiddenMarkovModel(model.first, model.step, emit).log_likelihood(symbols, counts)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, 1).flatten(), pa.array(counts.astype(np.int64)), pa.array(known), pa.array(base), pa.array(score)],
+                    [batch.column(1).slice(row, 1).flatten(), pa.array(counts.astype(np.int64)), pa.array(known), pa.array(base), pa.array(score)],
                     names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    return _with_words(blocks, met, weights, states).select("doc_ids", "symbols", "counts", "own").mapInArrow(
+    return _with_weights(blocks, weights, "doc_ids", "symbols", "counts").mapInArrow(
         scored, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
 
 
@@ -345,10 +475,9 @@ def language_model_scores(documents: DataFrame, held_out_divisor: int = 10) -> D
     counts = space.keep(word_counts(training))
     vocabulary = read_vocabulary(counts, training.count())
     blocks = space.keep(encoded_blocks(documents.select("doc_id", "text", (~held_out).alias("trained")), vocabulary))
-    met = space.keep(blocks.select("block", F.posexplode("words").alias("place", "word")).join(counts, "word"))
-    blocks = blocks.drop("words")
-    model, weights = train(blocks, met, vocabulary, space)
-    scored = score_texts(blocks, met, vocabulary, model, weights)
+    blocks, parts = with_own_words(blocks, counts, vocabulary, space)
+    model, weights = train(blocks, parts, vocabulary, space)
+    scored = score_texts(blocks, vocabulary, model, weights)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          F.lit(vocabulary.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 
