@@ -37,7 +37,7 @@ ROUNDS = 4
 #: Bytes of text that are encoded together and share the rows of their unlisted words.
 BLOCK_BYTES = 8 << 20
 #: In training, a longer text is read in stretches of so many tokens, which bounds memory; the steps between these aren't counted.
-STRETCH = 1 << 14
+STRETCH = 1 << 10
 #: Tokens that are read together in training.
 TOGETHER = 1 << 19
 #: Words of a part, about.
@@ -114,9 +114,13 @@ class HiddenMarkovModel:
         result[order] = out
         return result
 
-    def expected_counts(self, symbols: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How often each state is expected first, after each state, and with each symbol."""
-        _, active, heads = _by_length(counts)
+    def expected_counts(self, symbols: np.ndarray, counts: np.ndarray,
+                        begins: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How often each state is expected first, after each state, and with each symbol.
+
+        First states count only where ``begins`` says that a sequence is the beginning of a text; by default all are.
+        """
+        order, active, heads = _by_length(counts)
         k, step = len(self.first), self.step.astype(np.float32)
         emitted = self.emit.astype(np.float32)
         likely = [emitted[symbols[heads[:n] + t]] for t, n in enumerate(active)]
@@ -139,7 +143,8 @@ class HiddenMarkovModel:
                 ahead = backward[:n] * likely[t] / scales[t]
                 follows += forward[t - 1][:n].T @ ahead
                 backward[:n] = ahead @ step.T
-        first = shares[done - active[0] : done].sum(axis=0, dtype=float)
+        first = shares[done - active[0] : done]
+        first = (first if begins is None else first[begins[order]]).sum(axis=0, dtype=float)
         emit = np.column_stack([np.bincount(place, weights=shares[:, s], minlength=len(self.emit)) for s in range(k)])
         return first, follows * self.step, emit
 
@@ -294,7 +299,13 @@ def with_own_words(blocks: DataFrame, counts: DataFrame, vocabulary: Vocabulary,
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (blocks.drop("words").join(own, "block", "left").repartition(buckets, "block").write.bucketBy(buckets, "block")
      .option("path", f"{space.folder}/blocks").saveAsTable(name))
-    return spark.table(name), answers.where("block < 0").select("part", "n")
+    parts = f"{space.folder}/parts"
+    answers.where("block < 0").select("part", "n").write.parquet(parts)
+    space.drop(answers)
+    stored = spark.table(name)
+    # Only the catalog's entry goes; the files and their buckets stay.
+    spark.sql(f"DROP TABLE {name}")
+    return stored, spark.read.schema("part int, n binary").parquet(parts)
 
 
 def _with_weights(blocks: DataFrame, weights: DataFrame | None, *columns: str) -> DataFrame:
@@ -349,7 +360,7 @@ def train(blocks: DataFrame, parts: DataFrame, vocabulary: Vocabulary, space: Wo
     emit[-1] = base[-1]  # at first also stands for the unlisted words, which have no taste yet
     model = HiddenMarkovModel(np.full(states, 1 / states), np.full((states, states), 0.02 / states) + 0.98 * np.eye(states),
                               emit / emit.sum(axis=0))
-    context, weights = blocks.sparkSession.sparkContext, None
+    context, weights, before = blocks.sparkSession.sparkContext, None, None
     tokens, words = vocabulary.unlisted
     for turn in range(rounds if vocabulary.texts else 0):
         sent, last = context.broadcast(model), turn == rounds - 1
@@ -370,11 +381,13 @@ def train(blocks: DataFrame, parts: DataFrame, vocabulary: Vocabulary, space: Wo
                     pieces = -(-counts // STRETCH)
                     stretches = np.full(int(pieces.sum()), STRETCH)
                     stretches[np.cumsum(pieces) - 1] = counts - (pieces - 1) * STRETCH
+                    begins = np.zeros(len(stretches), bool)
+                    begins[np.cumsum(pieces) - pieces] = True
                     cuts = np.concatenate([[0], np.cumsum(stretches)])
                     b = 0
                     while b < len(stretches):
                         a, b = b, max(b + 1, int(np.searchsorted(cuts, cuts[b] + TOGETHER, side="right")) - 1)
-                        first, follows, found = here.expected_counts(symbols[cuts[a] : cuts[b]], stretches[a:b])
+                        first, follows, found = here.expected_counts(symbols[cuts[a] : cuts[b]], stretches[a:b], begins[a:b])
                         emitted += found
                         total[size : size + states] += follows
                         total[size + states] += first
@@ -387,11 +400,15 @@ def train(blocks: DataFrame, parts: DataFrame, vocabulary: Vocabulary, space: Wo
                         if (chosen := frequent[a:b]).any():
                             yield _message(part, block, own.place[a:b][chosen].tobytes(), packed(found[a:b][chosen]))
             for k, rows in enumerate(np.array_split(total, _SLICES)):
-                yield _message(-1 - k, -1, b"", rows.astype("<f8").tobytes())
+                yield _message(-1 - k, -1, b"", packed(rows))
 
         counted = space.keep(_with_weights(blocks, weights, "trained", "symbols", "counts").mapInArrow(expected, _MESSAGE))
+        if before is not None:
+            space.drop(before)  # The probabilities that came of it have been read.
+        before = counted
+        lengths = {-1 - k: len(rows) for k, rows in enumerate(np.array_split(np.arange(len(base) + states + 2), _SLICES))}
         # As many rows as there are slices: a size that doesn't grow with the corpus.
-        slices = counted.where("part < 0").groupBy("part").applyInArrow(_added, "part int, sums binary").collect()
+        slices = counted.where("part < 0").groupBy("part").applyInArrow(_adder(lengths, states), "part int, sums binary").collect()
         sums = np.concatenate([np.frombuffer(r["sums"], "<f8") for r in sorted(slices, key=lambda r: -r["part"])]).reshape(-1, states)
         emitted, follows, first = sums[: len(base)] + _PRIOR * base[:, None], sums[len(base) : -2] + 0.1, sums[-2] + 0.1
         trust = _PRIOR / total
@@ -410,9 +427,16 @@ def _message(part: int, block: int, place: bytes, counts: bytes) -> pa.RecordBat
                                        pa.array([counts], pa.binary())], names=["part", "block", "place", "counts"])
 
 
-def _added(rows: pa.Table) -> pa.Table:
-    sums = sum(np.frombuffer(x, "<f8") for x in rows.column("counts").to_pylist())
-    return pa.table([rows.column("part").slice(0, 1), pa.array([sums.tobytes()], pa.binary())], names=["part", "sums"])
+def _adder(rows: dict[int, int], states: int) -> Callable:
+    """Adds up a slice of the listed words' counts, in ``rows`` rows."""
+
+    def added(key: tuple, messages: pa.Table) -> pa.Table:
+        part = key[0].as_py()
+        # In order, so that a repeated task adds up the same sum.
+        sums = sum(_floats(x, rows[part], states).astype(float) for x in sorted(messages.column("counts").to_pylist()))
+        return pa.table([pa.array([part], pa.int32()), pa.array([sums.tobytes()], pa.binary())], names=["part", "sums"])
+
+    return added
 
 
 def _answers(trust: float, whole: np.ndarray, packed: Callable[[np.ndarray], bytes]) -> Callable:
@@ -475,9 +499,10 @@ def language_model_scores(documents: DataFrame, held_out_divisor: int = 10) -> D
     counts = space.keep(word_counts(training))
     vocabulary = read_vocabulary(counts, training.count())
     blocks = space.keep(encoded_blocks(documents.select("doc_id", "text", (~held_out).alias("trained")), vocabulary))
-    blocks, parts = with_own_words(blocks, counts, vocabulary, space)
-    model, weights = train(blocks, parts, vocabulary, space)
-    scored = score_texts(blocks, vocabulary, model, weights)
+    stored, parts = with_own_words(blocks, counts, vocabulary, space)
+    space.drop(blocks, counts)
+    model, weights = train(stored, parts, vocabulary, space)
+    scored = score_texts(stored, vocabulary, model, weights)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          F.lit(vocabulary.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 
