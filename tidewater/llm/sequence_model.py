@@ -39,7 +39,7 @@ BLOCK_BYTES = 8 << 20
 #: In training, a longer text is read in stretches of so many tokens, which bounds memory; the steps between these aren't counted.
 STRETCH = 1 << 10
 #: Tokens that are read together in training.
-TOGETHER = 1 << 19
+TOGETHER = 1 << 17
 #: Words of a part, about.
 PART_WORDS = 1 << 18
 # Pieces in which the counts of the listed words are added up.
