@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import SCHEMA, no_documents, odd_documents, words
 from tidewater.llm import near_duplicates
-from tidewater.llm.near_duplicates import components, confirmed_links, near_duplicate_groups
+from tidewater.llm.near_duplicates import components, confirmed_links, in_blocks, near_duplicate_groups, with_strays
 from tidewater.llm.workspace import Workspace
 
 
@@ -85,3 +85,35 @@ def test_links_do_not_depend_on_the_order_of_rows(spark):
     found = [{tuple(r) for r in confirmed_links(spark.createDataFrame(order, schema).coalesce(1), 80).collect()}
              for order in (rows, rows[::-1], rows[5:] + rows[:5])]
     assert len(found[0]) == 11 and found[0] == found[1] == found[2]
+
+
+def test_large_buckets_cause_rows_in_proportion(spark):
+    members = spark.range(40_960).select(F.lit(5).cast("bigint").alias("key"), F.col("id").alias("doc_id"))
+    dealt = in_blocks(members, 256)
+    assert dealt.count() < 2.5 * 40_960
+    assert dealt.groupBy("key", "i", "j").count().agg(F.max("count")).first()[0] < 800
+    family = spark.range(1, 40_950).select(F.col("id").alias("node"), F.lit(0).cast("bigint").alias("root"))
+    apart = with_strays(members, family)
+    assert sorted(r["doc_id"] for r in apart.where("stray").collect()) == list(range(40_950, 40_960))
+    assert in_blocks(apart, 256, F.col("stray")).count() < 1.1 * 40_960
+
+
+def test_leading_members_meet_all_others(spark):
+    members = spark.range(300).select((F.col("id") % 2).alias("key"), F.col("id").alias("doc_id"), (F.col("id") % 5 == 0).alias("ahead"))
+    tasks = {}
+    for r in in_blocks(members, 16, F.col("ahead")).collect():
+        tasks.setdefault((r["key"], r["i"], r["j"]), set()).add(r["doc_id"])
+    met = {(x, y) for ids in tasks.values() for x in ids if x % 5 == 0 for y in ids}
+    assert met == {(x, y) for x in range(0, 300, 5) for y in range(x % 2, 300, 2)}
+
+
+def test_strays_join_two_parts_of_a_large_bucket(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIGNATURES", 8)
+    pick = random.Random(6)
+    text, rows = words(3, 120), []
+    for doc_id in range(200):  # each text is an edited form of the one before, so that the ends of the chain aren't linked
+        rows.append((doc_id, text))
+        text = edited(text, pick.choice([0, 1, 1, 2]), pick) if doc_id % 50 else edited(text, 6, pick)
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 85)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == brute_force(rows, 3, 85)

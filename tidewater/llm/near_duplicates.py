@@ -13,8 +13,12 @@ it has fewer. Texts are linked when the sets' intersection makes up at least
 4. Links between these are confirmed on the full sets. As only connectedness counts,
    texts already in the bucket's largest group needn't be compared with each other, so a
    bucket of near copies costs little more than one comparison each. A large bucket is
-   split into blocks, and each pair of blocks is a task's work of bounded size.
+   split into blocks, and only the texts of its first block are compared with all others.
 5. Alternating large-star and small-star steps turn the links into components.
+6. In large buckets, texts that are still outside the bucket's largest component are strays.
+   They are compared with all texts of other components there, and their links are added.
+   So no link between components is lost, while a large family of near copies causes
+   rows in proportion to its size.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.words import chunks, mix, text_bytes, word_hashes
@@ -175,17 +179,31 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[tup
         yield key, [row[3:] for row in group]
 
 
-def in_blocks(members: DataFrame, size: int) -> DataFrame:
-    """Split the members of each ``key`` into blocks of about ``size``, and give each pair of blocks, ``i`` and ``j``, its members."""
-    blocks = members.groupBy("key").agg(F.ceil(F.count("*") / size).alias("blocks")).where("blocks > 1")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    return (members.join(blocks, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc_id", "a", "b"))
+def in_blocks(members: DataFrame, size: int, leading: Column | None = None) -> DataFrame:
+    """Deal the members of each ``key`` to tasks ``i``, ``j`` of two blocks of about ``size``, where leading members meet all others.
+
+    Without ``leading``, the members of each key's first block lead.
+    """
+    leads = F.lit(1) if leading is None else F.greatest(F.lit(1), F.ceil(F.count_if(leading) / size))
+    split = (members.groupBy("key").agg(F.ceil(F.count("*") / size).alias("blocks"), leads.cast("bigint").alias("leads"))
+             .where("blocks > 1"))
+    block, lead_block = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.coalesce(n, F.lit(1)))
+                         for seed, n in enumerate((F.col("blocks"), F.col("leads"))))
+
+    def upto(count: str) -> Column:
+        return F.sequence(F.lit(0).cast("bigint"), F.coalesce(count, F.lit(1)) - 1)
+
+    def task(i: Column, j: Column) -> Column:
+        return F.struct(i.alias("i"), j.alias("j"))
+
+    leads_here = block == 0 if leading is None else leading
+    tasks = F.array_union(F.transform(upto("leads"), lambda i: task(i, block)),
+                          F.filter(F.transform(upto("blocks"), lambda j: task(lead_block, j)), lambda _: leads_here))
+    return members.join(split, "key", "left").select(*members.columns, F.explode(tasks).alias("task")).select(*members.columns, "task.*")
 
 
 def likely_members(members: DataFrame, percent: int) -> DataFrame:
-    """The members of each bucket ``key`` that are likely linked with another one by their ``minima``, and share no earlier band with it.
+    """The members of each bucket ``key`` that are likely linked by their ``minima`` with one of another ``root``, and share no earlier band with it.
 
     The bar for agreeing minima is 25 % below ``percent``, which a link misses with a
     chance below 1e-6.
@@ -193,21 +211,22 @@ def likely_members(members: DataFrame, percent: int) -> DataFrame:
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (key, _, _), rows in _blocks(batches):
-            minima = np.frombuffer(b"".join(r[3] for r in rows), np.uint32).reshape(len(rows), -1)
+            minima = np.frombuffer(b"".join(r[5] for r in rows), np.uint32).reshape(len(rows), -1)
+            roots = np.array([r[4] for r in rows], np.int64)
             least, kept = (percent - 25) * minima.shape[1] / 100, []
             for x, own in enumerate(minima):
                 equal = minima == own
-                equal[x] = False
+                equal[roots == roots[x]] = False
                 equal = equal[np.count_nonzero(equal, axis=1) >= least]
                 if (equal.reshape(-1, BANDS, ROWS).all(axis=2).argmax(axis=1) == key >> _BAND_SHIFT).any():
-                    kept.append(rows[x][:3])
+                    kept.append(rows[x][:4])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([key] * len(kept), pa.int64()), *(pa.array([r[c] for r in kept], pa.int64()) for c in range(3))],
-                names=["key", "doc_id", "a", "b"])
+                [pa.array([key] * len(kept), pa.int64()), *(pa.array([r[c] for r in kept], pa.int64()) for c in range(3)),
+                 pa.array([r[3] for r in kept], pa.bool_())], names=["key", "doc_id", "a", "b", "stray"])
 
-    dealt = members.select("key", "i", "j", "doc_id", "a", "b", "minima").repartition("key", "i", "j")
+    dealt = members.select("key", "i", "j", "doc_id", "a", "b", "stray", "root", "minima").repartition("key", "i", "j")
     return dealt.sortWithinPartitions("key", "i", "j").mapInArrow(
-        verified, "key bigint, doc_id bigint, a bigint, b bigint").distinct()
+        verified, "key bigint, doc_id bigint, a bigint, b bigint, stray boolean").distinct()
 
 
 def confirmed_links(members: DataFrame, percent: int) -> DataFrame:
@@ -257,6 +276,15 @@ def components(links: DataFrame, space: Workspace) -> DataFrame:
         before = state
 
 
+def with_strays(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of each ``key`` that has several components, with their ``root`` and whether they are a ``stray`` outside the largest one."""
+    rooted = (members.join(roots, F.col("doc_id") == F.col("node"), "left")
+              .select(*members.columns, F.coalesce("root", "doc_id").alias("root")))
+    largest = (rooted.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key")
+               .agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("roots")).where("roots > 1"))
+    return rooted.join(largest, "key").select(*rooted.columns, (F.col("root") != F.col("largest")).alias("stray"))
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """For each row ``doc_id``, ``n_shingles`` (the size of its set), ``component_id`` (the smallest id of its group) and ``text_hash``.
 
@@ -273,15 +301,22 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     bands = [F.lit(k << _BAND_SHIFT) + F.shiftrightunsigned(F.xxhash64(F.substring("minima", 4 * ROWS * k + 1, 4 * ROWS)), 64 - _BAND_SHIFT)
              for k in range(BANDS)]
     buckets = classes.select("doc_id", "a", "b", F.explode(F.array(*bands)).alias("key"))
-    shared = (buckets.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id", "a", "b")).alias("who"))
-              .where("size > 1").groupBy("size", "who").agg(F.min("key").alias("key")))  # the same members are compared once
-    # Minima are joined on only here, as most texts share no bucket.
-    candidates = in_blocks(buckets.join(shared.select("key"), "key"), BLOCK_SIGNATURES)
-    signed_candidates = candidates.join(classes.select("doc_id", "a", "b", "minima"), ["doc_id", "a", "b"])
-    members = space.keep(likely_members(signed_candidates, percent))
-    sets = shingle_sets(documents, shingle_words, members)
-    links = confirmed_links(in_blocks(members, BLOCK_TEXTS).join(sets, ["doc_id", "a", "b"]), percent)
-    roots = components(links, space)
+    shared = space.keep(buckets.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id", "a", "b")).alias("who"))
+                        .where("size > 1").groupBy("size", "who").agg(F.min("key").alias("key")))  # the same members are compared once
+
+    def linked(members: DataFrame, leading: Column | None = None) -> DataFrame:
+        # Minima are joined on only here, as most texts share no bucket.
+        candidates = in_blocks(members, BLOCK_SIGNATURES, leading).join(classes.select("doc_id", "a", "b", "minima"), ["doc_id", "a", "b"])
+        likely = space.keep(likely_members(candidates, percent))
+        sets = shingle_sets(documents, shingle_words, likely)
+        return confirmed_links(in_blocks(likely, BLOCK_TEXTS, leading).join(sets, ["doc_id", "a", "b"]), percent)
+
+    roots = components(linked(buckets.join(shared.select("key"), "key").withColumns({"root": F.col("doc_id"), "stray": F.lit(False)})), space)
+    large = shared.where(F.col("size") > BLOCK_TEXTS).select("key")
+    apart = space.keep(with_strays(buckets.join(large, "key"), roots))
+    if not apart.isEmpty():
+        known = roots.select(F.col("node").alias("u"), F.col("root").alias("v"))
+        roots = components(known.unionByName(linked(apart, F.col("stray"))), space)
     labels = (classes.join(roots, F.col("doc_id") == F.col("node"), "left")
               .select("n", "a", "b", F.coalesce("root", "doc_id").alias("component_id")))
     return (signed.join(labels, ["n", "a", "b"], "left")
