@@ -2,12 +2,15 @@
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from tests.llm.samples import SCHEMA, no_documents, odd_documents
 from tidewater.llm.personal_data import (
-    KINDS, find_personal_data, mask_personal_data, passes_luhn, pattern_spans, personal_spans, train_field,
+    KINDS, N_FEATURES, PIECE, SemiMarkovField, find_personal_data, labelled, mask_personal_data, passes_luhn, pattern_spans, personal_spans,
+    pieces, runs, train_field,
 )
 
 PATTERNS = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -97,3 +100,56 @@ def test_masked_documents(spark, field):
 def test_address_parts_with_thousands_of_digits():
     zeros = "0" * 5000
     assert pattern_spans(f"at {zeros}.1.2.3 or {'9' * 5000}.1.2.3") == [(1, 3, 5009)]
+
+
+def segmentations(field, run, at=0, before=0):
+    """Score, segments and summed features by kind of every way to cut the run from word ``at`` on."""
+    if at == run.words:
+        yield 0.0, [], np.zeros((len(KINDS), N_FEATURES))
+        return
+    options = [(at + 1, 0, None)]
+    for j in range(at + 1, run.words + 1):
+        for i, _, _, features in run.ending(j):
+            if i == at:
+                options += [(j, k + 1, features) for k, shape in enumerate((1, 2, 3, 5)) if features[shape]]
+    for j, kind, features in options:
+        own = field.follows[before, kind] + (field.weights[kind - 1] @ features if kind else 0)
+        for score, segments, sums in segmentations(field, run, j, kind):
+            sums = sums.copy()
+            if kind:
+                sums[kind - 1] += features
+            yield own + score, [(at, j, kind), *segments], sums
+
+
+def test_segments_and_slopes_equal_those_of_all_segmentations():
+    pick, numbers = random.Random(8), np.random.default_rng(8)
+    for _ in range(60):
+        text = " ".join(pick.choice([entities(pick), card(pick), "7", card(pick, 4)]) for _ in range(3))
+        field = SemiMarkovField(numbers.normal(size=(len(KINDS), N_FEATURES)), numbers.normal(size=(len(KINDS) + 1,) * 2))
+        run, = runs(text)
+        every = list(segmentations(field, run))
+        _, segments, _ = max(every, key=lambda x: x[0])
+        assert sorted(field.best(run)) == sorted((k - 1, *run.core(i, j)) for i, j, k in segments if k)
+        chances = np.exp([score for score, _, _ in every])
+        expected = sum(c * sums for c, (_, _, sums) in zip(chances / chances.sum(), every))
+        _, truth, sums = pick.choice(every)
+        assert np.allclose(field.slopes(run, truth)[0], sums - expected)
+
+
+def test_long_runs_are_learned_from_in_pieces():
+    pick = random.Random(3)
+    text = " ".join(entities(pick) for _ in range(500))
+    cut = list(pieces(text))
+    assert " ".join(cut) == text and len(cut) > 20 and all(len(p) >= PIECE for p in cut[:-1])
+    assert sum(len(pattern_spans(p)) for p in cut) >= len(pattern_spans(text))
+    assert any(kind for p in cut for _, segments in labelled(p) for _, _, kind in segments)
+
+
+def test_memory_for_long_lines_of_numbers(field):
+    text = " ".join(map(str, range(100_000, 130_000)))
+    tracemalloc.start()
+    found = personal_spans(text, field)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all(kind == KINDS.index("card") for kind, _, _, _ in found)
+    assert peak < 30_000 * 300

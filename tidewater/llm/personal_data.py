@@ -10,8 +10,9 @@ entity has at most ``LONGEST`` words. It learns from runs in which the patterns
 from __future__ import annotations
 
 import re
+from array import array
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -26,19 +27,21 @@ KINDS = ("email", "ip", "card", "phone")
 LONGEST = 5
 #: Documents that the random field is trained on at most: those with the lowest hashes of their ids.
 TRAINING_DOCUMENTS = 5000
-#: Runs of words that it is trained on at most.
-TRAINING_RUNS = 600
+#: Pieces of runs of words that it is trained on at most, the length from which a run is cut, and that of a piece at most.
+#: Only a word or entity of enormous length makes a piece so long.
+TRAINING_RUNS, PIECE, LONGEST_PIECE = 600, 200, 2000
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@" + _DOMAIN.pattern)
 # No match can begin inside a run of digits if none begins at its start.
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
-_CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
+_CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MARK = re.compile(r"[0-9@]")
 # Words with a digit or an at sign, with one space between them.
 _RUN = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:\x20[^\s0-9@]*+[0-9@]\S*+)*+")
+_WORD = re.compile(r"[^\x20]+")
 _CORE = re.compile(r"[A-Za-z0-9+(].*[A-Za-z0-9)]|[A-Za-z0-9]", re.DOTALL)
 
 Span = tuple[int, int, int]
@@ -96,23 +99,39 @@ _SHAPES = [1, 2, 3, 5]
 
 @dataclass
 class Run:
-    """Neighbouring words of a text and every span of them that an entity may have."""
+    """Neighbouring words of ``text``; ``bounds`` holds the start and the end of each.
 
-    words: int
-    spans: dict[tuple[int, int], tuple[int, int, np.ndarray]]
+    Spans are made when they are asked for, so a line of a million numbers needs little memory.
+    """
+
+    text: str
+    bounds: array
+
+    @property
+    def words(self) -> int:
+        return len(self.bounds) // 2
+
+    def core(self, i: int, j: int) -> tuple[int, int] | None:
+        """Start and end of the words from ``i`` to before ``j`` without outer punctuation, if that leaves a part of both outer words."""
+        core = _CORE.search(self.text, self.bounds[2 * i], self.bounds[2 * j - 1])
+        return core.span() if core and core.start() < self.bounds[2 * i + 1] and core.end() > self.bounds[2 * j - 2] else None
+
+    def ending(self, j: int) -> Iterator[tuple[int, int, int, np.ndarray]]:
+        """First word, start, end and features of the spans before word ``j`` that have the shape of an entity."""
+        for i in range(max(0, j - LONGEST), j):
+            start, end = self.core(i, j) or (0, 0)
+            span = self.text[start:end]
+            # Addresses are single words, phone numbers begin with a plus, and card numbers have 16 to 19 digits.
+            if span[:1] == "+" or i == j - 1 and ("@" in span or "." in span) or end - start >= 16 and 16 <= sum(map(span.count, "0123456789")) <= 19:
+                features = span_features(span)
+                if features[_SHAPES].any():
+                    yield i, start, end, features
 
 
 def runs(text: str) -> Iterator[Run]:
     """All runs of words with digits or at signs."""
     for found in _RUN.finditer(text):
-        words = [(m.start() + found.start(), m.end() + found.start()) for m in re.finditer(r"[^\x20]+", found.group())]
-        spans = {}
-        for i in range(len(words)):
-            for j in range(i + 1, min(i + LONGEST, len(words)) + 1):
-                if core := _CORE.search(text, words[i][0], words[j - 1][1]):
-                    if core.start() < words[i][1] and core.end() > words[j - 1][0]:
-                        spans[i, j] = (*core.span(), span_features(core.group()))
-        yield Run(len(words), spans)
+        yield Run(text, array("q", (x for m in _WORD.finditer(text, *found.span()) for x in m.span())))
 
 
 @dataclass
@@ -122,61 +141,56 @@ class SemiMarkovField:
     weights: np.ndarray
     follows: np.ndarray
 
-    def _into(self, run: Run) -> list[list[tuple[int, np.ndarray]]]:
-        """For each end, the starts and the scores by kind of the segments that end there."""
-        into: list[list[tuple[int, np.ndarray]]] = [[] for _ in range(run.words + 1)]
-        for j in range(1, run.words + 1):
-            into[j].append((j - 1, np.array([0.0] + [-np.inf] * len(KINDS))))
-        for (i, j), (_, _, features) in run.spans.items():
-            if features[_SHAPES].any():
-                scores = np.where(features[_SHAPES] > 0, self.weights @ features, -np.inf)
-                into[j].append((i, np.concatenate([[-np.inf], scores])))
-        return into
+    def _into(self, run: Run, j: int) -> Iterator[tuple[int, np.ndarray, np.ndarray | None]]:
+        """First word, scores by kind and features of the segments that end before word ``j``."""
+        yield j - 1, np.array([0.0] + [-np.inf] * len(KINDS)), None
+        for i, _, _, features in run.ending(j):
+            yield i, np.concatenate([[-np.inf], np.where(features[_SHAPES] > 0, self.weights @ features, -np.inf)]), features
 
     def best(self, run: Run) -> list[Span]:
         """The entities of the likeliest segmentation."""
-        into = self._into(run)
         value = np.full((run.words + 1, len(KINDS) + 1), -np.inf)
         value[0, 0] = 0
-        back: dict[tuple[int, int], tuple[int, int]] = {}
+        length, before = np.zeros((2, *value.shape), np.int8)
         for j in range(1, run.words + 1):
-            for i, scores in into[j]:
+            for i, scores, _ in self._into(run, j):
                 through = value[i][:, None] + self.follows
                 total = through.max(axis=0) + scores
-                for kind in np.flatnonzero(total > value[j]):
-                    value[j, kind], back[j, int(kind)] = total[kind], (i, int(through[:, kind].argmax()))
+                better = total > value[j]
+                value[j, better], length[j, better], before[j, better] = total[better], j - i, through.argmax(axis=0)[better]
         found, j, kind = [], run.words, int(value[-1].argmax())
         while j:
-            i, before = back[j, kind]
+            i = j - int(length[j, kind])
             if kind:
-                found.append((kind - 1, *run.spans[i, j][:2]))
-            j, kind = i, before
+                found.append((kind - 1, *run.core(i, j)))
+            j, kind = i, int(before[j, kind])
         return found
 
     def slopes(self, run: Run, truth: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
         """How the log probability of the true segments (start, end, kind) changes with the weights."""
-        into, n, k = self._into(run), run.words, len(KINDS) + 1
+        n, k = run.words, len(KINDS) + 1
+        into = [[], *(list(self._into(run, j)) for j in range(1, n + 1))]
         forward, backward = np.full((n + 1, k), -np.inf), np.full((n + 1, k), -np.inf)
         forward[0, 0], backward[n] = 0, 0
         for j in range(1, n + 1):
-            for i, scores in into[j]:
+            for i, scores, _ in into[j]:
                 forward[j] = np.logaddexp(forward[j], np.logaddexp.reduce(forward[i][:, None] + self.follows, axis=0) + scores)
         for j in range(n, 0, -1):
-            for i, scores in into[j]:
+            for i, scores, _ in into[j]:
                 backward[i] = np.logaddexp(backward[i], np.logaddexp.reduce(self.follows + scores + backward[j], axis=1))
         total = np.logaddexp.reduce(forward[n])
         weights, follows = np.zeros_like(self.weights), np.zeros_like(self.follows)
         for j in range(1, n + 1):
-            for i, scores in into[j]:
+            for i, scores, features in into[j]:
                 chance = np.exp(forward[i][:, None] + self.follows + scores + backward[j] - total)
                 follows -= chance
-                if scores[0] == -np.inf:
-                    weights -= chance.sum(axis=0)[1:, None] * run.spans[i, j][2]
+                if features is not None:
+                    weights -= chance.sum(axis=0)[1:, None] * features
         before = 0
         for i, j, kind in truth:
             follows[before, kind] += 1
             if kind:
-                weights[kind - 1] += run.spans[i, j][2]
+                weights[kind - 1] += next(features for start, _, features in into[j] if start == i and features is not None)
             before = kind
         return weights, follows
 
@@ -189,8 +203,8 @@ def labelled(text: str) -> Iterator[tuple[Run, list[tuple[int, int, int]]]]:
     """
     found = {(a, b): kind + 1 for kind, a, b in pattern_spans(text)}
     for run in runs(text):
-        own = sorted((i, j, found[a, b]) for (i, j), (a, b, _) in run.spans.items() if (a, b) in found)
-        first, last = run.spans.get((0, 1)), run.spans.get((run.words - 1, run.words))
+        own = sorted((i, j, found[a, b]) for j in range(1, run.words + 1) for i, a, b, _ in run.ending(j) if (a, b) in found)
+        first, last = run.core(0, 1), run.core(run.words - 1, run.words)
         if not first or not last:
             continue
         inside = sum(first[0] <= a and b <= last[1] for a, b in found)
@@ -221,35 +235,51 @@ def fit(examples: Sequence[tuple[Run, list[tuple[int, int, int]]]], rounds: int
     return field
 
 
+def untouched(spans: list[Span]) -> Callable[[int, int], bool]:
+    """Tells whether a part of the text, from start to end, overlaps none of the spans."""
+    starts = sorted(a for _, a, _ in spans)
+    furthest = list(accumulate(sorted((a, b) for _, a, b in spans), lambda most, s: max(most, s[1]), initial=0))
+    return lambda start, end: furthest[bisect_left(starts, end)] <= start
+
+
+def pieces(run: str) -> Iterator[str]:
+    """A run of words, cut about every ``PIECE`` characters at a space outside the patterns' spans."""
+    free, start = untouched(pattern_spans(run)), 0
+    while (space := run.find(" ", start + PIECE)) >= 0:
+        while space >= 0 and not free(space, space + 1):
+            space = run.find(" ", space + 1)
+        if space < 0:
+            break
+        yield run[start:space]
+        start = space + 1
+    yield run[start:]
+
+
 def train_field(documents: DataFrame) -> SemiMarkovField:
     """Train on a bounded sample of the documents, of which those with the lowest hashes of their ids are taken."""
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = sorted({m.group() for text in batch.column(0).to_pylist() for m in _RUN.finditer(text) if len(m.group()) < 200})
+            found = sorted({piece for text in batch.column(0).to_pylist() for m in _RUN.finditer(text) for piece in pieces(m.group())
+                            if len(piece) <= LONGEST_PIECE})
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["run"])
 
-    short = documents.where(F.length("text") < 20_000).select("text", F.xxhash64("doc_id", "text").alias("order"))
+    texts = documents.where("text is not null").select("text", F.xxhash64("doc_id", "text").alias("order"))
     # Only hashes are ordered, so that no task gathers the texts.
-    last = short.select("order").orderBy("order").limit(TRAINING_DOCUMENTS).agg(F.max("order")).first()[0]
-    sample = short.where(F.col("order") <= F.lit(last)).select("text")
-    texts = [r["run"] for r in sample.mapInArrow(lines, "run string").distinct()
-             .orderBy(F.xxhash64("run"), "run").limit(TRAINING_RUNS).collect()]
-    return fit([example for text in texts for example in labelled(text)])
+    last = texts.select("order").orderBy("order").limit(TRAINING_DOCUMENTS).agg(F.max("order")).first()[0]
+    sample = texts.where(F.col("order") <= F.lit(last)).select("text")
+    learned = [r["run"] for r in sample.mapInArrow(lines, "run string").distinct()
+               .orderBy(F.xxhash64("run"), "run").limit(TRAINING_RUNS).collect()]
+    return fit([example for text in learned for example in labelled(text)])
 
 
 def personal_spans(text: str, field: SemiMarkovField) -> list[tuple[int, int, int, bool]]:
     """Kind number, start, end and whether a plain pattern found it, by kind and start."""
     plain = pattern_spans(text)
     spans = [(*s, True) for s in plain]
-    starts = sorted(a for _, a, _ in plain)
-    furthest = list(accumulate(sorted((a, b) for _, a, b in plain), lambda most, s: max(most, s[1]), initial=0))
-
-    def free(start: int, end: int) -> bool:
-        return furthest[bisect_left(starts, end)] <= start
-
+    free = untouched(plain)
     for run in runs(text):
-        if any(features[_SHAPES].any() and free(start, end) for start, end, features in run.spans.values()):
+        if any(free(start, end) for j in range(1, run.words + 1) for _, start, end, _ in run.ending(j)):
             spans += [(kind, start, end, False) for kind, start, end in field.best(run) if free(start, end)]
     return sorted(spans)
 
