@@ -13,7 +13,7 @@ it has fewer. Texts are linked when the sets' intersection makes up at least
 4. Links between these are confirmed on the full sets. As only connectedness counts,
    texts already in the bucket's largest group needn't be compared with each other, so a
    bucket of near copies costs little more than one comparison each. A large bucket is
-   split into blocks, and only the texts of its first block are compared with all others.
+   split into blocks, and only a few texts of its first block are compared with all others.
 5. Alternating large-star and small-star steps turn the links into components.
 6. In large buckets, texts that are still outside the bucket's largest component are strays.
    They are compared with all texts of other components there, and their links are added.
@@ -37,6 +37,8 @@ from tidewater.llm.workspace import Workspace
 BANDS, ROWS = 20, 4
 #: Texts of a block when signatures are compared, and when sets are. A task holds two blocks at most.
 BLOCK_SIGNATURES, BLOCK_TEXTS = 4096, 256
+#: One in so many texts of a large bucket's first block is compared with the other blocks.
+LEADERS_APART = 8
 #: Size of the filter that tells which texts are read again; 8 MB at any number of texts.
 FILTER_BITS = 1 << 26
 _BAND_SHIFT = 58
@@ -182,7 +184,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[tup
 def in_blocks(members: DataFrame, size: int, leading: Column | None = None) -> DataFrame:
     """Deal the members of each ``key`` to tasks ``i``, ``j`` of two blocks of about ``size``, where leading members meet all others.
 
-    Without ``leading``, the members of each key's first block lead.
+    Without ``leading``, one in ``LEADERS_APART`` members of each key's first block lead.
     """
     leads = F.lit(1) if leading is None else F.greatest(F.lit(1), F.ceil(F.count_if(leading) / size))
     split = (members.groupBy("key").agg(F.ceil(F.count("*") / size).alias("blocks"), leads.cast("bigint").alias("leads"))
@@ -196,7 +198,7 @@ def in_blocks(members: DataFrame, size: int, leading: Column | None = None) -> D
     def task(i: Column, j: Column) -> Column:
         return F.struct(i.alias("i"), j.alias("j"))
 
-    leads_here = block == 0 if leading is None else leading
+    leads_here = leading if leading is not None else F.pmod(F.xxhash64("doc_id", F.lit(0)), LEADERS_APART * F.coalesce("blocks", F.lit(1))) == 0
     tasks = F.array_union(F.transform(upto("leads"), lambda i: task(i, block)),
                           F.filter(F.transform(upto("blocks"), lambda j: task(lead_block, j)), lambda _: leads_here))
     return members.join(split, "key", "left").select(*members.columns, F.explode(tasks).alias("task")).select(*members.columns, "task.*")
