@@ -64,3 +64,19 @@ def test_month_read_prunes_partitions(spark, root):
     plan = plan_of(one)
     assert "PartitionFilters: [isnotnull(LoadMonth" in plan and "202007" in plan
     assert one.count() == fact.where("LoadMonth = 202007").count()
+
+
+@pytest.mark.parametrize("sent_keys", [0, 10])
+def test_orphans_are_found_without_sorting_the_fact(spark, root, sent_keys):
+    fact = spark.read.parquet(f"{root}/fact_internet_sales.parquet").drop("CustomerKey")
+    keys = spark.createDataFrame([(k,) for k in (1, 1, 2, 3, None)], "CustomerKey long")
+    fact = fact.limit(1).crossJoin(keys).select(*sales.FACT_COLUMNS)
+    customer = spark.createDataFrame([(2,), (2,), (4,), (None,)], "CustomerKey long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = sales.orphan_rows(fact, customer, sent_keys)
+        assert sorted((r.CustomerKey for r in found.collect()), key=str) == [1, 1, 3, None]
+        assert "SortMergeJoin" not in plan_of(found)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -50,6 +50,8 @@ ORDER_LINE = ("SalesOrderNumber", "SalesOrderLineNumber")
 DEFAULT_MONTH = "202007"
 MIN_INCOME = 8000
 FILTER_GENDERS = ("M", "F")
+#: Customer keys that may be sent to every task.
+SENT_KEYS = 500_000
 
 FACT_COLUMNS = (
     "SalesOrderNumber", "SalesOrderLineNumber", "RevisionNumber", "ProductKey", "OrderDateKey",
@@ -385,17 +387,19 @@ def load_vs_order_month_totals(spark: SparkSession, root: str) -> DataFrame:
     return month_reconciliation(read_table(spark, root, FACT))
 
 
-def orphan_rows(fact: DataFrame, customer: DataFrame) -> DataFrame:
+def orphan_rows(fact: DataFrame, customer: DataFrame, sent_keys: int = SENT_KEYS) -> DataFrame:
     """Fact rows whose CustomerKey names no staged customer (NULL keys included).
 
-    The orphan keys are found first from the distinct fact keys, a small set, so the
-    final selection of fact rows is a semi-join that Spark can broadcast and the
-    fact itself is never shuffled for it.
+    The orphan keys are found first, from keys alone. Up to ``sent_keys`` of them go to every task, and
+    the fact stays where it is. More are dealt out with the fact, whose rows then pass by a
+    hashed table of keys: neither way sorts or holds the rows of a customer with very many.
     """
-    keys = customer.select("CustomerKey").distinct()
-    orphan_keys = fact.select("CustomerKey").distinct().join(keys, "CustomerKey", "left_anti")
-    matched = fact.join(orphan_keys.where(F.col("CustomerKey").isNotNull()), "CustomerKey", "left_semi")
-    return matched.unionByName(fact.where(F.col("CustomerKey").isNull())).select(*FACT_COLUMNS)
+    checkpoint_root(fact.sparkSession)
+    sides = fact.select("CustomerKey", F.lit(False).alias("staged")).union(customer.select("CustomerKey", F.lit(True)))
+    orphans = (sides.groupBy("CustomerKey").agg(F.max("staged").alias("staged"))
+               .where(~F.col("staged") | F.col("CustomerKey").isNull()).select(F.col("CustomerKey").alias("orphan")).checkpoint())
+    orphans = orphans.hint("broadcast" if orphans.count() <= sent_keys else "shuffle_hash")
+    return fact.join(orphans, F.col("CustomerKey").eqNullSafe(F.col("orphan")), "left_semi").select(*FACT_COLUMNS)
 
 
 def quarantine_orphans(fact: DataFrame, customer: DataFrame, folder: str) -> int:
