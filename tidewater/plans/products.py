@@ -51,12 +51,13 @@ def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
 def first_purchases(lines: DataFrame) -> DataFrame:
     """Each product that a customer bought, once, with its place among that customer's products by time.
 
-    ``place`` counts from 1 for the newest.
+    ``place`` counts from 1 for the newest, and ``products`` is how many the customer has.
     """
     newest_first = Window.partitionBy("CustomerKey").orderBy(F.desc("at"), F.desc("ProductKey"))
     return (lines.where(F.col("CustomerKey").isNotNull() & F.col("ProductKey").isNotNull())
             .groupBy("CustomerKey", "ProductKey").agg(F.min("OrderDate").alias("at"))
-            .select("CustomerKey", "ProductKey", "at", F.row_number().over(newest_first).alias("place")))
+            .select("CustomerKey", "ProductKey", "at", F.row_number().over(newest_first).alias("place"),
+                    F.count(F.lit(1)).over(Window.partitionBy("CustomerKey")).alias("products")))
 
 
 def followers(bought: DataFrame, nearby: int = NEARBY, strongest: int = STRONGEST) -> DataFrame:
@@ -68,17 +69,20 @@ def followers(bought: DataFrame, nearby: int = NEARBY, strongest: int = STRONGES
     for each buyer of the product.
     """
     later = Window.partitionBy("CustomerKey").orderBy(F.desc("place")).rowsBetween(1, nearby)
+    # At least three are taken off a count. Most pairs occur less often and end here.
     pairs = (bought.select("ProductKey", F.collect_list("ProductKey").over(later).alias("next"))
              .select("ProductKey", F.explode("next").alias("follower"))
-             .groupBy("ProductKey", "follower").agg(F.count(F.lit(1)).alias("n")))
-    led = pairs.groupBy("ProductKey").agg(F.sum("n").alias("led"))
-    came = pairs.groupBy("follower").agg(F.sum("n").alias("came"))
-    total = pairs.agg(F.sum("n")).scalar()
-    buyers = bought.groupBy("ProductKey").agg(F.count(F.lit(1)).alias("buyers"))
+             .groupBy("ProductKey", "follower").agg(F.count(F.lit(1)).alias("n")).where("n > 3"))
+    # How often a product leads or follows is known from its places alone.
+    held = bought.groupBy("ProductKey").agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum(F.least(F.col("place") - 1, F.lit(nearby))).alias("led"),
+        F.sum(F.least(F.col("products") - F.col("place"), F.lit(nearby))).alias("came"))
+    total = held.agg(F.sum("led")).scalar()
     chance = F.col("led").cast("double") * F.col("came") / total
     pull = (F.col("n") - chance - 3 * F.sqrt(F.greatest(chance, F.lit(1.0)))) / (F.col("buyers") + 20)
     best = Window.partitionBy("ProductKey").orderBy(F.desc("pull"), "follower")
-    return (pairs.join(led, "ProductKey").join(buyers, "ProductKey").join(came, "follower")
+    return (pairs.join(held.select("ProductKey", "buyers", "led"), "ProductKey")
+            .join(held.select(F.col("ProductKey").alias("follower"), "came"), "follower")
             .select("ProductKey", "follower", pull.alias("pull")).where("pull > 0")
             .withColumn("n", F.row_number().over(best)).where(F.col("n") <= strongest).drop("n"))
 
@@ -88,15 +92,15 @@ def recommend(lines: DataFrame, count: int = 10, leaders: int = LEADERS) -> Data
 
     A product's score is the share of customers who bought it, plus its pull from each of the
     customer's newest purchases (see :func:`followers`). A product without pull can only be among the
-    best if fewer than ``count`` unbought ones sell better. So the candidates of a customer with b
-    products are the first ``count`` + b best sellers and what their newest purchases pull: enough
-    for the exact result without pairing customers with all products. Ties go to the
-    smaller key. ``lines`` has each order line once, all of them to be learned from.
+    best if fewer than ``count`` unbought ones sell better. So a customer's candidates are the first
+    ``count`` best sellers that they haven't bought, which are among the first ``count`` + b for a customer with b
+    products, and what their newest purchases pull: enough for the exact result without pairing
+    customers with all products. Ties go to the smaller key. ``lines`` has each order line once, all of them to be learned from.
     """
     checkpoint_root(lines.sparkSession)
-    bought = first_purchases(lines).checkpoint()
-    customers = bought.groupBy("CustomerKey").agg((F.count(F.lit(1)) + count).alias("reach"))
-    share = F.col("buyers") / bought.select("CustomerKey").distinct().agg(F.count(F.lit(1))).scalar()
+    bought = first_purchases(lines).drop("at").checkpoint()
+    reach = F.col("products") + count
+    share = F.col("buyers") / bought.where("place = 1").agg(F.count(F.lit(1))).scalar()
     # One row per product.
     sellers = (bought.groupBy("ProductKey").agg(F.count(F.lit(1)).alias("buyers"))
                .select("ProductKey", share.alias("share"),
@@ -104,20 +108,22 @@ def recommend(lines: DataFrame, count: int = 10, leaders: int = LEADERS) -> Data
     # Most customers reach into the leaders only, which are few enough to go to every task.
     first = F.broadcast(sellers.where(F.col("seller") <= leaders).agg(
         F.array_sort(F.collect_list(F.struct("seller", "ProductKey", "share"))).alias("first")))
-    near = (customers.where(F.col("reach") <= leaders).join(first)
-            .select("CustomerKey", F.inline(F.slice("first", F.lit(1), F.col("reach").cast("int")))).drop("seller"))
-    far = (customers.where(F.col("reach") > leaders)
-           .select("CustomerKey", F.explode(F.sequence(F.lit(1), F.col("reach").cast("int"))).alias("seller"))
-           .join(sellers, "seller").drop("seller"))
-    pulled = (bought.where(F.col("place") <= NEARBY).select("CustomerKey", "ProductKey").join(followers(bought), "ProductKey")
-              .groupBy("CustomerKey", F.col("follower").alias("ProductKey")).agg(F.sum("pull").alias("pull"))
-              .join(sellers.drop("seller"), "ProductKey"))
+    unbought = F.filter(F.slice("first", F.lit(1), F.size("own") + count), lambda s: ~F.array_contains("own", s["ProductKey"]))
+    near = (bought.where(reach <= leaders).groupBy("CustomerKey").agg(F.collect_list("ProductKey").alias("own")).join(first)
+            .select("CustomerKey", F.inline(F.slice(unbought, 1, count))))
+    far = (bought.where((F.col("place") == 1) & (reach > leaders))
+           .select("CustomerKey", F.explode(F.sequence(F.lit(1), reach.cast("int"))).alias("seller")).join(sellers, "seller"))
+    pulls = followers(bought).join(sellers.select(F.col("ProductKey").alias("follower"), "share"), "follower")
+    pulled = (bought.where(F.col("place") <= NEARBY).select("CustomerKey", "ProductKey").join(pulls, "ProductKey")
+              .select("CustomerKey", F.col("follower").alias("ProductKey"), "share", "pull"))
     none = F.lit(0.0)
-    candidates = (near.select("CustomerKey", "ProductKey", "share", none.alias("pull"))
-                  .unionByName(far.select("CustomerKey", "ProductKey", "share", none.alias("pull"))).unionByName(pulled)
-                  .groupBy("CustomerKey", "ProductKey").agg(F.round(F.max("share") + F.max("pull"), 12).alias("score")))
+    candidates = (near.unionByName(far).select("CustomerKey", "ProductKey", "share", none.alias("pull")).unionByName(pulled)
+                  .withColumn("had", F.lit(False))
+                  .unionByName(bought.select("CustomerKey", "ProductKey", none.alias("share"), none.alias("pull"), F.lit(True).alias("had"))))
     best = Window.partitionBy("CustomerKey").orderBy(F.desc("score"), "ProductKey")
-    return (candidates.join(bought.select("CustomerKey", "ProductKey"), ["CustomerKey", "ProductKey"], "left_anti")
+    # All that follows is done where a customer's rows meet, so that they are moved once.
+    return (candidates.repartition("CustomerKey").groupBy("CustomerKey", "ProductKey")
+            .agg(F.round(F.max("share") + F.sum("pull"), 12).alias("score"), F.max("had").alias("had")).where("NOT had")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
             .select("CustomerKey", "rank", "ProductKey", "score"))
 
