@@ -177,3 +177,18 @@ def test_a_correction_can_move_the_only_line_of_a_month(spark):
             upsert_latest(batch, target, ["SalesOrderNumber", "SalesOrderLineNumber"], [F.col("LoadedAt").desc()], "part")
     got = spark.read.schema(batch.schema).parquet(target).select("part", "SalesAmount").collect()
     assert [(r.part, int(r.SalesAmount)) for r in got] == [(40, 6)]
+
+
+def test_a_merge_stores_its_rows_in_the_target_only(spark):
+    from tidewater.streaming.merge import upsert_latest
+
+    target = scratch() + "/t"
+    stored = f"{spark.sparkContext.getCheckpointDir()}/rdd-*"
+    files = lambda: spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(stored).count()
+    spark.range(3).checkpoint()
+    before = files()
+    for loaded in (5, 9):
+        batch = spark.createDataFrame([line("X", 1, 3, str(loaded), loaded), line("Y", 1, 3, "1", 5)], SCHEMA).withColumn("part", F.lit(1))
+        upsert_latest(batch, target, ["SalesOrderNumber", "SalesOrderLineNumber"], [F.col("LoadedAt").desc()], "part")
+    assert sorted(int(r.SalesAmount) for r in spark.read.parquet(target).collect()) == [1, 9]
+    assert files() == before

@@ -3,16 +3,15 @@
 Structured Streaming replays a micro-batch after a failure with the same batch id,
 so every merge here is written to give the same table whether a batch is applied
 once or twice. A merge reads only the partitions the batch touches, computes their
-new content, cuts the lineage with a reliable checkpoint (so the job no longer
-reads the files it replaces) and swaps the partitions in with dynamic partition
-overwrite.
+new content and swaps the partitions in with dynamic partition overwrite, which leaves the
+old files in place until all new ones are written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,18 +30,19 @@ def _exists(df_reader, path: str) -> bool:
         raise
 
 
+def _among(partition_col: str, values: Sequence[object]) -> Column:
+    """Whether a row is in one of the listed partitions; None stands for Spark's default partition."""
+    listed = F.coalesce(F.col(partition_col).isin([v for v in values if v is not None]), F.lit(False))
+    return listed | F.col(partition_col).isNull() if None in values else listed
+
+
 def read_partitions(batch: DataFrame, target: str, schema: StructType, partition_col: str,
                     values: Sequence[object]) -> DataFrame | None:
     """Rows of ``target`` in the listed partitions, or None when the table is empty."""
     spark = batch.sparkSession
     if not values or not _exists(spark.read, target):
         return None
-    present = [v for v in values if v is not None]
-    cond = F.col(partition_col).isin(present) if present else F.lit(False)
-    if len(present) < len(values):
-        # The NULL partition (Spark's default partition folder) is touched too.
-        cond = cond | F.col(partition_col).isNull()
-    return spark.read.schema(schema).parquet(target).where(cond)
+    return spark.read.schema(schema).parquet(target).where(_among(partition_col, values))
 
 
 def _touched(df: DataFrame, partition_col: str) -> list[object]:
@@ -55,27 +55,26 @@ def upsert_latest(batch: DataFrame, target: str, keys: Sequence[str], order: Seq
     """Merge ``batch`` into ``target`` keeping, per ``keys``, the first row by ``order``.
 
     With ``find_moved`` a key whose stored row sits in a partition the batch does
-    not touch is still found: the key columns of the whole table are semi-joined
+    not touch is still found: the key columns of all other partitions are semi-joined
     with the batch's keys (a scan of a few columns, whose cost grows with the
     table). Turn it off when a key never changes partition.
     """
     spark = batch.sparkSession
-    checkpoint_root(spark)
-    newest = latest_per_key(batch, keys, order)
-    schema = newest.schema
-    parts = set(_touched(newest, partition_col))
+    parts = set(_touched(batch, partition_col))
     if find_moved and _exists(spark.read, target):
-        stored_keys = spark.read.schema(schema).parquet(target).select(*keys, partition_col)
-        moved = stored_keys.join(newest.select(*keys), list(keys), "left_semi")
-        parts |= set(_touched(moved, partition_col))
-    existing = read_partitions(batch, target, schema, partition_col, sorted(parts, key=str))
-    combined = newest if existing is None else existing.unionByName(newest)
-    merged = latest_per_key(combined, keys, order).checkpoint(eager=True)
-    replace_partitions(merged, target, partition_col)
+        others = spark.read.schema(batch.schema).parquet(target).where(~_among(partition_col, list(parts)))
+        parts |= set(_touched(others.join(batch.select(*keys), list(keys), "left_semi"), partition_col))
+    values = sorted(parts, key=str)
+    existing = read_partitions(batch, target, batch.schema, partition_col, values)
+    merged = latest_per_key(batch if existing is None else existing.unionByName(batch), keys, order)
+    written = Observation()
+    found = [F.count(F.lit(1)).alias("rows")] + [F.max(F.col(partition_col).eqNullSafe(F.lit(v))).alias(f"p{k}") for k, v in enumerate(values)]
+    replace_partitions(merged.observe(written, *found), target, partition_col)
     # A partition whose last row has moved away isn't among the rows written, so it is emptied apart.
-    for value in parts - set(_touched(merged, partition_col)):
-        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-        merged.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{partition_col}={folder}")
+    for k, value in enumerate(values if existing is not None else []):
+        if not written.get[f"p{k}"]:
+            folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+            batch.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{partition_col}={folder}")
 
 
 def replace_groups(batch: DataFrame, target: str, group_cols: Sequence[str],
