@@ -213,7 +213,8 @@ def encoded_blocks(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for first, last, data, offsets in chunks(*text_bytes(batch.column(1)), size=BLOCK_BYTES):
-                hashes, counts = word_hashes(data, offsets)
+                # Hashing needs many times the memory of the text, so that a block is hashed in smaller runs.
+                hashes, counts = map(np.concatenate, zip(*(word_hashes(*run) for _, _, *run in chunks(data, offsets))))
                 symbols, listed = vocabulary.value.ranked(hashes), len(vocabulary.value.hashes)
                 other = symbols == listed
                 words, place = np.unique(hashes[other], return_inverse=True)
