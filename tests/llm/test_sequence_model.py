@@ -1,5 +1,6 @@
 import itertools
 import math
+import time
 import zlib
 from collections import Counter
 
@@ -49,6 +50,33 @@ def test_expected_counts_are_those_over_all_paths():
         assert np.allclose(got, wanted, atol=1e-4)
 
 
+def test_expected_counts_add_up_over_sequences_read_apart(monkeypatch):
+    model, random = small_model(), np.random.default_rng(5)
+    counts = random.integers(1, 40, 50)
+    text, begins = random.integers(0, 5, counts.sum()), random.random(50) < 0.7
+    together = model.expected_counts(text, counts, begins)
+    monkeypatch.setattr(sequence_model, "TOGETHER", 60)
+    for got, wanted in zip(model.expected_counts(text, counts, begins), together):
+        assert np.allclose(got, wanted, atol=1e-3)
+    assert np.isclose(together[0].sum(), begins.sum()) and np.isclose(together[2].sum(), len(text), atol=0.1)
+
+
+def test_scoring_takes_less_than_twice_the_time_of_sorting():
+    """With a large vocabulary, and a number to sort for each symbol and state."""
+    model, random = small_model(states=8, symbols=200_000), np.random.default_rng(5)
+    counts = random.integers(1, 900, 600)
+    text = random.integers(0, 200_000, counts.sum())
+    rows = random.random((8, len(text)))
+
+    def seconds(work):
+        began = time.process_time()
+        work()
+        return time.process_time() - began
+
+    scoring, sorting = (min(seconds(work) for _ in range(7)) for work in (lambda: model.log_likelihood(text, counts), lambda: np.sort(rows)))
+    assert scoring < 2 * sorting
+
+
 def test_base_scores_follow_from_counts_and_training_helps(spark):
     documents = odd_documents(spark)
     rows = [(r["doc_id"], r["text"]) for r in documents.collect()]

@@ -102,14 +102,14 @@ class HiddenMarkovModel:
 
     def log_likelihood(self, symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The log10 probability of each sequence; sequences lie one after the other and none is empty."""
-        order, active, heads = _by_length(counts)
-        out, step, emit = np.zeros(len(counts)), self.step.astype(np.float32), self.emit.astype(np.float32)
-        state = np.tile(self.first.astype(np.float32), (len(counts), 1))
-        for t, n in enumerate(active):
-            now = (state[:n] @ step if t else state[:n]) * emit[symbols[heads[:n] + t]]
-            total = now.sum(axis=1)
-            out[:n] += np.log10(total)
-            state[:n] = now / total[:, None]
+        order, heads, lengths = _by_length(counts)
+        out, step, emit = np.zeros(len(counts)), self.step.astype(np.float32), np.ascontiguousarray(self.emit, np.float32)
+        state, ones = np.tile(self.first.astype(np.float32), (len(counts), 1)), np.ones(step.shape, np.float32)
+        for t, n in enumerate(_active(lengths)):
+            now = (state[:n] @ step if t else state[:n]) * emit.take(symbols[heads[:n] + t], axis=0)
+            total = now @ ones  # A row's sum in each of its columns, which is much faster than sums and quotients of short rows.
+            out[:n] += np.log10(total[:, 0])
+            np.divide(now, total, out=state[:n])
         result = np.empty(len(counts))
         result[order] = out
         return result
@@ -120,40 +120,67 @@ class HiddenMarkovModel:
 
         First states count only where ``begins`` says that a sequence is the beginning of a text; by default all are.
         """
-        order, active, heads = _by_length(counts)
-        k, step = len(self.first), self.step.astype(np.float32)
-        emitted = self.emit.astype(np.float32)
-        likely = [emitted[symbols[heads[:n] + t]] for t, n in enumerate(active)]
-        forward, scales = [], []
-        for t, n in enumerate(active):
-            now = (forward[-1][:n] @ step if t else self.first.astype(np.float32)) * likely[t]
-            scales.append(now.sum(axis=1, keepdims=True))
-            forward.append(now / scales[-1])
-        backward = np.ones((len(counts), k), np.float32)
-        follows = np.zeros((k, k))
-        place = np.empty(len(symbols), np.int64)
-        shares = np.empty((len(symbols), k), np.float32)
-        done = 0
-        for t in range(len(active) - 1, -1, -1):
-            n = active[t]
-            shares[done : done + n] = forward[t] * backward[:n]
-            place[done : done + n] = symbols[heads[:n] + t]
-            done += n
+        order, heads, lengths = _by_length(counts)
+        begins = np.ones(len(counts), bool) if begins is None else begins[order]
+        k, emit = len(self.first), np.ascontiguousarray(self.emit, np.float32)
+        first, follows, emitted = np.zeros(k), np.zeros((k, k)), np.zeros((k, len(emit)))
+        cuts = np.concatenate([[0], np.cumsum(lengths)])
+        b = 0
+        while b < len(counts):
+            # Sequences of like lengths are read together, so that nearly all of them take part in every step.
+            a, b = b, max(b + 1, int(np.searchsorted(cuts, cuts[b] + TOGETHER, side="right")) - 1)
+            active = _active(lengths[a:b])
+            ends = np.cumsum(active)
+            # All first symbols, then all second ones, and so on.
+            at = heads[a:b][np.arange(ends[-1]) - np.repeat(ends - active, active)] + np.repeat(np.arange(len(active)), active)
+            found = symbols[at].astype(np.intp)
+            shares = self._state_shares(emit.take(found, axis=0), active, follows)
+            first += shares[: b - a][begins[a:b]].sum(axis=0, dtype=float)
+            for state in range(k):
+                emitted[state] += np.bincount(found, weights=shares[:, state], minlength=len(emit))
+        return first, follows * self.step, emitted.T
+
+    def _state_shares(self, likely: np.ndarray, active: np.ndarray, follows: np.ndarray) -> np.ndarray:
+        """Each state's probability at each symbol, given the whole sequences. Adds to ``follows`` and overwrites ``likely``.
+
+        ``likely`` has the symbols' probabilities in each state: of the ``active[0]`` first symbols, then of the second ones, and so on.
+        """
+        step = self.step.astype(np.float32)
+        ones, shares = np.ones(step.shape, np.float32), np.empty_like(likely)
+        ends = np.cumsum(active).tolist()
+        steps = list(zip([0, *ends], ends))
+        for t, (a, b) in enumerate(steps):
+            now = shares[a:b]
             if t:
-                ahead = backward[:n] * likely[t] / scales[t]
-                follows += forward[t - 1][:n].T @ ahead
-                backward[:n] = ahead @ step.T
-        first = shares[done - active[0] : done]
-        first = (first if begins is None else first[begins[order]]).sum(axis=0, dtype=float)
-        emit = np.column_stack([np.bincount(place, weights=shares[:, s], minlength=len(self.emit)) for s in range(k)])
-        return first, follows * self.step, emit
+                np.matmul(before[: b - a], step, out=now)
+            else:
+                now[:] = self.first
+            now *= likely[a:b]
+            total = now @ ones  # A row's sum in each of its columns, which is much faster than sums and quotients of short rows.
+            now /= total
+            likely[a:b] /= total
+            before = now
+        backward = np.ones((active[0], len(step)), np.float32)
+        for t in range(len(steps) - 1, 0, -1):
+            (a, b), head = steps[t], steps[t - 1][0]
+            now, ahead = backward[: b - a], likely[a:b]
+            shares[a:b] *= now
+            ahead *= now
+            follows += shares[head : head + b - a].T @ ahead
+            np.matmul(ahead, step.T, out=now)
+        shares[: active[0]] *= backward
+        return shares
 
 
 def _by_length(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sequences from the longest on; how many have a token at each step; where each begins."""
+    """Sequences from the longest on, where each begins, and their lengths."""
     order = np.argsort(-counts, kind="stable")
-    active = np.searchsorted(-counts[order], -np.arange(counts.max(initial=0)), side="left")
-    return order, active, (np.cumsum(counts) - counts)[order]
+    return order, (np.cumsum(counts) - counts)[order], counts[order]
+
+
+def _active(lengths: np.ndarray) -> np.ndarray:
+    """How many sequences have a symbol at each step; ``lengths`` descend."""
+    return np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)), side="left")
 
 
 def _with_ends(ranks: np.ndarray, counts: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -378,20 +405,14 @@ def train(blocks: DataFrame, parts: DataFrame, vocabulary: Vocabulary, space: Wo
                     symbols, counts = _unpacked(symbols)[np.repeat(trained, counts)], counts[trained]
                     own = _OwnWords.read(own, got, states)
                     emit = own.emissions(model.emit, np.repeat(model.emit[-1:], len(own.n), axis=0))
-                    here, emitted = HiddenMarkovModel(model.first, model.step, emit), np.zeros(emit.shape)
                     pieces = -(-counts // STRETCH)
                     stretches = np.full(int(pieces.sum()), STRETCH)
                     stretches[np.cumsum(pieces) - 1] = counts - (pieces - 1) * STRETCH
                     begins = np.zeros(len(stretches), bool)
                     begins[np.cumsum(pieces) - pieces] = True
-                    cuts = np.concatenate([[0], np.cumsum(stretches)])
-                    b = 0
-                    while b < len(stretches):
-                        a, b = b, max(b + 1, int(np.searchsorted(cuts, cuts[b] + TOGETHER, side="right")) - 1)
-                        first, follows, found = here.expected_counts(symbols[cuts[a] : cuts[b]], stretches[a:b], begins[a:b])
-                        emitted += found
-                        total[size : size + states] += follows
-                        total[size + states] += first
+                    first, follows, emitted = HiddenMarkovModel(model.first, model.step, emit).expected_counts(symbols, stretches, begins)
+                    total[size : size + states] += follows
+                    total[size + states] += first
                     total[:size] += emitted[:size]
                     found, frequent = emitted[size:], own.place >= 0
                     total[size - 1] += found[~frequent].sum(axis=0)
